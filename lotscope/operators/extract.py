@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotscope import schemas
 from lotscope.functions import html_fields
 from lotscope.functions.text import is_blank
+from lotscope.session import ship_package
 from lotscope.functions.parsing import (
     listed_on,
     parse_days,
@@ -111,12 +112,14 @@ def extract_cards(pages: DataFrame, site_root: str = DEFAULT_SITE_ROOT) -> DataF
 
     Pass search pages only; blank pages yield no cards.
     """
+    ship_package(pages.sparkSession)
     narrow = pages.select("page_id", "observed_on", "search_scope", "html")
     return narrow.mapInArrow(_cards_from_batches(site_root), schemas.CARDS)
 
 
 def detail_fields(pages: DataFrame) -> DataFrame:
     """One row per non-blank detail page: VIN, mileage, days and price texts, liveness."""
+    ship_package(pages.sparkSession)
     narrow = pages.select("page_id", "url", "observed_on", "html")
     return narrow.mapInArrow(_details_from_batches, schemas.DETAIL_FIELDS)
 
@@ -187,7 +190,11 @@ def resolve_listing_ids(cards: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def known_listing_updates(deduped: DataFrame, listings: DataFrame) -> DataFrame:
-    """Cards of stored adverts as price-only observations, priced from the card."""
+    """Cards of stored adverts as price-only observations, priced from the card.
+
+    Keeps the card's ``page_id`` and ``position`` as ``card_page_id`` and
+    ``card_position`` so a run can order its observations.
+    """
     resolved = resolve_listing_ids(deduped, listings).filter(F.col("vin").isNotNull())
     priced = parse_card_values(deduped)
     return priced.join(resolved, on="listing_id", how="inner").select(
@@ -198,6 +205,8 @@ def known_listing_updates(deduped: DataFrame, listings: DataFrame) -> DataFrame:
         "search_scope",
         F.lit(None).cast("bigint").alias("distance"),
         F.lit(None).cast("double").alias("shipping_cost"),
+        F.col("page_id").alias("card_page_id"),
+        F.col("position").alias("card_position"),
     )
 
 

@@ -1,0 +1,5 @@
+WITH {{shared}}
+SELECT model, trim, count(*) AS vehicles_added, avg(discount) AS avg_discount, avg(price) AS avg_price
+FROM view
+WHERE first_seen = DATE '2025-06-30' AND model IS NOT NULL AND trim IS NOT NULL
+GROUP BY model, trim

@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT * FROM cleaned

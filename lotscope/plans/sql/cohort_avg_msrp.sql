@@ -1,0 +1,3 @@
+WITH {{shared}}
+SELECT year, model, trim, avg(msrp) AS avg_msrp, count(*) AS n_listings
+FROM classified GROUP BY year, model, trim

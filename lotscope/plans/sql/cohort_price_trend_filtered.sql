@@ -1,0 +1,6 @@
+WITH {{shared}}
+SELECT h.date, v.model, v.trim, avg(h.price) AS avg_price, count(*) AS n_rows
+FROM price_history h JOIN view v ON h.vin = v.vin
+WHERE v.model IN ('Rav4', 'CRV', 'Tucson', 'Sportage') AND v.search_scope = 'local'
+  AND v.year IN ('2025') AND v.trim IS NOT NULL
+GROUP BY h.date, v.model, v.trim

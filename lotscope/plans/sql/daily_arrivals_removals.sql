@@ -1,0 +1,17 @@
+WITH {{shared}},
+added AS (
+  SELECT first_seen AS date, model, trim, count(*) AS n FROM view
+  WHERE first_seen IS NOT NULL AND first_seen <= DATE '2025-06-30'
+    AND model IS NOT NULL AND trim IS NOT NULL
+  GROUP BY ALL
+),
+sold AS (
+  SELECT CAST(last_seen + INTERVAL 1 DAY AS DATE) AS date, model, trim, count(*) AS n FROM view
+  WHERE last_seen IS NOT NULL AND last_seen + INTERVAL 1 DAY <= DATE '2025-06-30'
+    AND model IS NOT NULL AND trim IS NOT NULL
+  GROUP BY ALL
+)
+SELECT coalesce(a.date, s.date) AS date, coalesce(a.model, s.model) AS model,
+       coalesce(a.trim, s.trim) AS trim,
+       coalesce(a.n, 0) AS vehicles_added, coalesce(s.n, 0) AS vehicles_sold
+FROM added a FULL OUTER JOIN sold s ON a.date = s.date AND a.model = s.model AND a.trim = s.trim

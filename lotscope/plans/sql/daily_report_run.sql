@@ -1,0 +1,4 @@
+WITH {{shared}}
+SELECT vin, year, make, model, trim, price, implied_msrp, discount, discount_rate, avg_discount,
+       dealer, location, alert_type, price IS NOT NULL AND msrp IS NOT NULL AS has_true_values
+FROM combined

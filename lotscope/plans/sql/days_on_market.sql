@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, days_on_market, implied_days_on_market, calculated_days_on_market FROM classified

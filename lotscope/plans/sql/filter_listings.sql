@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, year, model, trim, search_scope FROM view

@@ -1,0 +1,10 @@
+WITH {{shared}},
+vals AS (
+  SELECT DISTINCT 'model' AS option, model AS value FROM cleaned WHERE model IS NOT NULL
+  UNION
+  SELECT DISTINCT 'year' AS option, year AS value FROM cleaned WHERE year IS NOT NULL
+)
+SELECT option, value,
+       CAST(row_number() OVER (PARTITION BY option ORDER BY value) AS INTEGER) AS rank,
+       option = 'year' OR row_number() OVER (PARTITION BY option ORDER BY value) <= 4 AS is_default
+FROM vals

@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, date, price, id FROM ranked_history WHERE rn = 1

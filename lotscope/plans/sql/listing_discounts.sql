@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, avg_msrp, implied_msrp, implied_price, discount, discount_rate FROM cleaned

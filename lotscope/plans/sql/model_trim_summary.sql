@@ -1,0 +1,7 @@
+WITH {{shared}}
+SELECT year, make, model, trim, count(DISTINCT vin) AS vehicles_seen,
+       avg(calculated_days_on_market) AS avg_days_on_lot, avg(price) AS avg_price,
+       avg(discount) AS avg_discount, avg(discount_rate) AS avg_discount_rate
+FROM view
+WHERE year IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND trim IS NOT NULL
+GROUP BY year, make, model, trim

@@ -1,0 +1,6 @@
+WITH {{shared}}
+SELECT model, trim, avg(price) AS avg_price, avg(discount) AS avg_discount,
+       avg(implied_days_on_market) AS avg_implied_days, avg(days_on_market) AS avg_actual_days
+FROM view
+WHERE year = '2025' AND model IS NOT NULL AND trim IS NOT NULL
+GROUP BY model, trim

@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, year, make, model, trim, implied_price, discount FROM cleaned

@@ -1,0 +1,12 @@
+WITH {{shared}},
+counts AS (
+  SELECT year, model, trim,
+         count(*) FILTER (WHERE presence = 'active') AS active,
+         count(*) FILTER (WHERE presence = 'removed') AS removed,
+         count(*) FILTER (WHERE added_today) AS added_today
+  FROM presence
+  WHERE year IS NOT NULL AND model IS NOT NULL AND trim IS NOT NULL
+  GROUP BY year, model, trim
+)
+SELECT *, removed / greatest(active, 1) AS removed_ratio, added_today / greatest(removed, 1) AS net_ratio
+FROM counts

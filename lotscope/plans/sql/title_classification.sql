@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, title, make, model, trim FROM classified

@@ -1,0 +1,2 @@
+WITH {{shared}}
+SELECT vin, title, year FROM classified

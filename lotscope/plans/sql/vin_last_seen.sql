@@ -1,0 +1,4 @@
+WITH {{shared}}
+SELECT vin, max(last_seen) AS last_seen,
+       CAST(date_diff('day', max(last_seen), DATE '2025-06-30') AS INTEGER) AS days_since_seen
+FROM view GROUP BY vin

@@ -1,0 +1,4 @@
+WITH {{shared}}
+SELECT vin, last_seen, CAST(days_since_cutoff AS INTEGER) AS days_since_cutoff, presence,
+       year, model, trim, first_seen, added_today
+FROM presence

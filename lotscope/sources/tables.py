@@ -63,6 +63,25 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None):
+    """Read base table ``name`` under ``root`` as a stream of its Parquet files.
+
+    A table stored as a folder streams that folder; a table stored as a
+    single file streams the files of ``root`` whose name matches it.
+    """
+    schema = schema or schemas.BASE_TABLES[name]
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and job output tables.
 
@@ -131,6 +150,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_parts(
+        self, table: str, schema: StructType, upto: int | None = None
+    ) -> DataFrame:
+        """Union of every committed version up to ``upto`` (one folder per number).
+
+        Used for append-style tables whose versions each hold one batch.
+        """
+        chosen: dict[int, str] = {}
+        for number, name in self._committed(table):
+            if upto is None or number <= upto:
+                chosen[number] = name
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.folder}/{table}/{name}" for name in chosen.values()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def write(self, table: str, df: DataFrame, version: int | None = None) -> str:
         if version is None:
             latest = self.latest_version(table)

@@ -99,6 +99,17 @@ def _details_from_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_DETAIL_ARROW)
 
 
+def _spread(pages: DataFrame, partitions: int | None) -> DataFrame:
+    """Round-robin pages over the cluster's cores before parsing them.
+
+    Parsing costs far more CPU per byte than moving the page, and a few
+    large files (or a small post-join input that adaptive execution folds
+    into one partition) would otherwise leave the parse to a few tasks.
+    """
+    n = partitions or pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(n)
+
+
 def search_pages(raw_pages: DataFrame) -> DataFrame:
     return raw_pages.filter(F.col("kind") == "search")
 
@@ -107,20 +118,23 @@ def detail_pages(raw_pages: DataFrame) -> DataFrame:
     return raw_pages.filter(F.col("kind") == "detail")
 
 
-def extract_cards(pages: DataFrame, site_root: str = DEFAULT_SITE_ROOT) -> DataFrame:
+def extract_cards(
+    pages: DataFrame, site_root: str = DEFAULT_SITE_ROOT, partitions: int | None = None
+) -> DataFrame:
     """One row per advert card on the given search pages (see ``schemas.CARDS``).
 
-    Pass search pages only; blank pages yield no cards.
+    Pass search pages only; blank pages yield no cards.  ``partitions`` is
+    the number of parse tasks (default: the cluster's parallelism).
     """
     ship_package(pages.sparkSession)
-    narrow = pages.select("page_id", "observed_on", "search_scope", "html")
+    narrow = _spread(pages.select("page_id", "observed_on", "search_scope", "html"), partitions)
     return narrow.mapInArrow(_cards_from_batches(site_root), schemas.CARDS)
 
 
-def detail_fields(pages: DataFrame) -> DataFrame:
+def detail_fields(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per non-blank detail page: VIN, mileage, days and price texts, liveness."""
     ship_package(pages.sparkSession)
-    narrow = pages.select("page_id", "url", "observed_on", "html")
+    narrow = _spread(pages.select("page_id", "url", "observed_on", "html"), partitions)
     return narrow.mapInArrow(_details_from_batches, schemas.DETAIL_FIELDS)
 
 

@@ -100,7 +100,7 @@ def usable_pages(fetch_log: DataFrame) -> DataFrame:
     """
     window = Window.partitionBy("url").orderBy("fetched_at", "attempt_id")
     return (
-        fetch_log.filter(F.coalesce(_usable(fetch_log), F.lit(False)))
+        fetch_log.filter(_usable(fetch_log))
         .withColumn("_rank", F.row_number().over(window))
         .filter(F.col("_rank") == 1)
         .select("url", "attempt_id", "fetched_at", "body")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotscope import schemas
 from lotscope.operators import clean, reports
 from lotscope.plans import REPORT_DAY
-from lotscope.sources.tables import TableStore, read_table, run_folder
+from lotscope.sources.tables import TableStore, read_table, run_folder, shared_folder
 
 # Filters of the filtered price-trend report: four models, local scope, one year.
 TREND_MODELS = ["Rav4", "CRV", "Tucson", "Sportage"]
@@ -128,7 +128,11 @@ def reference_discounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, root: str, as_of: str, factor: float):
-    cleaned = _cleaned(spark, root)
+    # The cleaned table feeds the view, both cohort yardsticks and the drop
+    # enrichment; checkpointing it (to the shared folder) computes the
+    # classification and the cohort means once instead of once per branch.
+    shared_folder(spark)
+    cleaned = _cleaned(spark, root).checkpoint()
     view = reports.filter_listings(cleaned)
     fresh = reports.new_listing_alerts(view, as_of, factor)
     enriched = reports.enrich_price_drops(reports.price_drops(_history(spark, root)), cleaned)

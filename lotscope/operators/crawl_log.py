@@ -132,7 +132,9 @@ def key_outcomes(fetch_log: DataFrame) -> DataFrame:
 
 def client_key_set(lines: DataFrame) -> DataFrame:
     """Clean key set with ``rank``, its position in code-point order."""
-    return rank_values(clean_key_set(lines), order="client_key").select("client_key", "rank")
+    return rank_values(clean_key_set(lines), order="client_key").select(
+        "client_key", F.col("rank").cast("int")
+    )
 
 
 def healthy_candidates(outcomes: DataFrame) -> DataFrame:
@@ -175,15 +177,18 @@ def _eta_label(eta: Column) -> Column:
 def job_stats(events: DataFrame) -> DataFrame:
     """Per run and job type: created, completed, mean time, ETA and its label.
 
-    Starts and completions are each numbered by ``(ts, seq)``; the n-th
-    completion pairs with the n-th start.  The mean is the paired time over
+    Starts and completions are each numbered by ``(ts, seq)`` (with
+    ``rank_values``, so one busy job type is spread over many tasks); the
+    n-th completion pairs with the n-th start by an equi-join on the number.  The mean is the paired time over
     the number of completions (0 with none); ``eta`` is the remaining jobs
     times that mean.
     """
     group = ["run_id", "job_type"]
-    window = Window.partitionBy(*group, "kind").orderBy("ts", "seq")
-    numbered = events.filter(F.col("kind").isin("start", "complete")).withColumn(
-        "_n", F.row_number().over(window)
+    numbered = rank_values(
+        events.filter(F.col("kind").isin("start", "complete")).select(*group, "kind", "ts", "seq"),
+        ["ts", "seq"],
+        [*group, "kind"],
+        name="_n",
     )
     starts = numbered.filter(F.col("kind") == "start").select(
         *group, "_n", F.col("ts").alias("_start")

@@ -1,29 +1,46 @@
-"""Dense 1-based positions in sorted order without a single-partition window.
-
-A global ``row_number()`` over an unpartitioned window moves every row into
-one task.  Instead the rows are range-partitioned and sorted, each row gets
-its position inside its partition, and per-partition row counts (one small
-row per partition) give each partition's offset.  The sorted rows are
-checkpointed first, so recomputation after a lost executor sees the same
-partitions and positions.
+"""1-based positions in sorted order without a single-partition window.
+
+A ``row_number()`` over an unpartitioned window moves every row into one
+task, and one partitioned by a hot key moves that key's rows into one task.
+Instead the rows are range-partitioned on the full sort key (so a hot group
+is spread over many tasks), each row gets its position inside its
+partition, and per-partition row counts (one small row per partition) give
+each partition's offset.  A group's rows are contiguous in this order, so a
+row's rank is its global position minus the group's first position.  The
+sorted rows are checkpointed first, so recomputation after a lost executor
+sees the same partitions and positions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.sources.tables import shared_folder
 
 
-def rank_values(df: DataFrame, order: str, partition: str | None = None) -> DataFrame:
-    """Add ``rank``: 1-based position by ascending ``order`` within ``partition``.
+def _as_list(value: str | list[str] | tuple[str, ...] | None) -> list[str]:
+    if value is None:
+        return []
+    return [value] if isinstance(value, str) else list(value)
+
 
-    ``order`` values must be distinct within a partition value (as after
-    ``distinct()``); ties would get consecutive ranks in an arbitrary order.
+def rank_values(
+    df: DataFrame,
+    order: str | list[str],
+    partition: str | list[str] | None = None,
+    name: str = "rank",
+) -> DataFrame:
+    """Add ``name``: 1-based position by ascending ``order`` within ``partition``.
+
+    Ties in ``order`` get consecutive ranks in an arbitrary order, as with
+    ``row_number()``.  NULL partition values form their own group.
     """
     shared_folder(df.sparkSession)
-    keys = ([partition] if partition else []) + [order]
+    groups = _as_list(partition)
+    keys = groups + _as_list(order)
     tagged = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
@@ -41,11 +58,17 @@ def rank_values(df: DataFrame, order: str, partition: str | None = None) -> Data
     positioned = tagged.join(F.broadcast(offsets), on="_part").withColumn(
         "_pos", F.col("_offset") + local
     )
-    if partition is None:
-        ranked = positioned.withColumn("rank", (F.col("_pos") + 1).cast("int"))
+    if not groups:
+        ranked = positioned.withColumn(name, (F.col("_pos") + 1).cast("bigint"))
     else:
-        starts = positioned.groupBy(partition).agg(F.min("_pos").alias("_start"))
-        ranked = positioned.join(starts, on=partition).withColumn(
-            "rank", (F.col("_pos") - F.col("_start") + 1).cast("int")
+        starts = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"))
+        starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_start")
+        same: Column = reduce(
+            lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups]
+        )
+        ranked = (
+            positioned.join(starts, on=same)
+            .withColumn(name, (F.col("_pos") - F.col("_start") + 1).cast("bigint"))
+            .drop(*[f"_g_{g}" for g in groups])
         )
     return ranked.drop("_part", "_row", "_offset", "_pos", "_start")

@@ -73,7 +73,7 @@ def filter_options(cleaned: DataFrame, default_models: int = 4) -> DataFrame:
     return ranked.withColumn(
         "is_default",
         (F.col("option") == "year") | (F.col("rank") <= F.lit(default_models)),
-    ).select("option", "value", "rank", "is_default")
+    ).select("option", "value", F.col("rank").cast("int"), "is_default")
 
 
 # -- price history ----------------------------------------------------------
@@ -124,17 +124,25 @@ def enrich_price_drops(drops: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def price_change_log(history: DataFrame) -> DataFrame:
-    """Every change of price along each VIN's series ordered by ``(date, id)``."""
-    window = Window.partitionBy("vin").orderBy("date", "id")
-    with_prev = history.withColumns(
-        {
-            "prev_date": F.lag("date").over(window),
-            "prev_price": F.lag("price").over(window),
-        }
+    """Every change of price along each VIN's series ordered by ``(date, id)``.
+
+    Rows are numbered per VIN with ``rank_values`` (no per-VIN window, so a
+    vehicle with a very long history does not land in one task) and each
+    row meets its predecessor by an equi-join on ``(vin, n - 1)``.
+    """
+    numbered = rank_values(
+        history.select("id", "vin", "date", "price"), ["date", "id"], "vin", name="_n"
+    )
+    prev = numbered.select(
+        F.col("vin").alias("_vin"),
+        (F.col("_n") + 1).alias("_next"),
+        F.col("date").alias("prev_date"),
+        F.col("price").alias("prev_price"),
+    )
+    with_prev = numbered.join(
+        prev, (F.col("vin") == F.col("_vin")) & (F.col("_n") == F.col("_next")), "inner"
     )
-    return with_prev.filter(
-        F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))
-    ).select(
+    return with_prev.filter(F.col("price") != F.col("prev_price")).select(
         "id", "vin", "date", "price", "prev_date", "prev_price",
         (F.col("price") - F.col("prev_price")).alias("change"),
     )

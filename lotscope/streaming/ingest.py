@@ -61,7 +61,16 @@ def fold_batch(
 ) -> None:
     """Fold one micro-batch of observations into the stored state."""
     spark = batch.sparkSession
-    batch = batch.select(*schemas.OBSERVATION_COLUMNS)
+    # The batch feeds three writes; keep it instead of re-reading its files.
+    batch = batch.select(*schemas.OBSERVATION_COLUMNS).persist()
+    try:
+        _fold(batch, batch_id, store, start_listings, start_history)
+    finally:
+        batch.unpersist()
+
+
+def _fold(batch, batch_id, store, start_listings, start_history) -> None:
+    spark = batch.sparkSession
     store.write("quarantine", ingest.rejected_observations(batch), version=batch_id)
 
     previous = store.read("obs_summary", _summary_schema(spark), before=batch_id)

@@ -397,3 +397,59 @@ def approx_model_trim_counts(
         .groupBy(*keys)
         .agg(F.approx_count_distinct("vin", rsd).alias("approx_vehicles"))
     )
+
+
+# -- dealer and delivered-price views ------------------------------------------
+
+
+def dealer_deal_summary(view: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per dealer: vehicles, mean discount and rate, deal alerts and their share.
+
+    ``alerts`` is the deal alert table; an alert counts for the dealer named
+    on it.  Dealers with a NULL name are left out.
+    """
+    dealers = (
+        view.filter(F.col("dealer").isNotNull())
+        .groupBy("dealer")
+        .agg(
+            F.count_distinct("vin").alias("vehicles"),
+            F.avg("discount").alias("avg_discount"),
+            F.avg("discount_rate").alias("avg_discount_rate"),
+        )
+    )
+    alert_counts = (
+        alerts.filter(F.col("dealer").isNotNull())
+        .groupBy("dealer")
+        .agg(F.count_distinct("vin").alias("deal_alerts"))
+    )
+    return (
+        dealers.join(alert_counts, on="dealer", how="left")
+        .withColumn("deal_alerts", F.coalesce(F.col("deal_alerts"), F.lit(0)).cast("bigint"))
+        .withColumn("alert_share", F.col("deal_alerts") / F.col("vehicles"))
+        .select("dealer", "vehicles", "avg_discount", "avg_discount_rate", "deal_alerts",
+                "alert_share")
+    )
+
+
+def shipping_adjusted_discounts(cleaned: DataFrame) -> DataFrame:
+    """Each listing's price and discount once the estimated shipping is paid.
+
+    ``landed_price`` adds the shipping cost to the implied price and
+    ``landed_discount`` subtracts it from the discount, so a far-away deal
+    can be compared with a local one.  A distance of 0 ships for free; an
+    unknown distance leaves the landed figures NULL.
+    """
+    shipping = F.when(F.col("distance") == 0, F.lit(0.0)).otherwise(F.col("shipping_cost"))
+    return cleaned.select(
+        "vin", "year", "make", "model", "trim", "dealer", "search_scope", "distance",
+        "implied_msrp", "implied_price", "discount",
+        shipping.alias("shipping_cost"),
+    ).withColumns(
+        {
+            "landed_price": F.col("implied_price") + F.col("shipping_cost"),
+            "landed_discount": F.col("discount") - F.col("shipping_cost"),
+        }
+    ).withColumn(
+        "landed_discount_rate",
+        F.when(F.col("implied_msrp") != 0, F.col("landed_discount") / F.col("implied_msrp")),
+    )

@@ -230,6 +230,19 @@ def approx_model_trim_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dealer_deal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer: vehicles, mean discount, and how many of them are deal alerts."""
+    alerts = reports.deal_alerts(
+        reports.combined_alerts(*_alerts(spark, root, REPORT_DAY, reports.ALERT_FACTOR))
+    )
+    return reports.dealer_deal_summary(_view(spark, root), alerts)
+
+
+def shipping_adjusted_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's price and discount after the estimated shipping cost."""
+    return reports.shipping_adjusted_discounts(_cleaned(spark, root))
+
+
 # -- scheduled jobs ---------------------------------------------------------
 
 

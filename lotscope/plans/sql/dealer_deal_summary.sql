@@ -1,0 +1,14 @@
+WITH {{shared}},
+dealers AS (
+  SELECT dealer, count(DISTINCT vin) AS vehicles, avg(discount) AS avg_discount,
+         avg(discount_rate) AS avg_discount_rate
+  FROM view WHERE dealer IS NOT NULL GROUP BY dealer
+),
+alerts AS (
+  SELECT dealer, count(DISTINCT vin) AS deal_alerts FROM combined
+  WHERE dealer IS NOT NULL GROUP BY dealer
+)
+SELECT d.dealer, d.vehicles, d.avg_discount, d.avg_discount_rate,
+       coalesce(a.deal_alerts, 0) AS deal_alerts,
+       coalesce(a.deal_alerts, 0) / d.vehicles AS alert_share
+FROM dealers d LEFT JOIN alerts a USING (dealer)

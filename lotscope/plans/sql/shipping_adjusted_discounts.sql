@@ -1,0 +1,11 @@
+WITH {{shared}},
+shipped AS (
+  SELECT vin, year, make, model, trim, dealer, search_scope, distance, implied_msrp,
+         implied_price, discount,
+         CASE WHEN distance = 0 THEN 0.0 ELSE shipping_cost END AS shipping_cost
+  FROM cleaned
+)
+SELECT *, implied_price + shipping_cost AS landed_price,
+       discount - shipping_cost AS landed_discount,
+       CASE WHEN implied_msrp <> 0 THEN (discount - shipping_cost) / implied_msrp END AS landed_discount_rate
+FROM shipped

@@ -187,3 +187,17 @@ def test_approx_counts_within_five_percent(spark, data_dir):
     for row in joined:
         assert row.exact is not None and row.approx_vehicles is not None
         assert abs(row.approx_vehicles - row.exact) <= 0.05 * row.exact
+
+
+def test_vin_listing_components_on_tables(spark, data_dir):
+    from lotscope.plans import ingest_runs
+
+    root = f"{data_dir}/odd"
+    listings = read_table(spark, root, "listings").select("vin", "listing_id").collect()
+    observations = read_table(spark, root, "observations").select("vin", "listing_id").collect()
+    rows = [tuple(r) for r in listings + observations if r.vin]
+    edges = [(v, lid) for v, lid in rows if lid]
+    vins = {v for v, _ in rows}
+    got = {r.vin: (r.component, r.n_vins, r.n_listing_ids)
+           for r in ingest_runs.vin_listing_components(spark, root).collect()}
+    assert got == _union_find_components(edges, vins)

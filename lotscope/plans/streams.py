@@ -60,12 +60,7 @@ def fetch_totals_job(spark: SparkSession, root: str, folder: str) -> DataFrame:
         stream_table(spark, root, "fetch_log"), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return store.read("fetch_totals", _TOTALS)
-
-
-_TOTALS = schemas._struct(
-    ("requests", schemas.LongType()), ("bytes_downloaded", schemas.LongType())
-)
+    return store.read("fetch_totals", schemas.FETCH_TOTALS)
 
 
 def stream_fetch_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -79,18 +74,7 @@ def job_stats_job(spark: SparkSession, root: str, folder: str) -> DataFrame:
         stream_table(spark, root, "job_events"), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return store.read("job_stats", _JOB_STATS)
-
-
-_JOB_STATS = schemas._struct(
-    ("run_id", schemas.StringType()),
-    ("job_type", schemas.StringType()),
-    ("created", schemas.LongType()),
-    ("completed", schemas.LongType()),
-    ("avg_time", schemas.DoubleType()),
-    ("eta", schemas.DoubleType()),
-    ("eta_label", schemas.StringType()),
-)
+    return store.read("job_stats", schemas.JOB_STATS)
 
 
 def stream_job_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -119,6 +119,18 @@ DETAIL_FIELDS = _struct(
     ("is_active", BooleanType()),
 )
 
+# Published report tables kept by the streaming crawl-log jobs.
+FETCH_TOTALS = _struct(("requests", LongType()), ("bytes_downloaded", LongType()))
+JOB_STATS = _struct(
+    ("run_id", StringType()),
+    ("job_type", StringType()),
+    ("created", LongType()),
+    ("completed", LongType()),
+    ("avg_time", DoubleType()),
+    ("eta", DoubleType()),
+    ("eta_label", StringType()),
+)
+
 CLEANED_EXTRA_FRONT = [
     ("year", StringType()),
     ("make", StringType()),

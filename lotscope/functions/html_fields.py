@@ -46,11 +46,15 @@ class Element:
 
     def iter(self):
         """Descendant elements in document order (not including self)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
+        stack = [iter(self.children)]
         while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Element)]))
+            for child in stack[-1]:
+                if isinstance(child, Element):
+                    yield child
+                    stack.append(iter(child.children))
+                    break
+            else:
+                stack.pop()
 
     def is_a(self, tag: str, cls: str | None = None) -> bool:
         return self.tag == tag and (cls is None or cls in self.classes)
@@ -131,6 +135,44 @@ CARD_FIELDS = (
 )
 
 
+def _card_record(card: Element, listing_id: str, site_root: str) -> tuple:
+    """Fields of one card from a single walk over its subtree."""
+    title = dealer = location = price = msrp = image = link = None
+    for node in card.iter():
+        tag = node.tag
+        if tag == "h2":
+            if title is None and "title" in node.classes:
+                title = node
+        elif tag == "strong":
+            if dealer is None and node.has_ancestor("div", "dealer-name"):
+                dealer = node
+        elif tag == "div":
+            if location is None and "miles-from" in node.classes:
+                location = node
+        elif tag == "span":
+            if price is None and "primary-price" in node.classes:
+                price = node
+            if msrp is None and "secondary-price" in node.classes:
+                msrp = node
+        elif tag == "img":
+            if image is None and "vehicle-image" in node.classes:
+                image = node
+        elif tag == "a":
+            if link is None and "image-gallery-link" in node.classes:
+                link = node
+    href = None if link is None else link.attrs.get("href")
+    return (
+        listing_id,
+        None if title is None else title.text(),
+        None if dealer is None else dealer.text(),
+        None if location is None else location.text(),
+        None if price is None else price.text(),
+        None if msrp is None else msrp.text(),
+        None if href is None else site_root + href,
+        None if image is None else image.attrs.get("src"),
+    )
+
+
 def card_fields(html: str | None, site_root: str) -> list[tuple]:
     """Advert cards of a search page: one tuple per kept card, in page order.
 
@@ -143,27 +185,11 @@ def card_fields(html: str | None, site_root: str) -> list[tuple]:
     root = parse_html(html)
     cards = []
     for card in root.iter():
-        if not card.is_a("div", "vehicle-card"):
+        if card.tag != "div" or "vehicle-card" not in card.classes:
             continue
         listing_id = card.attrs.get("data-listing-id")
-        if not listing_id:
-            continue
-        dealer = _first_within(card, "strong", [("div", "dealer-name")])
-        image = _first(card, "img", "vehicle-image")
-        link = _first(card, "a", "image-gallery-link")
-        href = None if link is None else link.attrs.get("href")
-        cards.append(
-            (
-                listing_id,
-                _first_text(card, "h2", "title"),
-                None if dealer is None else dealer.text(),
-                _first_text(card, "div", "miles-from"),
-                _first_text(card, "span", "primary-price"),
-                _first_text(card, "span", "secondary-price"),
-                None if href is None else site_root + href,
-                None if image is None else image.attrs.get("src"),
-            )
-        )
+        if listing_id:
+            cards.append(_card_record(card, listing_id, site_root))
     return cards
 
 

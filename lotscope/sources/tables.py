@@ -68,15 +68,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None):
+def stream_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: StructType | None = None,
+    max_files_per_trigger: int = 1000,
+):
     """Read base table ``name`` under ``root`` as a stream of its Parquet files.
 
     A table stored as a folder streams that folder; a table stored as a
-    single file streams the files of ``root`` whose name matches it.
+    single file streams the files of ``root`` whose name matches it.  A
+    backlog is taken at most ``max_files_per_trigger`` files per micro-batch.
     """
     schema = schema or schemas.BASE_TABLES[name]
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", str(max_files_per_trigger)
+    )
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

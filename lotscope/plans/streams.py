@@ -15,10 +15,12 @@ from lotscope.sources.tables import TableStore, read_table, run_folder, stream_t
 from lotscope.streaming import crawl_logs, ingest, pages
 
 
-def page_cards_job(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def page_cards_job(
+    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1000
+) -> DataFrame:
     """Run the card stream over ``root``'s raw pages into ``folder``; return the cards."""
     query = pages.stream_page_cards(
-        stream_table(spark, root, "raw_pages"), f"{folder}/cards", f"{folder}/checkpoint"
+        stream_table(spark, root, "raw_pages", max_files_per_trigger=max_files_per_trigger), f"{folder}/cards", f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.schema(schemas.CARDS).parquet(f"{folder}/cards")
@@ -29,11 +31,13 @@ def stream_page_cards(spark: SparkSession, root: str) -> DataFrame:
     return page_cards_job(spark, root, run_folder(spark, "stream-cards"))
 
 
-def ingest_job(spark: SparkSession, root: str, folder: str) -> TableStore:
+def ingest_job(
+    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1000
+) -> TableStore:
     """Run the continuous ingest over ``root``'s observations into ``folder``."""
     store = TableStore(spark, f"{folder}/tables")
     query = ingest.stream_ingest(
-        stream_table(spark, root, "observations"),
+        stream_table(spark, root, "observations", max_files_per_trigger=max_files_per_trigger),
         read_table(spark, root, "listings"),
         read_table(spark, root, "price_history"),
         store,
@@ -54,10 +58,12 @@ def stream_ingest_price_history(spark: SparkSession, root: str) -> DataFrame:
     return ingest.current_added_prices(store)
 
 
-def fetch_totals_job(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def fetch_totals_job(
+    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1000
+) -> DataFrame:
     store = TableStore(spark, f"{folder}/tables")
     query = crawl_logs.stream_fetch_totals(
-        stream_table(spark, root, "fetch_log"), store, f"{folder}/checkpoint"
+        stream_table(spark, root, "fetch_log", max_files_per_trigger=max_files_per_trigger), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return store.read("fetch_totals", schemas.FETCH_TOTALS)
@@ -68,10 +74,12 @@ def stream_fetch_totals(spark: SparkSession, root: str) -> DataFrame:
     return fetch_totals_job(spark, root, run_folder(spark, "stream-fetch-totals"))
 
 
-def job_stats_job(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def job_stats_job(
+    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1000
+) -> DataFrame:
     store = TableStore(spark, f"{folder}/tables")
     query = crawl_logs.stream_job_stats(
-        stream_table(spark, root, "job_events"), store, f"{folder}/checkpoint"
+        stream_table(spark, root, "job_events", max_files_per_trigger=max_files_per_trigger), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return store.read("job_stats", schemas.JOB_STATS)

@@ -7,6 +7,7 @@ with late rows and repeated deliveries, and restart from their checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -63,10 +64,10 @@ def test_stream_ingest_equals_batch_after_restart(spark, data_dir, scratch_dir):
     for i in (0, 1):
         parts[i].unionByName(parts[3].limit(20)).write.mode("append").parquet(folder)
     job = f"{scratch_dir}/job"
-    streams.ingest_job(spark, root, job)
+    streams.ingest_job(spark, root, job, max_files_per_trigger=1)
     for i in (2, 3):
         parts[i].write.mode("append").parquet(folder)
-    store = streams.ingest_job(spark, root, job)
+    store = streams.ingest_job(spark, root, job, max_files_per_trigger=1)
 
     listings = read_table(spark, src, "listings")
     history = read_table(spark, src, "price_history")
@@ -88,10 +89,10 @@ def test_stream_page_cards_equals_batch(spark, data_dir, scratch_dir):
     folder = f"{root}/raw_pages.parquet"
     parts[0].write.mode("append").parquet(folder)
     job = f"{scratch_dir}/job"
-    streams.page_cards_job(spark, root, job)
+    streams.page_cards_job(spark, root, job, max_files_per_trigger=1)
     for part in parts[1:]:
         part.write.mode("append").parquet(folder)
-    got = streams.page_cards_job(spark, root, job)
+    got = streams.page_cards_job(spark, root, job, max_files_per_trigger=1)
     from lotscope.operators import extract
 
     expected = extract.extract_cards(extract.search_pages(pages))
@@ -106,13 +107,13 @@ def test_stream_log_jobs_equal_batch(spark, data_dir, scratch_dir):
     for name, df, key in (("fetch_log", fetch_log, "attempt_id"), ("job_events", events, "seq")):
         parts = _split_into_files(df, root, 3, key)
         parts[0].write.mode("append").parquet(f"{root}/{name}.parquet")
-    streams.fetch_totals_job(spark, root, f"{scratch_dir}/totals")
-    streams.job_stats_job(spark, root, f"{scratch_dir}/stats")
+    streams.fetch_totals_job(spark, root, f"{scratch_dir}/totals", max_files_per_trigger=1)
+    streams.job_stats_job(spark, root, f"{scratch_dir}/stats", max_files_per_trigger=1)
     for name, df, key in (("fetch_log", fetch_log, "attempt_id"), ("job_events", events, "seq")):
         for part in _split_into_files(df, root, 3, key)[1:]:
             part.write.mode("append").parquet(f"{root}/{name}.parquet")
-    totals = streams.fetch_totals_job(spark, root, f"{scratch_dir}/totals")
-    stats = streams.job_stats_job(spark, root, f"{scratch_dir}/stats")
+    totals = streams.fetch_totals_job(spark, root, f"{scratch_dir}/totals", max_files_per_trigger=1)
+    stats = streams.job_stats_job(spark, root, f"{scratch_dir}/stats", max_files_per_trigger=1)
     assert spark_rows(totals) == spark_rows(crawl_log.fetch_totals(fetch_log))
     assert spark_rows(stats) == spark_rows(crawl_log.job_stats(events))
 
@@ -169,3 +170,24 @@ def test_table_store_versions(spark, scratch_dir):
     assert [r.x for r in store.read("t", first.schema, before=1).collect()] == [1]
     assert sorted(r.x for r in store.read_parts("t", first.schema).collect()) == [1, 2]
     assert store.read("missing", first.schema).count() == 0
+
+
+def test_replayed_micro_batch_counts_once(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    listings = read_table(spark, root, "listings")
+    history = read_table(spark, root, "price_history")
+    observations = read_table(spark, root, "observations")
+    first, second = _split_into_files(observations, scratch_dir, 2, "seq")
+    store = TableStore(spark, f"{scratch_dir}/state")
+    stream_ingest.fold_batch(first, 0, store, listings, history)
+    stream_ingest.fold_batch(second, 1, store, listings, history)
+    # A restart re-runs batch 1 after it had already written its state.
+    stream_ingest.fold_batch(second, 1, store, listings, history)
+    # An interrupted later attempt leaves a folder without a commit marker.
+    partial = f"{scratch_dir}/state/listings/version-000000000002-deadbeef"
+    second.limit(5).write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")
+    conformed = ingest.conform_observations(observations)
+    assert spark_rows(stream_ingest.current_listings(store)) == spark_rows(
+        ingest.upsert_listings(listings, conformed)
+    )

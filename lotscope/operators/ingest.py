@@ -36,7 +36,7 @@ def rejected_observations(observations: DataFrame) -> DataFrame:
     """Observations validation rejects, one per ``seq``, with the reason."""
     reason = F.when(F.col("vin").isNull(), "null_vin").otherwise("empty_vin")
     return (
-        observations.filter(~_has_vin() | F.col("vin").isNull())
+        observations.filter(F.col("vin").isNull() | (F.col("vin") == ""))
         .select("seq", "observed_on", "listing_id", reason.alias("reason"))
         .dropDuplicates(["seq"])
     )

@@ -60,7 +60,6 @@ def fold_batch(
     start_history: DataFrame,
 ) -> None:
     """Fold one micro-batch of observations into the stored state."""
-    spark = batch.sparkSession
     # The batch feeds three writes; keep it instead of re-reading its files.
     batch = batch.select(*schemas.OBSERVATION_COLUMNS).persist()
     try:
@@ -69,7 +68,13 @@ def fold_batch(
         batch.unpersist()
 
 
-def _fold(batch, batch_id, store, start_listings, start_history) -> None:
+def _fold(
+    batch: DataFrame,
+    batch_id: int,
+    store: TableStore,
+    start_listings: DataFrame,
+    start_history: DataFrame,
+) -> None:
     spark = batch.sparkSession
     store.write("quarantine", ingest.rejected_observations(batch), version=batch_id)
 

@@ -229,21 +229,22 @@ def run_crawl_ingest(
     obs_path = store.write("observations", observations)
     observed = spark.read.parquet(obs_path)
 
-    store.write(
-        "quarantine",
-        observed.filter(F.col("vin").isNull() | (F.col("vin") == "")).select(
-            "listing_id", "observed_on", "card_page_id", "card_position",
-            F.when(F.col("vin").isNull(), "null_vin").otherwise("empty_vin").alias("reason"),
-        ),
+    quarantine = observed.filter(F.col("vin").isNull() | (F.col("vin") == "")).select(
+        "listing_id", "observed_on", "card_page_id", "card_position",
+        F.when(F.col("vin").isNull(), "null_vin").otherwise("empty_vin").alias("reason"),
     )
-    new_listings = ingest.upsert_listings(listings, observed, RUN_ORDER)
-    listings_path = store.write("listings", new_listings)
-
     days = ingest.daily_first_prices(observed, RUN_ORDER[1:])
     added = with_new_ids(
         days.join(history.select("vin", "date"), on=["vin", "date"], how="left_anti"), history
     ).select("vin", "date", "price", "id")
     added_path = f"{store.folder}/price_history_added"
+    paths = store.write_all(
+        {
+            "quarantine": quarantine,
+            "listings": ingest.upsert_listings(listings, observed, RUN_ORDER),
+        }
+    )
+    listings_path = paths["listings"]
     added.write.mode("append").parquet(added_path)
     return (
         spark.read.schema(schemas.LISTINGS).parquet(listings_path),

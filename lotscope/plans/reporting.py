@@ -273,6 +273,9 @@ def publish_daily_reports(
     """
     cleaned = refresh_cleaned(listings, store)
     view = reports.filter_listings(cleaned)
+    fresh = reports.new_listing_alerts(view, as_of, factor)
+    enriched = reports.enrich_price_drops(reports.price_drops(history), cleaned)
+    dropped = reports.price_drop_alerts(enriched, view, factor)
     tables = {
         "sold_yesterday": reports.sold_yesterday(view, as_of),
         "added_today": reports.added_today(view, as_of),
@@ -280,15 +283,10 @@ def publish_daily_reports(
         "model_trim_summary": reports.model_trim_summary(view),
         "removal_ratio": reports.removal_ratio(reports.vin_presence(view, as_of)),
         "price_trend": reports.price_trend(history, view),
+        "deal_alerts": reports.deal_alerts(reports.combined_alerts(fresh, dropped)),
     }
-    for name, table in tables.items():
-        store.write(name, table)
-    fresh = reports.new_listing_alerts(view, as_of, factor)
-    enriched = reports.enrich_price_drops(reports.price_drops(history), cleaned)
-    dropped = reports.price_drop_alerts(enriched, view, factor)
-    alerts = reports.deal_alerts(reports.combined_alerts(fresh, dropped))
-    path = store.write("deal_alerts", alerts)
-    return listings.sparkSession.read.parquet(path)
+    paths = store.write_all(tables)
+    return listings.sparkSession.read.parquet(paths["deal_alerts"])
 
 
 def daily_report_run(spark: SparkSession, root: str) -> DataFrame:

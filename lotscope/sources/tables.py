@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -175,6 +176,18 @@ class TableStore:
         paths = [f"{self.folder}/{table}/{name}" for name in chosen.values()]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def write_all(self, tables: dict[str, DataFrame], version: int | None = None) -> dict[str, str]:
+        """Write independent tables as concurrent Spark jobs; returns their paths.
+
+        Small report tables rarely fill a cluster on their own, so submitting
+        them together keeps the executors busy.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+            futures = {
+                name: pool.submit(self.write, name, df, version) for name, df in tables.items()
+            }
+            return {name: future.result() for name, future in futures.items()}
+
     def write(self, table: str, df: DataFrame, version: int | None = None) -> str:
         if version is None:
             latest = self.latest_version(table)

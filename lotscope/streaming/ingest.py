@@ -76,12 +76,8 @@ def _fold(
     start_history: DataFrame,
 ) -> None:
     spark = batch.sparkSession
-    store.write("quarantine", ingest.rejected_observations(batch), version=batch_id)
-
     previous = store.read("obs_summary", _summary_schema(spark), before=batch_id)
     summary = ingest.merge_summaries(previous, ingest.summarize_observations(batch))
-    summary_path = store.write("obs_summary", summary, version=batch_id)
-
     prior_days = store.read("daily_prices", DAILY_PRICES, before=batch_id)
     days = (
         prior_days.unionByName(ingest.daily_first_prices(batch, ("seq",)))
@@ -89,17 +85,29 @@ def _fold(
         .agg(F.min("first_key").alias("first_key"), F.min_by("price", "first_key").alias("price"))
         .select("vin", "date", "price", "first_key")
     )
-    days_path = store.write("daily_prices", days, version=batch_id)
+    state = store.write_all(
+        {
+            "quarantine": ingest.rejected_observations(batch),
+            "obs_summary": summary,
+            "daily_prices": days,
+        },
+        version=batch_id,
+    )
 
-    summary = spark.read.parquet(summary_path)
-    store.write("listings", ingest.apply_summary(start_listings, summary), version=batch_id)
+    summary = spark.read.parquet(state["obs_summary"])
     added = (
         spark.read.schema(DAILY_PRICES)
-        .parquet(days_path)
+        .parquet(state["daily_prices"])
         .join(start_history.select("vin", "date"), on=["vin", "date"], how="left_anti")
         .select("vin", "date", "price", F.col("first_key").alias("id"))
     )
-    store.write("price_history_added", added, version=batch_id)
+    store.write_all(
+        {
+            "listings": ingest.apply_summary(start_listings, summary),
+            "price_history_added": added,
+        },
+        version=batch_id,
+    )
 
 
 def stream_ingest(

@@ -95,7 +95,10 @@ def parse_detail_values(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_cards(spark: SparkSession, root: str) -> DataFrame:
     """One card per advert and day, local pages first."""
-    return _deduped(spark, root)
+    return _deduped(spark, root).select(
+        "listing_id", "observed_on", "page_id", "position", "search_scope", "title", "dealer",
+        "location", "price_text", "msrp_text", "url", "image_url",
+    )
 
 
 def seen_listing_ids(spark: SparkSession, root: str) -> DataFrame:

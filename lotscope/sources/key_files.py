@@ -31,15 +31,10 @@ def read_key_set(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_key_set(keys: DataFrame, path: str) -> None:
-    """Write keys as one sorted line file (a single part: the set is small).
+    """Write keys as a sorted line file.
 
-    The sort is a range-partitioned sort on the cluster; only the final,
-    already ordered set is coalesced into one part file.
+    The sort is range-partitioned, so the part files, read in name order,
+    hold the keys in ascending code-point order; a small set ends up in a
+    single part without being funnelled through one task first.
     """
-    (
-        keys.select("client_key")
-        .orderBy("client_key")
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .text(path)
-    )
+    keys.select("client_key").orderBy("client_key").write.mode("errorifexists").text(path)

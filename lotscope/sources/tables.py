@@ -100,6 +100,8 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder, which then also becomes its checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if folder:

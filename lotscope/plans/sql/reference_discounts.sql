@@ -1,2 +1,2 @@
 WITH {{shared}}
-SELECT * FROM reference
+SELECT * FROM yardstick

@@ -54,6 +54,18 @@ def _conformed(spark: SparkSession, root: str) -> DataFrame:
     return ingest.conform_observations(_table(spark, root, "observations"))
 
 
+def append_history(rows: DataFrame, path: str) -> DataFrame:
+    """Append price rows to a history folder partitioned by day; return the folder.
+
+    Day partitions let the daily checks ("is there a row for this vehicle
+    today?") read one partition instead of the whole history.
+    """
+    rows.select(*schemas.PRICE_HISTORY.fieldNames()).write.mode("append").partitionBy(
+        "date"
+    ).parquet(path)
+    return rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
+
+
 def with_new_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Give new history rows ids above every stored id.
 
@@ -174,8 +186,8 @@ def append_price_history(spark: SparkSession, root: str) -> DataFrame:
     rows = ingest.append_price_history(
         _table(spark, root, "price_history"), _conformed(spark, root)
     )
-    rows.write.mode("append").parquet(f"{folder}/price_history_added")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/price_history_added")
+    added = append_history(rows, f"{folder}/price_history_added")
+    return added.select("vin", "date", "price", "id")
 
 
 def stale_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +198,11 @@ def stale_listings(spark: SparkSession, root: str) -> DataFrame:
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Price history with one row per vehicle and day, written to a new location."""
     store = TableStore(spark, run_folder(spark, "history-compaction"))
-    store.write("price_history", ingest.history_compaction(_table(spark, root, "price_history")))
+    store.write(
+        "price_history",
+        ingest.history_compaction(_table(spark, root, "price_history")),
+        partition_by=["date"],
+    )
     return store.read("price_history", schemas.PRICE_HISTORY)
 
 
@@ -240,18 +256,16 @@ def run_crawl_ingest(
     added = with_new_ids(
         days.join(history.select("vin", "date"), on=["vin", "date"], how="left_anti"), history
     ).select("vin", "date", "price", "id")
-    added_path = f"{store.folder}/price_history_added"
     paths = store.write_all(
         {
             "quarantine": quarantine,
             "listings": ingest.upsert_listings(listings, observed, RUN_ORDER),
         }
     )
-    listings_path = paths["listings"]
-    added.write.mode("append").parquet(added_path)
+    added = append_history(added, f"{store.folder}/price_history_added")
     return (
-        spark.read.schema(schemas.LISTINGS).parquet(listings_path),
-        spark.read.parquet(added_path),
+        spark.read.schema(schemas.LISTINGS).parquet(paths["listings"]),
+        added.select("vin", "date", "price", "id"),
     )
 
 
@@ -316,11 +330,10 @@ def run_verification(
     added = with_new_ids(ingest.verified_price_rows(outcomes, history, as_of), history).select(
         "vin", "date", "price", "id"
     )
-    added_path = f"{store.folder}/price_history_added"
-    added.write.mode("append").parquet(added_path)
+    added = append_history(added, f"{store.folder}/price_history_added")
     return (
         spark.read.schema(schemas.LISTINGS).parquet(listings_path),
-        spark.read.parquet(added_path),
+        added.select("vin", "date", "price", "id"),
     )
 
 

@@ -190,10 +190,20 @@ class TableStore:
             }
             return {name: future.result() for name, future in futures.items()}
 
-    def write(self, table: str, df: DataFrame, version: int | None = None) -> str:
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        version: int | None = None,
+        partition_by: list[str] | None = None,
+    ) -> str:
+        """Write ``df`` as a new version of ``table`` (optionally partitioned)."""
         if version is None:
             latest = self.latest_version(table)
             version = 0 if latest is None else latest + 1
         path = f"{self.folder}/{table}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path

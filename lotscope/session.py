@@ -45,5 +45,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lotsc
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -1,10 +1,14 @@
-"""SQL statements of what the report and ingest queries return.
+"""SQL statements of what the queries return.
 
 Each ``sql/<query>.sql`` file states, in plain SQL over the base tables, the
 result of the query of the same name.  They are independent restatements of
 the rules (no Spark), used by the test suite to check the Spark plans on
 real and deliberately dirty tables.  Files starting with ``_`` hold common
 table expressions shared by several statements (``{{shared}}``).
+
+``sql/steps/<query>.sql`` states the crawl and verification steps over the
+already extracted ``cards`` and ``details`` tables (page reading itself is
+checked by round trips), sharing ``sql/steps/_ctes.sql`` (``{{steps}}``).
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
+STEPS_DIR = SQL_DIR / "steps"
+
+
 def load_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     if "{{shared}}" in text:
@@ -21,8 +28,21 @@ def load_sql(name: str) -> str:
     return text
 
 
+def load_step_sql(name: str) -> str:
+    text = (STEPS_DIR / f"{name}.sql").read_text()
+    if "{{steps}}" in text:
+        text = text.replace("{{steps}}", (STEPS_DIR / "_ctes.sql").read_text())
+    return text
+
+
 EXPECTED_SQL: dict[str, str] = {
     path.stem: load_sql(path.stem)
     for path in sorted(SQL_DIR.glob("*.sql"))
     if not path.stem.startswith("_")
 }
+
+STEP_SQL: dict[str, str] = {
+    path.stem: load_step_sql(path.stem)
+    for path in sorted(STEPS_DIR.glob("*.sql"))
+    if not path.stem.startswith("_")
+}

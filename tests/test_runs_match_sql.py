@@ -3,7 +3,8 @@
 The pages are read once with the extraction operators (checked separately
 by round trips); everything after that -- parsing of the texts, card
 de-duplication, ID resolution, record assembly, upsert, daily prices and
-verification -- is restated here in DuckDB SQL and compared with the jobs.
+verification -- is restated in DuckDB SQL (``lotscope/plans/sql/steps``)
+and compared with the jobs.
 """
 
 from __future__ import annotations
@@ -12,189 +13,11 @@ import duckdb
 import pytest
 
 from lotscope.operators import extract
-from lotscope.plans import REPORT_DAY, ingest_runs
+from lotscope.plans import ingest_runs
+from lotscope.plans.expected_sql import STEP_SQL
 from lotscope.sources.tables import read_table
 from tests.helpers import canon_rows, spark_rows
 
-WS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
-
-
-def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
-
-
-def _int(x: str, pattern: str) -> str:
-    return f"CASE WHEN regexp_full_match({x}, '{pattern}') THEN TRY_CAST({x} AS BIGINT) END"
-
-
-def _price(t: str) -> str:
-    cleaned = _strip(f"replace(replace({t}, '$', ''), ',', '')")
-    return f"CASE WHEN contains({t}, '$') THEN {_int(cleaned, '[+-]?[0-9]+')} END"
-
-
-def _msrp(t: str) -> str:
-    cleaned = _strip(f"replace(replace(replace({t}, 'MSRP', ''), '$', ''), ',', '')")
-    return f"CASE WHEN contains({t}, 'MSRP') THEN {_int(cleaned, '[+-]?[0-9]+')} END"
-
-
-def _distance(loc: str) -> str:
-    part = f"split_part(string_split({loc}, '(')[-1], 'mi.', 1)"
-    cleaned = f"replace({_strip(part)}, ',', '')"
-    return _int(cleaned, "[0-9]+")
-
-
-TYPED_CARDS = f"""
-typed_cards AS (
-  SELECT *, {_price('price_text')} AS price, {_msrp('msrp_text')} AS msrp,
-         {_distance('location')} AS distance
-  FROM cards
-),
-typed_cards2 AS (
-  SELECT *, CASE WHEN distance IS NOT NULL AND distance <> 0
-                 THEN round(distance * 0.75, 2) END AS shipping_cost
-  FROM typed_cards
-),
-deduped AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY listing_id, observed_on
-      ORDER BY CASE WHEN search_scope = 'local' THEN 0 ELSE 1 END, page_id, position) AS rn
-    FROM typed_cards2) WHERE rn = 1
-),
-resolved AS (
-  SELECT d.listing_id, s.vin FROM (SELECT DISTINCT listing_id FROM deduped) d
-  LEFT JOIN (SELECT listing_id, max(vin) AS vin FROM listings
-             WHERE listing_id IS NOT NULL GROUP BY listing_id) s USING (listing_id)
-),
-typed_details AS (
-  SELECT page_id, url, observed_on, vin,
-         {_int("replace(replace(mileage_text, ' mi.', ''), ',', '')", '[0-9]+')} AS mileage,
-         {_int(_strip('days_text'), '[+-]?[0-9]+')} AS days_on_market,
-         {_price('price_text')} AS price, is_active
-  FROM details
-),
-typed_details2 AS (
-  SELECT *, CASE WHEN days_on_market IS NOT NULL AND days_on_market <> 0
-                 THEN CAST(observed_on - CAST(days_on_market AS INTEGER) AS DATE) END AS date_added
-  FROM typed_details
-),
-known AS (
-  SELECT d.listing_id, d.observed_on, r.vin, d.price, d.search_scope, d.page_id, d.position
-  FROM deduped d JOIN resolved r USING (listing_id) WHERE r.vin IS NOT NULL
-),
-frontier AS (
-  SELECT * FROM deduped
-  WHERE listing_id NOT IN (SELECT listing_id FROM listings WHERE listing_id IS NOT NULL)
-),
-best_detail AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY url, observed_on ORDER BY page_id) AS rn
-    FROM typed_details2) WHERE rn = 1
-),
-assembled AS (
-  SELECT f.listing_id, f.observed_on, b.vin, f.title, b.price, f.msrp, b.mileage, f.dealer,
-         f.location, f.distance, f.shipping_cost, f.search_scope, f.url, f.image_url,
-         b.days_on_market, b.date_added, f.page_id, f.position
-  FROM frontier f JOIN best_detail b ON f.url = b.url AND f.observed_on = b.observed_on
-),
-run_obs AS (
-  SELECT listing_id, observed_on, vin, title, price, msrp, mileage, dealer, location, distance,
-         shipping_cost, search_scope, url, image_url, days_on_market, date_added, page_id, position
-  FROM assembled
-  UNION ALL
-  SELECT listing_id, observed_on, vin, NULL, price, NULL, NULL, NULL, NULL, NULL, NULL,
-         search_scope, NULL, NULL, NULL, NULL, page_id, position
-  FROM known
-),
-good_obs AS (SELECT * FROM run_obs WHERE vin IS NOT NULL AND vin <> ''),
-ranked AS (
-  SELECT *,
-    row_number() OVER (PARTITION BY vin ORDER BY observed_on, page_id, position) AS first_rank,
-    row_number() OVER (PARTITION BY vin ORDER BY observed_on DESC, page_id DESC, position DESC) AS last_rank,
-    min(observed_on) OVER (PARTITION BY vin) AS first_day,
-    max(observed_on) OVER (PARTITION BY vin) AS last_day
-  FROM good_obs
-),
-firsts AS (SELECT * FROM ranked WHERE first_rank = 1),
-lasts AS (SELECT vin, observed_on AS last_obs_day, price AS last_price, last_day
-          FROM ranked WHERE last_rank = 1)
-"""
-
-SQL = {
-    "dedupe_cards": f"WITH {TYPED_CARDS} SELECT * FROM deduped",
-    "resolve_listing_ids": f"WITH {TYPED_CARDS} SELECT * FROM resolved",
-    "known_listing_updates": f"""WITH {TYPED_CARDS}
-        SELECT listing_id, observed_on, vin, price, search_scope, NULL::BIGINT AS distance,
-               NULL::DOUBLE AS shipping_cost FROM known""",
-    "new_listing_frontier": f"WITH {TYPED_CARDS} SELECT listing_id, observed_on, url FROM frontier",
-    "seen_listing_ids": """SELECT listing_id, count(*) AS n_cards, min(observed_on) AS first_seen_on
-        FROM cards GROUP BY listing_id""",
-    "parse_card_values": f"""WITH {TYPED_CARDS}
-        SELECT page_id, position, listing_id, price, msrp, distance, shipping_cost FROM typed_cards2""",
-    "parse_detail_values": f"WITH {TYPED_CARDS} SELECT * FROM typed_details2",
-    "assemble_listings": f"""WITH {TYPED_CARDS}
-        SELECT * EXCLUDE (page_id, position) FROM assembled""",
-    "scrape_run_listings": f"""WITH {TYPED_CARDS}
-        SELECT s.vin, s.listing_id, s.title,
-               CASE WHEN l.vin IS NULL THEN s.price
-                    WHEN s.last_seen IS NOT NULL AND l.last_obs_day < s.last_seen THEN s.price
-                    ELSE l.last_price END AS price,
-               s.msrp, s.mileage, s.dealer, s.location, s.distance, s.shipping_cost,
-               s.search_scope, s.url, s.image_url, s.days_on_market, s.date_added, s.first_seen,
-               CASE WHEN l.vin IS NULL THEN s.last_seen
-                    WHEN s.last_seen IS NULL OR l.last_day > s.last_seen THEN l.last_day
-                    ELSE s.last_seen END AS last_seen, s.status
-        FROM listings s LEFT JOIN lasts l ON s.vin = l.vin
-        UNION ALL
-        SELECT f.vin, f.listing_id, f.title, l.last_price, f.msrp, f.mileage, f.dealer,
-               f.location, f.distance, f.shipping_cost, f.search_scope, f.url, f.image_url,
-               f.days_on_market, f.date_added, f.first_day, f.last_day, 'active'
-        FROM firsts f JOIN lasts l ON f.vin = l.vin
-        WHERE f.vin NOT IN (SELECT vin FROM listings)""",
-    "scrape_run_price_history": f"""WITH {TYPED_CARDS},
-        priced AS (
-          SELECT vin, observed_on AS date, arg_min(price, page_id * 1000000 + position) AS price
-          FROM good_obs WHERE price IS NOT NULL GROUP BY vin, observed_on)
-        SELECT vin, date, price FROM priced p
-        WHERE NOT EXISTS (SELECT 1 FROM price_history h WHERE h.vin = p.vin AND h.date = p.date)""",
-}
-
-VERIFY_CTES = f"""
-{TYPED_CARDS},
-stale AS (SELECT vin, url FROM listings
-          WHERE status = 'active' AND last_seen < DATE '{REPORT_DAY}'),
-day_pages AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY url ORDER BY page_id) AS rn
-    FROM typed_details2 WHERE observed_on = DATE '{REPORT_DAY}') WHERE rn = 1
-),
-outcomes AS (
-  SELECT s.vin, CASE WHEN p.is_active THEN 'active' ELSE 'inactive' END AS status,
-         CASE WHEN p.is_active THEN DATE '{REPORT_DAY}' END AS last_seen,
-         CASE WHEN p.is_active AND p.price <> 0 THEN p.price END AS price
-  FROM stale s JOIN day_pages p ON s.url = p.url
-)
-"""
-
-SQL["verification_outcomes"] = f"WITH {VERIFY_CTES} SELECT * FROM outcomes"
-SQL["verify_run_listings"] = f"""WITH {VERIFY_CTES}
-    SELECT l.vin, l.listing_id, l.title,
-           CASE WHEN o.status = 'active' AND o.price IS NOT NULL THEN o.price ELSE l.price END AS price,
-           l.msrp, l.mileage, l.dealer, l.location, l.distance, l.shipping_cost, l.search_scope,
-           l.url, l.image_url, l.days_on_market, l.date_added, l.first_seen,
-           CASE WHEN o.status = 'active' THEN greatest(coalesce(l.last_seen, o.last_seen), o.last_seen)
-                ELSE l.last_seen END AS last_seen,
-           CASE WHEN o.status = 'inactive' THEN 'inactive' ELSE l.status END AS status
-    FROM listings l LEFT JOIN outcomes o ON l.vin = o.vin"""
-SQL["apply_verification"] = SQL["verify_run_listings"]
-SQL["verify_run_price_history"] = f"""WITH {VERIFY_CTES}
-    SELECT vin, DATE '{REPORT_DAY}' AS date, price FROM outcomes
-    WHERE status = 'active' AND price IS NOT NULL
-      AND vin NOT IN (SELECT vin FROM price_history WHERE date = DATE '{REPORT_DAY}')"""
-
 DROP_ID = {"scrape_run_price_history", "verify_run_price_history"}
 
 
@@ -216,7 +39,7 @@ def extracted(spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("name", sorted(STEP_SQL))
 def test_run_step_matches_sql(spark, data_dir, extracted, folder, name):
     root = f"{data_dir}/{folder}"
     extracted = extracted(folder)
@@ -227,7 +50,7 @@ def test_run_step_matches_sql(spark, data_dir, extracted, folder, name):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     for table in ("cards", "details"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{extracted}/{table}.parquet/*.parquet')")
-    cur = con.execute(SQL[name])
+    cur = con.execute(STEP_SQL[name])
     names = [d[0] for d in cur.description]
     expected = canon_rows(tuple(r[names.index(c)] for c in columns) for r in cur.fetchall())
     got = spark_rows(df.select(*columns))

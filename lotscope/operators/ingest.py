@@ -24,11 +24,15 @@ def _has_vin() -> F.Column:
 
 
 def conform_observations(observations: DataFrame) -> DataFrame:
-    """Observations with a VIN, one row per ``seq`` (repeated deliveries once)."""
+    """Observations with a VIN, one row per ``seq`` (repeated deliveries once).
+
+    A repeated delivery is an exact copy of its row, so whole-row
+    ``distinct`` keeps one per ``seq``; it is a hash aggregation on the row,
+    which plans cheaper than keeping the first value of every column per
+    ``seq``.
+    """
     return (
-        observations.filter(_has_vin())
-        .dropDuplicates(["seq"])
-        .select(*schemas.OBSERVATION_COLUMNS)
+        observations.filter(_has_vin()).select(*schemas.OBSERVATION_COLUMNS).distinct()
     )
 
 
@@ -38,7 +42,7 @@ def rejected_observations(observations: DataFrame) -> DataFrame:
     return (
         observations.filter(F.col("vin").isNull() | (F.col("vin") == ""))
         .select("seq", "observed_on", "listing_id", reason.alias("reason"))
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 

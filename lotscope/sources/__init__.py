@@ -5,6 +5,7 @@ from lotscope.sources.tables import (
     path_exists,
     read_table,
     run_folder,
+    scan_tables,
     shared_folder,
 )
 from lotscope.sources.key_files import read_key_set, write_key_set
@@ -15,6 +16,7 @@ __all__ = [
     "read_key_set",
     "read_table",
     "run_folder",
+    "scan_tables",
     "shared_folder",
     "write_key_set",
 ]

@@ -64,6 +64,13 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_tables(
+    spark: SparkSession, root: str, names: tuple[str, ...] = ("listings", "price_history", "cleaned_listings")
+) -> dict[str, DataFrame]:
+    """Typed reads of several base tables at once (missing ones are empty)."""
+    return {name: read_table(spark, root, name) for name in names}
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

@@ -51,3 +51,15 @@ def test_key_file_round_trip(spark, scratch_dir):
     lines = [r.value for r in spark.read.text(f"{scratch_dir}/keys.txt").collect()]
     assert lines == ["A-key", "b-key", "é-key"]
     assert sorted(r.client_key for r in read_key_set(spark, f"{scratch_dir}/keys.txt").collect()) == lines
+
+
+def test_missing_tables_read_as_empty_and_typed(spark, data_dir, scratch_dir):
+    from lotscope import schemas
+    from lotscope.sources.tables import scan_tables
+
+    tables = scan_tables(spark, scratch_dir)
+    assert tables["listings"].count() == 0
+    assert tables["listings"].schema == schemas.LISTINGS
+    assert tables["cleaned_listings"].schema == schemas.CLEANED_LISTINGS
+    present = scan_tables(spark, f"{data_dir}/sf0.001", ("listings",))
+    assert present["listings"].count() > 0

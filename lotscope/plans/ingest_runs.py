@@ -28,7 +28,12 @@ from pyspark.sql import functions as F
 from lotscope import schemas
 from lotscope.operators import extract, graph, ingest
 from lotscope.plans import REPORT_DAY
-from lotscope.sources.tables import TableStore, read_table, run_folder
+from lotscope.sources.tables import (
+    TableStore,
+    cluster_for_partitioned_write,
+    read_table,
+    run_folder,
+)
 
 # Ordering of a crawl run's observations: day, then the card's page and position.
 RUN_ORDER = ("observed_on", "card_page_id", "card_position")
@@ -60,9 +65,9 @@ def append_history(rows: DataFrame, path: str) -> DataFrame:
     Day partitions let the daily checks ("is there a row for this vehicle
     today?") read one partition instead of the whole history.
     """
-    rows.select(*schemas.PRICE_HISTORY.fieldNames()).write.mode("append").partitionBy(
-        "date"
-    ).parquet(path)
+    cluster_for_partitioned_write(
+        rows.select(*schemas.PRICE_HISTORY.fieldNames()), ["date"]
+    ).write.mode("append").partitionBy("date").parquet(path)
     return rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
 
 

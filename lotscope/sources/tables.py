@@ -19,6 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotscope import schemas
@@ -128,6 +129,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/lotscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns plus a row hash.
+
+    Each task then holds a contiguous slice of partition values and writes
+    few files, while the hash spreads a single very large partition value
+    over several tasks instead of one.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+
+
 class TableStore:
     """Versioned tables under one folder: ``<folder>/<table>/version-N-xxxx``.
 
@@ -209,8 +221,10 @@ class TableStore:
             latest = self.latest_version(table)
             version = 0 if latest is None else latest + 1
         path = f"{self.folder}/{table}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            df = cluster_for_partitioned_write(df, partition_by)
+            writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(path)
         return path

@@ -453,3 +453,25 @@ def shipping_adjusted_discounts(cleaned: DataFrame) -> DataFrame:
         "landed_discount_rate",
         F.when(F.col("implied_msrp") != 0, F.col("landed_discount") / F.col("implied_msrp")),
     )
+
+
+def dealer_price_cuts(changes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per dealer and week: price cuts, vehicles cut and the mean cut in dollars.
+
+    ``changes`` are ``price_change_log`` rows; a cut is a negative change.
+    The week starts on Monday (``date_trunc('week')``).  Vehicles without a
+    stored dealer are left out.
+    """
+    cuts = changes.filter(F.col("change") < 0).select(
+        "vin", F.to_date(F.date_trunc("week", F.col("date"))).alias("week"), "change"
+    )
+    dealers = listings.filter(F.col("dealer").isNotNull()).select("vin", "dealer")
+    return (
+        cuts.join(dealers, on="vin", how="inner")
+        .groupBy("dealer", "week")
+        .agg(
+            F.count(F.lit(1)).alias("price_cuts"),
+            F.count_distinct("vin").alias("vehicles_cut"),
+            (-F.avg("change")).alias("avg_cut"),
+        )
+    )

@@ -238,6 +238,12 @@ def dealer_deal_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.dealer_deal_summary(_view(spark, root), alerts)
 
 
+def dealer_price_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Per dealer and week: how many prices were cut and by how much."""
+    changes = reports.price_change_log(_history(spark, root))
+    return reports.dealer_price_cuts(changes, _listings(spark, root))
+
+
 def shipping_adjusted_discounts(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's price and discount after the estimated shipping cost."""
     return reports.shipping_adjusted_discounts(_cleaned(spark, root))

@@ -100,14 +100,16 @@ def _details_from_batches(batches):
 
 
 def _spread(pages: DataFrame, partitions: int | None) -> DataFrame:
-    """Round-robin pages over the cluster's cores before parsing them.
+    """Hash pages on their unique ``page_id`` over the cluster's cores before parsing.
 
     Parsing costs far more CPU per byte than moving the page, and a few
     large files (or a small post-join input that adaptive execution folds
     into one partition) would otherwise leave the parse to a few tasks.
+    Hashing a unique key spreads pages evenly and, unlike a round-robin
+    split, places each page in the same task when a stage is retried.
     """
     n = partitions or pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(n)
+    return pages.repartition(n, "page_id")
 
 
 def search_pages(raw_pages: DataFrame) -> DataFrame:

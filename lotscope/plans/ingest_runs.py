@@ -68,7 +68,8 @@ def append_history(rows: DataFrame, path: str) -> DataFrame:
     cluster_for_partitioned_write(
         rows.select(*schemas.PRICE_HISTORY.fieldNames()), ["date"]
     ).write.mode("append").partitionBy("date").parquet(path)
-    return rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
+    history = rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
+    return history.select(*schemas.PRICE_HISTORY.fieldNames())
 
 
 def with_new_ids(rows: DataFrame, history: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ class TableStore:
         path = self.version_path(table, before)
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        # Partition columns come back last from a partitioned folder; keep schema order.
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read_parts(
         self, table: str, schema: StructType, upto: int | None = None
@@ -195,7 +196,7 @@ class TableStore:
         if not chosen:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.folder}/{table}/{name}" for name in chosen.values()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def write_all(self, tables: dict[str, DataFrame], version: int | None = None) -> dict[str, str]:
         """Write independent tables as concurrent Spark jobs; returns their paths.

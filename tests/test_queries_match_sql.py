@@ -36,8 +36,8 @@ def _duckdb_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:
             )
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    idx = [names.index(c) for c in columns]
-    return canon_rows(tuple(r[i] for i in idx) for r in cur.fetchall())
+    assert names == columns, "column order differs from the SQL statement"
+    return canon_rows(tuple(r) for r in cur.fetchall())
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])

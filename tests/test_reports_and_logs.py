@@ -201,3 +201,24 @@ def test_vin_listing_components_on_tables(spark, data_dir):
     got = {r.vin: (r.component, r.n_vins, r.n_listing_ids)
            for r in ingest_runs.vin_listing_components(spark, root).collect()}
     assert got == _union_find_components(edges, vins)
+
+
+def test_deal_alerts_true_values_switch(spark, data_dir):
+    from lotscope.plans import reporting
+
+    root = f"{data_dir}/odd"
+    alerts = reporting.combined_alerts(spark, root)
+    every = reports.deal_alerts(alerts)
+    real = reports.deal_alerts(alerts, only_true_values=True)
+    assert real.filter(~F.col("has_true_values")).count() == 0
+    assert real.count() == every.filter(F.col("has_true_values")).count()
+    assert every.count() == alerts.count()
+
+
+def test_filter_listings_parameters(spark, data_dir):
+    cleaned = clean.cleaned_listings(read_table(spark, f"{data_dir}/odd", "listings"))
+    view = reports.filter_listings(cleaned, models=["Rav4", "CRV"], scope="local", years=["2025"])
+    rows = view.select("model", "search_scope", "year").distinct().collect()
+    assert rows and all(r.model in ("Rav4", "CRV") and r.search_scope == "local"
+                        and r.year == "2025" for r in rows)
+    assert reports.filter_listings(cleaned).count() == cleaned.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotscope.operators import crawl_log
-from lotscope.sources.key_files import write_key_set
+from lotscope.sources.key_files import read_key_set, write_key_set
 from lotscope.sources.tables import read_table, run_folder
 
 # The coverage report checks the plan of the crawl that was run: its home
@@ -59,6 +59,12 @@ def refresh_healthy_keys(
     return crawl_log.healthy_keys(outcomes, previous)
 
 
+def refresh_key_file(fetch_log: DataFrame, previous_path: str, out_path: str) -> DataFrame:
+    """The line-file form: read the previous set (missing = empty), write the new one."""
+    previous = read_key_set(fetch_log.sparkSession, previous_path)
+    return refresh_healthy_keys(fetch_log, previous, out_path)
+
+
 def healthy_keys(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the healthy client key set from the fetch log."""
     previous = crawl_log.client_key_set(read_table(spark, root, "client_keys"))

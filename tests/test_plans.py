@@ -63,3 +63,26 @@ def test_missing_tables_read_as_empty_and_typed(spark, data_dir, scratch_dir):
     assert tables["cleaned_listings"].schema == schemas.CLEANED_LISTINGS
     present = scan_tables(spark, f"{data_dir}/sf0.001", ("listings",))
     assert present["listings"].count() > 0
+
+
+def test_key_file_refresh(spark, scratch_dir):
+    import datetime as dt
+
+    from lotscope import schemas
+    from lotscope.plans.crawl import refresh_key_file
+
+    # Made-up client keys for the test.
+    log = spark.createDataFrame(
+        [(1, "u", "key-a", 503, dt.datetime(2025, 6, 1), "x", 1)], schemas.FETCH_LOG
+    )
+    got = refresh_key_file(log, f"{scratch_dir}/none.txt", f"{scratch_dir}/out.txt")
+    assert got.count() == 0
+    write_key_set(spark.createDataFrame([("key-b",)], "client_key string"), f"{scratch_dir}/prev.txt")
+    got = refresh_key_file(log, f"{scratch_dir}/prev.txt", f"{scratch_dir}/out2.txt")
+    assert [tuple(r) for r in got.collect()] == [("key-b", "previous")]
+    good = spark.createDataFrame(
+        [(2, "u", "key-c", 200, dt.datetime(2025, 6, 1), "ok", 2)], schemas.FETCH_LOG
+    )
+    got = refresh_key_file(good, f"{scratch_dir}/prev.txt", f"{scratch_dir}/out3.txt")
+    assert [tuple(r) for r in got.collect()] == [("key-c", "log")]
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/out3.txt").collect()] == ["key-c"]

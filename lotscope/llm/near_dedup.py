@@ -4,8 +4,8 @@
    Documents with equal shingle sets are one class and go on as its smallest id.
 2. In each band, documents with equal values meet.  They are first compared with the
    smallest of them only, which joins a large group of copies with one comparison for
-   each copy.  What then still lies in different groups of one bucket is compared too,
-   so no candidate is skipped.
+   each copy.  Documents of one bucket that are still in different groups then go through
+   an exact join on their rarest shingles, so no candidate is skipped.
 3. A candidate pair is verified sequentially: after each batch of MinHash values, it is
    dropped when the posterior probability of reaching the similarity falls below
    ``miss``.  Survivors are checked exactly on their full shingle sets.
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, mix, slices, without
 from lotscope.operators.graph import connected_components
@@ -327,18 +328,7 @@ def near_duplicate_groups(
     mixed = rest.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
     rest = stored(rest.join(mixed.select("band"), "band"), "mixed-bands")
     sets = stored(_sets_of(docs, rest.select("doc_id"), width), "mixed-sets")
-    rest = rest.join(_reachable(rest.select("doc_id", "n").distinct(), sets), "doc_id")
-    left, right = (
-        rest.select("band", *(F.col(c).alias(f"{new}{end}") for c, new in (("doc_id", ""), ("n", "n_"), ("group", "group_"), ("common", "common_"))))
-        for end in ("a", "b")
-    )
-    overlap = F.least("common_a", "common_b")
-    across = left.join(right, "band").filter(
-        (F.col("a") < F.col("b"))
-        & (F.col("group_a") != F.col("group_b"))
-        & _admissible(percent)
-        & (100 * overlap >= percent * (F.col("n_a") + F.col("n_b") - overlap))
-    )
+    across = _similar_pairs(rest.select("doc_id", "n", "group").distinct(), sets, percent)
     links = links.unionByName(verified(across, sets, "mixed"))
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
 
@@ -352,18 +342,35 @@ def near_duplicate_groups(
     )
 
 
-def _reachable(sizes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``common``: how many of a document's shingles occur in another of these documents.
+def _similar_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that can reach the similarity.
 
-    No overlap can be larger, which rules out documents with too much text of their own
-    before they are paired.
+    Among these documents, the shingles of each are put in order of rarity.  Two sets that
+    are similar enough share one near the front of both, and what follows it in the shorter
+    rest bounds their overlap.  So near copies that each changed too much meet only in
+    what they changed alike, not all with all.
     """
-    shingles = arrow_map(
-        sets.join(sizes.select("doc_id"), "doc_id", "left_semi"), _listed, f"{sets.schema['doc_id'].simpleString().replace(':', ' ')}, shingle long"
+    key = sets.schema["doc_id"].simpleString().replace(":", " ")
+    shingles = arrow_map(sets.join(docs.select("doc_id"), "doc_id", "left_semi"), _listed, f"{key}, shingle long")
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
+    order = Window.partitionBy("doc_id").orderBy("docs", "shingle")
+    front = (
+        shingles.join(spread, "shingle")
+        .withColumn("before", F.row_number().over(order) - 1)
+        .join(docs, "doc_id")
+        .withColumn("left", F.col("n") - F.col("before"))
+        .filter((F.col("docs") > 1) & (100 * F.col("left") >= percent * F.col("n")))
+    )
+    a, b = (
+        front.select("shingle", *(F.col(c).alias(f"{new}{end}") for c, new in (("doc_id", ""), ("n", "n_"), ("group", "group_"), ("left", "left_"))))
+        for end in ("a", "b")
+    )
+    return a.join(b, "shingle").filter(
+        (F.col("a") < F.col("b"))
+        & (F.col("group_a") != F.col("group_b"))
+        & _admissible(percent)
+        & ((100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b")))
     )
-    found = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("doc_id"))
-    own = found.filter("docs = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    return sizes.join(own, "doc_id", "left").select("doc_id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

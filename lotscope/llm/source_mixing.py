@@ -43,7 +43,7 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
 
 
 def fit_rates(
-    cells: DataFrame, targets: dict[str, DataFrame], kept_share: float, tolerance: float = 0.01, rounds: int = 12
+    cells: DataFrame, targets: dict[str, DataFrame], kept_share: float, tolerance: float = 0.02, rounds: int = 8
 ) -> DataFrame:
     """Add the sampling ``rate`` (0 to 1) to a table of cells with ``tokens``.
 

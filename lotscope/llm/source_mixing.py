@@ -9,6 +9,7 @@ A document is drawn with its cell's rate by a hash of its id, so equal runs draw
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,10 @@ from lotscope.llm.texts import without
 from lotscope.sources.tables import shared_folder
 
 MARGINS = ("source", "lang", "topic")
+#: Sources and languages with a smaller share of all tokens are weighted as one group, so
+#: the table of cells has at most 1001 x 101 x 5 rows, however many sources there are.
+LEAST_SHARES = {"source": 0.001, "lang": 0.01}
+SMALL = "(small)"
 
 
 def text_topic(text: str = "text") -> F.Column:
@@ -32,57 +37,41 @@ def text_topic(text: str = "text") -> F.Column:
     )
 
 
-def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """Target shares proportional to the present ones to the given power.
-
-    A power below 1 gives small groups more weight and large ones less.
-    """
-    sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("weight"))
-    total = sums.agg(F.sum("weight").alias("total"))
-    return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("weight") / F.col("total")).alias("share"))
-
-
 def fit_rates(
-    cells: DataFrame, targets: dict[str, DataFrame], kept_share: float, tolerance: float = 0.02, rounds: int = 8
-) -> DataFrame:
-    """Add the sampling ``rate`` (0 to 1) to a table of cells with ``tokens``.
+    tokens: np.ndarray, groups: list[np.ndarray], shares: list[np.ndarray], kept_share: float, rounds: int = 200
+) -> np.ndarray:
+    """Sampling rates (0 to 1) of the cells of a contingency table.
 
-    ``targets`` maps a margin to its groups' target shares; groups without one keep their
-    rate.  ``kept_share`` is the share of all tokens to draw.  Stops when no rate changes
-    by more than ``tolerance`` or after ``rounds`` rounds, which only limits how closely
-    conflicting targets are met.
+    ``groups`` has the group of each cell in every margin and ``shares`` the target shares
+    of the margin's groups.  Stops when no rate moves by more than 1e-6; conflicting
+    targets never quite agree, for which ``rounds`` is the limit.
     """
-    shared_folder(cells.sparkSession)
-    budget = (cells.agg(F.sum("tokens")).first()[0] or 0) * kept_share
-    fitted = cells.withColumn("rate", F.lit(float(kept_share)))
+    rates = np.full(len(tokens), float(kept_share))
+    budget = tokens.sum() * kept_share
     for _ in range(rounds):
-        before = fitted
-        fitted = fitted.withColumn("old", F.col("rate"))
-        for margin, shares in targets.items():
-            sums = fitted.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("rate")).alias("drawn"))
-            scale = sums.join(shares, margin).select(
-                margin, (F.col("share") * budget / F.greatest("drawn", F.lit(1e-9))).alias("scale")
-            )
-            fitted = fitted.join(scale, margin, "left").withColumn(
-                "rate", F.least(F.lit(1.0), F.col("rate") * F.coalesce("scale", F.lit(1.0)))
-            )
-            fitted = fitted.select(*before.columns, "old")
-        fitted = fitted.checkpoint()
-        change = fitted.agg(F.max(F.abs(F.col("rate") - F.col("old")))).first()[0] or 0.0
-        fitted = fitted.select(*before.columns)
-        if change <= tolerance:
+        before = rates
+        for group, share in zip(groups, shares):
+            drawn = np.bincount(group, weights=tokens * rates, minlength=len(share))
+            rates = np.minimum(1.0, rates * (share * budget / np.maximum(drawn, 1e-9))[group])
+        if len(rates) == 0 or np.abs(rates - before).max() < 1e-6:
             break
-    return fitted
+    return rates
 
 
-def sampling_rates(docs: DataFrame, kept_share: float = 0.7, power: float = 0.7) -> DataFrame:
+def sampling_rates(
+    docs: DataFrame,
+    kept_share: float = 0.7,
+    power: float = 0.7,
+    targets: dict[str, dict[str, float]] | None = None,
+) -> DataFrame:
     """Per document: its margins, ``n_tokens``, ``rate``, ``weight`` and whether it is ``drawn``.
 
-    Tokens are words between white space.  Targets are the present shares of sources,
-    languages and topics, tempered by ``power``.  ``weight`` is 1 / rate, with which sums
-    over drawn documents estimate those over all.  Null margins form groups of their own;
-    null and empty texts have no tokens and are drawn at their cell's rate; documents with
-    the same id are drawn together.
+    Tokens are words between white space, and ``kept_share`` of them are to be drawn.
+    ``targets`` may name the shares of groups in a margin; all others get their present
+    share to the given power, which favours small groups.  ``weight`` is 1 / rate, with
+    which sums over drawn documents estimate those over all.  Null margins count as empty
+    names; null and empty texts have no tokens and are drawn at their cell's rate;
+    documents with the same id and cell are drawn together.
     """
     words = F.size(F.split(F.trim(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")), " "))
     blank = F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
@@ -94,10 +83,29 @@ def sampling_rates(docs: DataFrame, kept_share: float = 0.7, power: float = 0.7)
     )
     shared_folder(docs.sparkSession)
     cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    targets = {m: tempered_targets(cells, m, power).checkpoint() for m in MARGINS}
-    rates = fit_rates(cells, targets, kept_share).select(*MARGINS, "rate")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    grouped = [F.col("topic").alias("g_topic")]
+    for margin, least in LEAST_SHARES.items():
+        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("n")).filter(F.col("n") >= least * total)
+        large = {r[0] for r in sums.collect()} | set((targets or {}).get(margin, ()))
+        grouped.append(F.when(F.col(margin).isin(*large), F.col(margin)).otherwise(F.lit(SMALL)).alias(f"g_{margin}"))
+    keys = [f"g_{m}" for m in MARGINS]
+    table = cells.select("tokens", *grouped).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).toPandas()
+    groups, shares = [], []
+    for margin, key in zip(MARGINS, keys):
+        names, group = np.unique(table[key].to_numpy(dtype=str), return_inverse=True)
+        share = np.bincount(group, weights=table["tokens"], minlength=len(names)) ** power
+        wanted = (targets or {}).get(margin, {})
+        named = np.isin(names, list(wanted))
+        share[~named] *= max(0.0, 1 - sum(wanted.values())) / max(share[~named].sum(), 1e-9)
+        share[named] = [wanted[n] for n in names[named]]
+        groups.append(group)
+        shares.append(share)
+    table["rate"] = fit_rates(table["tokens"].to_numpy(dtype=float), groups, shares, kept_share)
+    schema = ", ".join(f"{k} string" for k in keys) + ", rate double"
+    rates = docs.sparkSession.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)), schema)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) + 0.5) / float(1 << 30)
-    return rows.join(rates, list(MARGINS)).select(
+    return rows.select("*", *grouped).join(F.broadcast(rates), keys).select(
         "doc_id", *MARGINS, "n_tokens", "rate", (1 / F.col("rate")).alias("weight"), (chance < F.col("rate")).alias("drawn")
     )
 

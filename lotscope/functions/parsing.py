@@ -14,8 +14,12 @@ from lotscope.functions.text import strip_space
 # Dollars charged per mile of distance when estimating shipping.
 SHIPPING_RATE_PER_MILE = 0.75
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+
+# Day numbers (from 1970-01-01) of the first and last date of the DATE type.
+_FIRST_DAY, _LAST_DAY = -719162, 2932896
 
 
 def _to_long(text: Column, pattern: str) -> Column:
@@ -68,12 +72,9 @@ def shipping_cost(distance: Column, rate: float = SHIPPING_RATE_PER_MILE) -> Col
 def listed_on(days_on_market: Column, observed_on: Column) -> Column:
     """The site's listing date: observation date minus days on market.
 
-    NULL when the day count is NULL or 0, and when it is too large to be a
-    date offset at all (beyond a million days either way).
+    NULL when the day count is NULL or 0, and when the result is no date from
+    year 1 to 9999.
     """
-    usable = (
-        days_on_market.isNotNull()
-        & (days_on_market != 0)
-        & (F.abs(days_on_market) <= F.lit(1_000_000))
-    )
-    return F.when(usable, F.date_sub(observed_on, days_on_market.try_cast("int")))
+    day = F.try_subtract(F.unix_date(observed_on).cast("bigint"), days_on_market.cast("bigint"))
+    usable = (days_on_market != 0) & day.between(_FIRST_DAY, _LAST_DAY)
+    return F.when(usable, F.date_from_unix_date(F.when(usable, day).cast("int")))

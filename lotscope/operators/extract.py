@@ -100,16 +100,12 @@ def _details_from_batches(batches):
 
 
 def _spread(pages: DataFrame, partitions: int | None) -> DataFrame:
-    """Hash pages on their unique ``page_id`` over the cluster's cores before parsing.
+    """The pages as they are read, or hashed on their unique ``page_id`` if asked for.
 
-    Parsing costs far more CPU per byte than moving the page, and a few
-    large files (or a small post-join input that adaptive execution folds
-    into one partition) would otherwise leave the parse to a few tasks.
-    Hashing a unique key spreads pages evenly and, unlike a round-robin
-    split, places each page in the same task when a stage is retried.
+    Parsing where pages are read keeps them off the network, and the number of tasks
+    follows the size of the input.
     """
-    n = partitions or pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(n, "page_id")
+    return pages.repartition(partitions, "page_id") if partitions else pages
 
 
 def search_pages(raw_pages: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def extract_cards(
     """One row per advert card on the given search pages (see ``schemas.CARDS``).
 
     Pass search pages only; blank pages yield no cards.  ``partitions`` is
-    the number of parse tasks (default: the cluster's parallelism).
+    the number of parse tasks, for input that is not split enough; it moves all pages.
     """
     ship_package(pages.sparkSession)
     narrow = _spread(pages.select("page_id", "observed_on", "search_scope", "html"), partitions)

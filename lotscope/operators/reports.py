@@ -58,7 +58,7 @@ def filter_listings(
         cond = cond & (F.col("search_scope") == scope)
     if years:
         cond = cond & F.col("year").isin(list(years))
-    return cleaned.filter(F.coalesce(cond, F.lit(False)))
+    return cleaned.filter(cond)
 
 
 def filter_options(cleaned: DataFrame, default_models: int = 4) -> DataFrame:

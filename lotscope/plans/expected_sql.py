@@ -3,8 +3,7 @@
 Each ``sql/<query>.sql`` file states, in plain SQL over the base tables, the
 result of the query of the same name.  They are independent restatements of
 the rules (no Spark), used by the test suite to check the Spark plans on
-real and deliberately dirty tables.  Files starting with ``_`` hold common
-table expressions shared by several statements (``{{shared}}``).
+real and deliberately dirty tables.
 
 ``sql/steps/<query>.sql`` states the crawl and verification steps over the
 already extracted ``cards`` and ``details`` tables (page reading itself is
@@ -21,13 +20,6 @@ SQL_DIR = Path(__file__).parent / "sql"
 STEPS_DIR = SQL_DIR / "steps"
 
 
-def load_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{{shared}}" in text:
-        text = text.replace("{{shared}}", (SQL_DIR / "_cleaned_ctes.sql").read_text())
-    return text
-
-
 def load_step_sql(name: str) -> str:
     text = (STEPS_DIR / f"{name}.sql").read_text()
     if "{{steps}}" in text:
@@ -36,9 +28,7 @@ def load_step_sql(name: str) -> str:
 
 
 EXPECTED_SQL: dict[str, str] = {
-    path.stem: load_sql(path.stem)
-    for path in sorted(SQL_DIR.glob("*.sql"))
-    if not path.stem.startswith("_")
+    path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))
 }
 
 STEP_SQL: dict[str, str] = {

@@ -190,7 +190,7 @@ def append_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Daily price rows the observations add, appended to a history copy."""
     folder = run_folder(spark, "history-append")
     rows = ingest.append_price_history(
-        _table(spark, root, "price_history"), _conformed(spark, root)
+        _table(spark, root, "price_history"), _table(spark, root, "observations")
     )
     added = append_history(rows, f"{folder}/price_history_added")
     return added.select("vin", "date", "price", "id")
@@ -220,7 +220,7 @@ def listing_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def vin_listing_components(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles grouped through shared advert ids."""
     listings = _table(spark, root, "listings")
-    observed = _conformed(spark, root)
+    observed = _table(spark, root, "observations")
     edges = graph.link_edges(listings, observed)
     vins = listings.select("vin").unionByName(observed.select("vin")).filter(
         F.col("vin").isNotNull() & (F.col("vin") != "")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotscope import schemas
+from lotscope.operators import crawl_log
 from lotscope.sources.tables import TableStore, read_table, run_folder, stream_table
 from lotscope.streaming import crawl_logs, ingest, pages
 
@@ -44,6 +45,8 @@ def ingest_job(
         f"{folder}/checkpoint",
     )
     query.awaitTermination()
+    if store.latest_version("listings") is None:  # no observations yet: nothing changed
+        store.write("listings", read_table(spark, root, "listings"))
     return store
 
 
@@ -66,6 +69,8 @@ def fetch_totals_job(
         stream_table(spark, root, "fetch_log", max_files_per_trigger=max_files_per_trigger), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
+    if store.latest_version("fetch_totals") is None:  # no attempts yet: the totals are 0
+        store.write("fetch_totals", crawl_log.fetch_totals(read_table(spark, root, "fetch_log")))
     return store.read("fetch_totals", schemas.FETCH_TOTALS)
 
 

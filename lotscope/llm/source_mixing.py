@@ -52,7 +52,8 @@ def fit_rates(
         before = rates
         for group, share in zip(groups, shares):
             drawn = np.bincount(group, weights=tokens * rates, minlength=len(share))
-            rates = np.minimum(1.0, rates * (share * budget / np.maximum(drawn, 1e-9))[group])
+            scale = np.where(drawn > 0, share * budget / np.maximum(drawn, 1e-9), 1.0)
+            rates = np.minimum(1.0, rates * scale[group])
         if len(rates) == 0 or np.abs(rates - before).max() < 1e-6:
             break
     return rates
@@ -106,7 +107,7 @@ def sampling_rates(
     rates = docs.sparkSession.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)), schema)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) + 0.5) / float(1 << 30)
     return rows.select("*", *grouped).join(F.broadcast(rates), keys).select(
-        "doc_id", *MARGINS, "n_tokens", "rate", (1 / F.col("rate")).alias("weight"), (chance < F.col("rate")).alias("drawn")
+        "doc_id", *MARGINS, "n_tokens", "rate", F.try_divide(F.lit(1.0), "rate").alias("weight"), (chance < F.col("rate")).alias("drawn")
     )
 
 

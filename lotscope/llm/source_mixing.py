@@ -9,12 +9,15 @@ A document is drawn with its cell's rate by a hash of its id, so equal runs draw
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.llm.texts import without
-from lotscope.sources.tables import shared_folder
+from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, counts_by_doc, slices, without
+from lotscope.sources.tables import run_folder
 
 MARGINS = ("source", "lang", "topic")
 #: Sources and languages with a smaller share of all tokens are weighted as one group, so
@@ -23,20 +26,40 @@ LEAST_SHARES = {"source": 0.001, "lang": 0.01}
 SMALL = "(small)"
 
 
-def text_topic(text: str = "text") -> F.Column:
-    """A coarse topic from the form of a text: table, code-like, notice, note or article."""
-    column = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    size = F.greatest(F.length(column), F.lit(1))
-    signs = size - F.length(F.translate(column, "#*$%&|<>{}=", ""))
-    return (
-        F.when(F.length(column) - F.length(F.translate(column, "|", "")) > size / 50, "table")
-        .when(signs > size / 20, "markup")
-        .when(F.length(column) < 400, "note")
-        .when(F.length(column) < 4000, "article")
-        .otherwise("long form")
+TOPICS = ("table", "markup", "note", "article", "long form")
+_SIGNS = byte_table(b"#*$%&|<>{}=")
+_BARS = byte_table(b"|")
+_FIRST_BYTES = ~byte_table(bytes(range(128, 192)))
+
+
+def text_topics(part: Slice) -> np.ndarray:
+    """A coarse topic of each document from the form of its text, as a place in ``TOPICS``."""
+
+    def per_doc(members: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(members[part.data])])
+        return np.diff(sums[part.bounds])
+
+    size = per_doc(_FIRST_BYTES)
+    return np.select(
+        [50 * per_doc(_BARS) > size, 20 * per_doc(_SIGNS) > size, size < 400, size < 4000], [0, 1, 2, 3], 4
     )
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    topics = pa.array(TOPICS)
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            starts, _ = part.spans(NOT_SPACE)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c).slice(part.first, part.n) for c in ("doc_id", "source", "lang")),
+                    topics.take(pa.array(text_topics(part))),
+                    pa.array(counts_by_doc(part.doc_of(starts), part.n)),
+                ],
+                ["doc_id", *MARGINS, "n_tokens"],
+            )
+
+
 def fit_rates(
     tokens: np.ndarray, groups: list[np.ndarray], shares: list[np.ndarray], kept_share: float, rounds: int = 200
 ) -> np.ndarray:
@@ -74,15 +97,18 @@ def sampling_rates(
     names; null and empty texts have no tokens and are drawn at their cell's rate;
     documents with the same id and cell are drawn together.
     """
-    words = F.size(F.split(F.trim(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " ")), " "))
-    blank = F.coalesce(F.col("text").cast("string"), F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
-    rows = docs.select(
+    spark = docs.sparkSession
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(
         "doc_id",
         *(F.coalesce(F.col(m).cast("string"), F.lit("")).alias(m) for m in MARGINS[:2]),
-        text_topic().alias("topic"),
-        F.when(blank, 0).otherwise(words).cast("long").alias("n_tokens"),
+        F.col("text").cast("string").alias("text"),
     )
-    shared_folder(docs.sparkSession)
+    # Texts are read once; both passes below take the few narrow columns stored here.
+    path = f"{run_folder(spark, 'source-mixing')}/measures"
+    schema = f"doc_id {kind}, source string, lang string, topic string, n_tokens long"
+    arrow_map(texts, _measure, schema).write.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     grouped = [F.col("topic").alias("g_topic")]
@@ -104,7 +130,7 @@ def sampling_rates(
         shares.append(share)
     table["rate"] = fit_rates(table["tokens"].to_numpy(dtype=float), groups, shares, kept_share)
     schema = ", ".join(f"{k} string" for k in keys) + ", rate double"
-    rates = docs.sparkSession.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)), schema)
+    rates = spark.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)), schema)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) + 0.5) / float(1 << 30)
     return rows.select("*", *grouped).join(F.broadcast(rates), keys).select(
         "doc_id", *MARGINS, "n_tokens", "rate", F.try_divide(F.lit(1.0), "rate").alias("weight"), (chance < F.col("rate")).alias("drawn")

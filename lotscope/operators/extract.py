@@ -147,16 +147,19 @@ def parse_card_values(cards: DataFrame) -> DataFrame:
     ).withColumn("shipping_cost", shipping_cost(F.col("distance")))
 
 
-def parse_detail_values(details: DataFrame) -> DataFrame:
-    """Typed ``mileage``, ``days_on_market``, ``price`` and ``date_added`` of each page."""
-    typed = details.withColumns(
+def _typed_details(details: DataFrame) -> DataFrame:
+    return details.withColumns(
         {
             "mileage": parse_mileage(F.col("mileage_text")),
             "days_on_market": parse_days(F.col("days_text")),
             "price": parse_price(F.col("price_text")),
         }
     )
-    return typed.withColumn(
+
+
+def parse_detail_values(details: DataFrame) -> DataFrame:
+    """Typed ``mileage``, ``days_on_market``, ``price`` and ``date_added`` of each page."""
+    return _typed_details(details).withColumn(
         "date_added", listed_on(F.col("days_on_market"), F.col("observed_on"))
     ).select(
         "page_id", "url", "observed_on", "vin", "mileage", "days_on_market", "price",
@@ -263,3 +266,70 @@ def assemble_listings(frontier_cards: DataFrame, details: DataFrame) -> DataFram
     return cards.join(best, on=["url", "observed_on"], how="inner").select(
         "listing_id", "observed_on", "card_page_id", "card_position", *record
     )
+
+
+# The text that each checked field is read from.
+CARD_SOURCES = {
+    "title": "title",
+    "dealer": "dealer",
+    "location": "location",
+    "url": "url",
+    "image_url": "image_url",
+    "price": "price_text",
+    "msrp": "msrp_text",
+    "distance": "location",
+}
+DETAIL_SOURCES = {
+    "vin": "vin",
+    "mileage": "mileage_text",
+    "days_on_market": "days_text",
+    "price": "price_text",
+}
+
+
+def _field_states(records: DataFrame, kind: str, sources: dict[str, str]) -> DataFrame:
+    states = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.when(F.coalesce(F.col(source), F.lit("")) == "", "missing")
+            .when(F.col(field).isNull(), "unreadable")
+            .otherwise("value")
+            .alias("state"),
+        )
+        for field, source in sources.items()
+    ]
+    rows = records.select("observed_on", F.lit(kind).alias("kind"), F.explode(F.array(*states)).alias("s"))
+    return rows.select("observed_on", "kind", "s.field", "s.state")
+
+
+def extraction_health(pages: DataFrame, cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Per day, kind of page and field: records, missing texts, unreadable texts and values.
+
+    A day on which many pages yield nothing hints at blocked requests; a field that is
+    suddenly missing or unreadable hints at changed markup.  Field ``page`` counts the
+    pages themselves, missing when no ``cards`` or ``details`` row came from them.
+    """
+    read = cards.select(F.lit("search").alias("kind"), "page_id").unionByName(
+        details.select(F.lit("detail").alias("kind"), "page_id")
+    )
+    page_states = (
+        pages.filter(F.col("kind").isin("search", "detail"))
+        .select("kind", "page_id", "observed_on")
+        .join(read.distinct().withColumn("read", F.lit(True)), ["kind", "page_id"], "left")
+        .select(
+            "observed_on",
+            "kind",
+            F.lit("page").alias("field"),
+            F.when(F.col("read"), "value").otherwise("missing").alias("state"),
+        )
+    )
+    states = (
+        page_states.unionByName(_field_states(parse_card_values(cards), "search", CARD_SOURCES))
+        .unionByName(_field_states(_typed_details(details), "detail", DETAIL_SOURCES))
+    )
+    return states.groupBy("observed_on", "kind", "field").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("state") == "missing").alias("n_missing"),
+        F.count_if(F.col("state") == "unreadable").alias("n_unreadable"),
+        F.count_if(F.col("state") == "value").alias("n_values"),
+    )

@@ -340,6 +340,35 @@ def removal_ratio(presence: DataFrame) -> DataFrame:
     )
 
 
+def time_to_sale(view: DataFrame) -> DataFrame:
+    """Per cohort and age in days: the estimated share of vehicles still listed after it.
+
+    Vehicles still listed count as long as they have been seen, so cohorts of slow
+    sellers are not judged by their quick sales alone (the Kaplan-Meier estimate).  A
+    vehicle is sold when ``vin_presence`` finds it removed.  ``median_days`` is the first
+    age at which at most half of the cohort is left.  The windows run over one row per
+    cohort and age, not over vehicles.
+    """
+    ages = (
+        vin_presence(view, None)
+        .filter(_not_null(*COHORT, "first_seen") & (F.col("last_seen") >= F.col("first_seen")))
+        .groupBy(*COHORT, F.datediff("last_seen", "first_seen").alias("days"))
+        .agg(F.count(F.lit(1)).alias("vehicles"), F.count_if(F.col("presence") == "removed").alias("sold"))
+    )
+    cohort = Window.partitionBy(*COHORT)
+    older = cohort.orderBy(F.col("days").desc())
+    younger = cohort.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (
+        ages.withColumn("at_risk", F.sum("vehicles").over(older))
+        .filter(F.col("sold") > 0)
+        .withColumn("survival", F.product(1 - F.col("sold") / F.col("at_risk")).over(younger))
+    )
+    half = F.when(F.col("survival") <= 0.5 + 1e-9, F.col("days"))
+    return rows.withColumn("median_days", F.min(half).over(cohort)).select(
+        *COHORT, "days", "at_risk", "sold", "survival", "median_days"
+    )
+
+
 def price_trend(history: DataFrame, view: DataFrame) -> DataFrame:
     """Mean history price per day, model and trim over the view's VINs."""
     members = view.filter(_not_null("model", "trim")).select("vin", "model", "trim")
@@ -354,8 +383,9 @@ def price_trend(history: DataFrame, view: DataFrame) -> DataFrame:
 
 
 def dollars(col: Column) -> Column:
-    """``$`` and whole dollars with thousands separators (``$-1,234``)."""
-    return F.concat(F.lit("$"), F.format_number(col, 0))
+    """``$`` and whole dollars with thousands separators (``$-1,234``); zero has no sign."""
+    whole = F.bround(col.cast("double"), 0).cast("bigint")
+    return F.concat(F.lit("$"), F.format_number(whole, 0))
 
 
 def percent(col: Column) -> Column:
@@ -363,6 +393,59 @@ def percent(col: Column) -> Column:
     return F.concat(F.bround(col * 100, 0).cast("bigint").cast("string"), F.lit("%"))
 
 
+def two_decimals(col: Column) -> Column:
+    """The nearest number with two decimals, ties to even: 0.125 -> ``0.12``.
+
+    A tie is judged on the stored number.  Its upper and lower digits are scaled apart,
+    as scaling the whole number would round it first.
+    """
+    size = F.abs(col)
+    below = F.floor(size * 100)
+    scaled = size * F.lit(134217729.0)
+    upper = scaled - (scaled - size)
+    over = (upper * 200 - (2 * below + 1)) + (size - upper) * 200
+    up = (over > 0) | ((over == 0) & (below % 2 == 1))
+    cents = below + up.cast("bigint")
+    sign = F.when((col < 0) & (cents > 0), "-").otherwise("")
+    digits = F.lpad((cents % 100).cast("string"), 2, "0")
+    return F.concat(sign, F.floor(cents / 100).cast("string"), F.lit("."), digits)
+
+
+#: How each report column is written for export; other columns are left as they are.
+DISPLAY_FORMATS = {
+    "price": dollars,
+    "implied_msrp": dollars,
+    "discount": dollars,
+    "avg_discount": dollars,
+    "avg_price": dollars,
+    "discount_rate": percent,
+    "avg_discount_rate": percent,
+    "removed_ratio": percent,
+    "net_ratio": two_decimals,
+}
+
+
+def display_text(report: DataFrame) -> DataFrame:
+    """A report table with its money, rate and ratio columns as text; NULL stays NULL."""
+    formats = {c: f(F.col(c)) for c, f in DISPLAY_FORMATS.items() if c in report.columns}
+    return report.withColumns(formats)
+
+
+def display_fields(name: str, displayed: DataFrame) -> DataFrame:
+    """One row per row and formatted column of a displayed report, with its keys."""
+    keys = [
+        (F.col(c) if c in displayed.columns else F.lit(None)).cast("string").alias(c)
+        for c in ("vin", "year", "model", "trim")
+    ]
+    fields = [
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))
+        for c in DISPLAY_FORMATS
+        if c in displayed.columns
+    ]
+    rows = displayed.select(F.lit(name).alias("report"), *keys, F.explode(F.array(*fields)).alias("f"))
+    return rows.select("report", "vin", "year", "model", "trim", "f.field", "f.value")
+
+
 def format_report(summary: DataFrame) -> DataFrame:
     """The model and trim summary as display strings for export."""
     return summary.select(
@@ -377,13 +460,14 @@ def format_report(summary: DataFrame) -> DataFrame:
 
 
 def approx_model_trim_counts(
-    listings: DataFrame, observations: DataFrame, rsd: float = 0.01
+    listings: DataFrame, observations: DataFrame, lg_size: int = 14
 ) -> DataFrame:
     """Estimated distinct VINs per year, make, model and trim.
 
     Every titled observation and every listing is classified; groups are
-    exact and counts are HyperLogLog++ estimates (relative standard error
-    ``rsd``), merged from per-task sketches so no VIN set is gathered.
+    exact and counts are HyperLogLog estimates, merged from per-task sketches so no VIN
+    set is gathered.  A sketch grows with its group up to ``2 ** lg_size`` bytes (a
+    standard error of 0.8 %), so the many groups of a few vehicles stay small.
     """
     titled = observations.filter(
         F.col("title").isNotNull() & F.col("vin").isNotNull() & (F.col("vin") != "")
@@ -395,7 +479,7 @@ def approx_model_trim_counts(
         rows.select("vin", *[classes[k].alias(k) for k in keys])
         .filter(_not_null(*keys))
         .groupBy(*keys)
-        .agg(F.approx_count_distinct("vin", rsd).alias("approx_vehicles"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("vin", F.lit(lg_size))).alias("approx_vehicles"))
     )
 
 

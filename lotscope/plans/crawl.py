@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotscope.operators import crawl_log
 from lotscope.sources.key_files import read_key_set, write_key_set
-from lotscope.sources.tables import read_table, run_folder
+from lotscope.sources.tables import read_table, run_folder, shared_folder
 
 # The coverage report checks the plan of the crawl that was run: its home
 # ZIP code and local radius.
@@ -53,7 +53,9 @@ def refresh_healthy_keys(
     fetch_log: DataFrame, previous: DataFrame, out_path: str
 ) -> DataFrame:
     """Healthy keys from the log, or the previous set; written only when found."""
-    outcomes = crawl_log.key_outcomes(fetch_log)
+    shared_folder(fetch_log.sparkSession)
+    # One row per key; kept, as three steps use it and the log holds whole page bodies.
+    outcomes = crawl_log.key_outcomes(fetch_log).checkpoint()
     if not crawl_log.healthy_candidates(outcomes).isEmpty():
         write_key_set(crawl_log.healthy_candidates(outcomes), out_path)
     return crawl_log.healthy_keys(outcomes, previous)

@@ -66,7 +66,7 @@ def append_history(rows: DataFrame, path: str) -> DataFrame:
     today?") read one partition instead of the whole history.
     """
     cluster_for_partitioned_write(
-        rows.select(*schemas.PRICE_HISTORY.fieldNames()), ["date"]
+        rows.select(*schemas.PRICE_HISTORY.fieldNames()), ["date"], "vin"
     ).write.mode("append").partitionBy("date").parquet(path)
     history = rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
     return history.select(*schemas.PRICE_HISTORY.fieldNames())
@@ -196,9 +196,20 @@ def append_price_history(spark: SparkSession, root: str) -> DataFrame:
     return added.select("vin", "date", "price", "id")
 
 
-def stale_listings(spark: SparkSession, root: str) -> DataFrame:
+def stale_listings(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
     """Active listings not seen on the report day."""
-    return ingest.stale_listings(_table(spark, root, "listings"), REPORT_DAY)
+    return ingest.stale_listings(_table(spark, root, "listings"), as_of)
+
+
+def extraction_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl day, how often each field of the fetched pages is missing or unreadable."""
+    store = TableStore(spark, run_folder(spark, "extraction-health"))
+    paths = store.write_all({"cards": _cards(spark, root), "details": _details(spark, root)})
+    return extract.extraction_health(
+        _table(spark, root, "raw_pages"),
+        spark.read.schema(schemas.CARDS).parquet(paths["cards"]),
+        spark.read.schema(schemas.DETAIL_FIELDS).parquet(paths["details"]),
+    )
 
 
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ report table from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,10 +157,10 @@ def combined_alerts(spark: SparkSession, root: str) -> DataFrame:
     return reports.combined_alerts(*_alerts(spark, root, REPORT_DAY, reports.ALERT_FACTOR))
 
 
-def deal_alerts(spark: SparkSession, root: str) -> DataFrame:
+def deal_alerts(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
     """The published deal alert table."""
     return reports.deal_alerts(
-        reports.combined_alerts(*_alerts(spark, root, REPORT_DAY, reports.ALERT_FACTOR))
+        reports.combined_alerts(*_alerts(spark, root, as_of, reports.ALERT_FACTOR))
     )
 
 
@@ -210,6 +212,11 @@ def removal_ratio(spark: SparkSession, root: str) -> DataFrame:
     return reports.removal_ratio(reports.vin_presence(_view(spark, root), REPORT_DAY))
 
 
+def time_to_sale(spark: SparkSession, root: str) -> DataFrame:
+    """How long vehicles of each cohort stay listed before they sell."""
+    return reports.time_to_sale(_view(spark, root))
+
+
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mean recorded price per day, model and trim over the default view."""
     return reports.price_trend(_history(spark, root), _view(spark, root))
@@ -265,37 +272,77 @@ def refresh_cleaned_table(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("vin", "year", "make", "model", "trim", "implied_price", "discount")
 
 
-def publish_daily_reports(
-    listings: DataFrame,
+def report_tables(
+    cleaned: DataFrame,
     history: DataFrame,
-    store: TableStore,
-    as_of: str = REPORT_DAY,
+    as_of=REPORT_DAY,
     factor: float = reports.ALERT_FACTOR,
-) -> DataFrame:
-    """Rebuild the cleaned table, publish the day's reports, return the deal alerts.
-
-    The cleaned table is written once and every report reads that copy, so
-    classification and imputation run a single time per job.
+    models: list[str] | None = None,
+    scope: str = "all",
+    years: list[str] | None = None,
+) -> dict[str, DataFrame]:
+    """The report tables of one day over the chosen models, scope and years.
+
+    Price drops come from all vehicles; the filters then set the cohort means that
+    they are held against.
     """
-    cleaned = refresh_cleaned(listings, store)
-    view = reports.filter_listings(cleaned)
+    view = reports.filter_listings(cleaned, models, scope, years)
     fresh = reports.new_listing_alerts(view, as_of, factor)
     enriched = reports.enrich_price_drops(reports.price_drops(history), cleaned)
     dropped = reports.price_drop_alerts(enriched, view, factor)
-    tables = {
+    return {
+        "deal_alerts": reports.deal_alerts(reports.combined_alerts(fresh, dropped)),
         "sold_yesterday": reports.sold_yesterday(view, as_of),
         "added_today": reports.added_today(view, as_of),
         "model_year_summary": reports.model_year_summary(view, "2025"),
         "model_trim_summary": reports.model_trim_summary(view),
         "removal_ratio": reports.removal_ratio(reports.vin_presence(view, as_of)),
         "price_trend": reports.price_trend(history, view),
-        "deal_alerts": reports.deal_alerts(reports.combined_alerts(fresh, dropped)),
     }
-    paths = store.write_all(tables)
+
+
+def publish_daily_reports(
+    listings: DataFrame, history: DataFrame, store: TableStore, as_of=REPORT_DAY, **filters
+) -> DataFrame:
+    """Rebuild the cleaned table, publish the day's reports, return the deal alerts.
+
+    The cleaned table is written once and every report reads that copy, so
+    classification and imputation run a single time per job.  ``filters`` are the
+    others of ``report_tables``.
+    """
+    cleaned = refresh_cleaned(listings, store)
+    paths = store.write_all(report_tables(cleaned, history, as_of, **filters))
     return listings.sparkSession.read.parquet(paths["deal_alerts"])
 
 
-def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
+def daily_report_run(
+    spark: SparkSession,
+    root: str,
+    as_of: str = REPORT_DAY,
+    models: list[str] | None = None,
+    scope: str = "all",
+    years: list[str] | None = None,
+) -> DataFrame:
     """The scheduled reporting job on a table folder; returns the deal alerts."""
     store = TableStore(spark, run_folder(spark, "daily-report"))
-    return publish_daily_reports(_listings(spark, root), _history(spark, root), store)
+    return publish_daily_reports(
+        _listings(spark, root), _history(spark, root), store, as_of, models=models, scope=scope, years=years
+    )
+
+
+def report_export(
+    spark: SparkSession,
+    root: str,
+    as_of: str = REPORT_DAY,
+    models: list[str] | None = None,
+    scope: str = "all",
+    years: list[str] | None = None,
+) -> DataFrame:
+    """Write the day's reports as display text; returns their formatted fields row by row."""
+    store = TableStore(spark, run_folder(spark, "report-export"))
+    cleaned = refresh_cleaned(_listings(spark, root), store)
+    tables = report_tables(cleaned, _history(spark, root), as_of, models=models, scope=scope, years=years)
+    del tables["price_trend"]
+    paths = store.write_all({name: reports.display_text(table) for name, table in tables.items()})
+    fields = [reports.display_fields(name, spark.read.parquet(path)) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, fields)

@@ -129,15 +129,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/lotscope/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Range-partition rows on the partition columns plus a row hash.
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str], spread_by: str) -> DataFrame:
+    """Range-partition rows on the partition columns plus a hash of ``spread_by``.
 
     Each task then holds a contiguous slice of partition values and writes
     few files, while the hash spreads a single very large partition value
-    over several tasks instead of one.
+    over several tasks instead of one.  ``spread_by`` must not change when a task is
+    retried, as a row would then move to another task and be lost or written twice.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(spread_by))
 
 
 class TableStore:
@@ -216,6 +216,7 @@ class TableStore:
         df: DataFrame,
         version: int | None = None,
         partition_by: list[str] | None = None,
+        spread_by: str = "vin",
     ) -> str:
         """Write ``df`` as a new version of ``table`` (optionally partitioned)."""
         if version is None:
@@ -223,7 +224,7 @@ class TableStore:
             version = 0 if latest is None else latest + 1
         path = f"{self.folder}/{table}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            df = cluster_for_partitioned_write(df, partition_by)
+            df = cluster_for_partitioned_write(df, partition_by, spread_by)
             writer = df.write.mode("errorifexists").partitionBy(*partition_by)
         else:
             writer = df.write.mode("errorifexists")

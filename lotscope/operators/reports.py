@@ -126,12 +126,12 @@ def enrich_price_drops(drops: DataFrame, cleaned: DataFrame) -> DataFrame:
 def price_change_log(history: DataFrame) -> DataFrame:
     """Every change of price along each VIN's series ordered by ``(date, id)``.
 
-    Rows are numbered per VIN with ``rank_values`` (no per-VIN window, so a
-    vehicle with a very long history does not land in one task) and each
-    row meets its predecessor by an equi-join on ``(vin, n - 1)``.
+    Rows are numbered over the whole history, sorted by VIN first, and each row meets
+    the one before it by number.  So there is no per-VIN window or join, and a vehicle
+    with a very long history does not land in one task.
     """
     numbered = rank_values(
-        history.select("id", "vin", "date", "price"), ["date", "id"], "vin", name="_n"
+        history.select("id", "vin", "date", "price"), ["vin", "date", "id"], name="_n"
     )
     prev = numbered.select(
         F.col("vin").alias("_vin"),

@@ -131,10 +131,11 @@ def reference_discounts(spark: SparkSession, root: str) -> DataFrame:
 
 def _alerts(spark: SparkSession, root: str, as_of: str, factor: float):
     # The cleaned table feeds the view, both cohort yardsticks and the drop
-    # enrichment; checkpointing it (to the shared folder) computes the
-    # classification and the cohort means once instead of once per branch.
+    # enrichment; checkpointing its needed columns (to the shared folder) computes
+    # the classification and the cohort means once instead of once per branch.
     shared_folder(spark)
-    cleaned = _cleaned(spark, root).checkpoint()
+    needed = [c for c in reports.ALERT_COLUMNS if c not in ("avg_discount", "alert_type")]
+    cleaned = _cleaned(spark, root).select(*needed, "first_seen").checkpoint()
     view = reports.filter_listings(cleaned)
     fresh = reports.new_listing_alerts(view, as_of, factor)
     enriched = reports.enrich_price_drops(reports.price_drops(_history(spark, root)), cleaned)

@@ -3,12 +3,13 @@
 A template matches a block that contains a given share of its distinct words.  Words
 are ordered by how many documents have them, the rarest first.  A block that reaches
 the threshold must then have one of the first few words of a template (the prefix), so
-only blocks around those words are looked at.  A block must also be long enough and,
-from its first match on, leave enough template words to come.  The result is the same
-as comparing every block with every template.
+only blocks around those words are looked at.  A block must also hold enough template
+words, repeated ones included.  The result is the same as comparing every block with every
+template.
 
-Blocks are windows twice as long as the template, one beginning every template length,
-so a notice counts however it is broken into lines.  A phrase is a template whose words
+Blocks are windows twice as long as the template, one beginning at every word, so a notice
+counts wherever it stands and however it is broken into lines.  Only those that begin with
+a template word need a look: moving others on to their next one loses nothing.  A phrase is a template whose words
 must all be there, next to each other and in order.
 """
 
@@ -61,6 +62,9 @@ TEMPLATES = (
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2.0"),
 )
 
+#: Words of blocks compared at once.
+BLOCK_WORDS = 2_000_000
+
 
 def _words(text: str) -> tuple[np.ndarray, Slice]:
     part = next(slices(pa.array([text])))
@@ -113,22 +117,25 @@ class NoticeIndex:
         probes = np.flatnonzero(self.prefixes[k][ids])
         if not len(probes):
             return np.zeros(0, np.int64), np.zeros(0)
+        places = np.flatnonzero(self.bits[k][ids])
+        bits = self.bits[k][ids[places]]
         ends = np.append(first[1:], len(ids))
-        inside = (probes - first[doc[probes]]) // span
-        starts = first[doc[probes]] + np.concatenate([inside, np.maximum(inside - 1, 0)]).reshape(2, -1) * span
-        starts = np.unique(starts)
-        docs = doc[starts]
-        stops = np.minimum(starts + 2 * span, ends[docs])
-        long_enough = stops - starts >= need
-        starts, docs, stops = starts[long_enough], docs[long_enough], stops[long_enough]
-        at = starts[:, None] + np.arange(2 * span)
-        bits = self.bits[k][ids[np.minimum(at, len(ids) - 1)]] * (at < stops[:, None])
-        seen = np.bitwise_or.reduce(bits, axis=1)
-        # Words that can still come after the rarest one found.
-        open_ = size - np.bitwise_count((seen & (~seen + np.uint64(1))) - np.uint64(1)).astype(np.int64)
-        count = np.where((seen > 0) & (open_ >= need), np.bitwise_count(seen), 0)
+        stops = np.minimum(places + 2 * span, ends[doc[places]])
+        inside = np.searchsorted(places, stops) - np.arange(len(places))
+        next_probe = np.append(probes, len(ids))[np.searchsorted(probes, places)]
+        tried = np.flatnonzero((inside >= need) & (next_probe < stops))
+        count = np.zeros(len(tried), dtype=np.int64)
+        step = max(1, BLOCK_WORDS // (2 * span))
+        for i in range(0, len(tried), step):
+            some = tried[i : i + step]
+            ahead = np.arange(inside[some].max())
+            seen = bits[np.minimum(some[:, None] + ahead, len(bits) - 1)] * (ahead < inside[some, None])
+            count[i : i + step] = np.bitwise_count(np.bitwise_or.reduce(seen, axis=1))
         good = count >= need
-        return docs[good], count[good] / size
+        docs, which = np.unique(doc[places[tried[good]]], return_inverse=True)
+        best = np.zeros(len(docs), dtype=np.int64)
+        np.maximum.at(best, which, count[good])
+        return docs, best / size
 
 
 def _count_words(vocabulary: np.ndarray):

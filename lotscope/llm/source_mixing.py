@@ -5,6 +5,9 @@ with the same sampling rate; then the rates are scaled until the tokens of every
 of every language and of every topic in turn meet their targets, again and again.  As no
 rate may exceed 1, what a scarce group lacks is not made up by repeating its documents.
 A document is drawn with its cell's rate by a hash of its id, so equal runs draw alike.
+
+Every source and every language is a group of its own.  A table of few cells is fitted in
+memory; a larger one stays in Spark, with the same steps and the rates stored after each.
 """
 
 from __future__ import annotations
@@ -20,10 +23,8 @@ from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, counts_b
 from lotscope.sources.tables import run_folder
 
 MARGINS = ("source", "lang", "topic")
-#: Sources and languages with a smaller share of all tokens are weighted as one group, so
-#: the table of cells has at most 1001 x 101 x 5 rows, however many sources there are.
-LEAST_SHARES = {"source": 0.001, "lang": 0.01}
-SMALL = "(small)"
+#: Cells that are fitted in memory; a table with more of them is fitted in Spark.
+CELLS_IN_MEMORY = 200_000
 
 
 TOPICS = ("table", "markup", "note", "article", "long form")
@@ -82,6 +83,56 @@ def fit_rates(
     return rates
 
 
+def rates_in_memory(cells: DataFrame, targets: dict[str, dict[str, float]], power: float, kept_share: float) -> DataFrame:
+    """The rate of each cell of a small table."""
+    table = cells.toPandas()
+    groups, shares = [], []
+    for margin in MARGINS:
+        names, group = np.unique(table[margin].to_numpy(dtype=str), return_inverse=True)
+        share = np.bincount(group, weights=table["tokens"], minlength=len(names)) ** power
+        wanted = targets.get(margin, {})
+        named = np.isin(names, list(wanted))
+        share[~named] *= max(0.0, 1 - sum(wanted.values())) / max(share[~named].sum(), 1e-9)
+        share[named] = [wanted[n] for n in names[named]]
+        groups.append(group)
+        shares.append(share)
+    table["rate"] = fit_rates(table["tokens"].to_numpy(dtype=float), groups, shares, kept_share)
+    schema = ", ".join(f"{m} string" for m in MARGINS) + ", rate double"
+    rows = list(table[[*MARGINS, "rate"]].itertuples(index=False, name=None))
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, schema))
+
+
+def rates_in_spark(
+    cells: DataFrame, targets: dict[str, dict[str, float]], power: float, kept_share: float, rounds: int = 200
+) -> DataFrame:
+    """The rate of each cell of a table of any size, by the steps of ``fit_rates``."""
+    spark = cells.sparkSession
+    folder = run_folder(spark, "source-mixing")
+    budget = (cells.agg(F.sum("tokens")).first()[0] or 0) * kept_share
+    for margin in MARGINS:
+        wanted = targets.get(margin, {})
+        sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
+        rest = sums.filter(~F.col(margin).isin(list(wanted))).agg(F.sum("part")).first()[0] or 0.0
+        share = F.col("part") * (max(0.0, 1 - sum(wanted.values())) / max(rest, 1e-9))
+        for name, fixed in wanted.items():
+            share = F.when(F.col(margin) == name, F.lit(float(fixed))).otherwise(share)
+        cells = cells.join(sums.select(margin, share.alias(f"{margin}_share")), margin)
+    cells = cells.withColumn("rate", F.lit(float(kept_share))).withColumn("before", F.col("rate"))
+    cells.write.parquet(f"{folder}/start")
+    cells = spark.read.parquet(f"{folder}/start")
+    for number in range(rounds):
+        cells = cells.withColumn("before", F.col("rate"))
+        for margin in MARGINS:
+            drawn = cells.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("rate")).alias("drawn"))
+            scale = F.when(F.col("drawn") > 0, F.col(f"{margin}_share") * budget / F.greatest("drawn", F.lit(1e-9))).otherwise(1.0)
+            path = f"{folder}/round-{number}-{margin}"
+            cells.join(drawn, margin).withColumn("rate", F.least(F.lit(1.0), F.col("rate") * scale)).drop("drawn").write.parquet(path)
+            cells = spark.read.parquet(path)
+        if (cells.agg(F.max(F.abs(F.col("rate") - F.col("before")))).first()[0] or 0.0) < 1e-6:
+            break
+    return cells.select(*MARGINS, "rate")
+
+
 def sampling_rates(
     docs: DataFrame,
     kept_share: float = 0.7,
@@ -110,29 +161,10 @@ def sampling_rates(
     arrow_map(texts, _measure, schema).write.parquet(path)
     rows = spark.read.schema(schema).parquet(path)
     cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    grouped = [F.col("topic").alias("g_topic")]
-    for margin, least in LEAST_SHARES.items():
-        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("n")).filter(F.col("n") >= least * total)
-        large = {r[0] for r in sums.collect()} | set((targets or {}).get(margin, ()))
-        grouped.append(F.when(F.col(margin).isin(*large), F.col(margin)).otherwise(F.lit(SMALL)).alias(f"g_{margin}"))
-    keys = [f"g_{m}" for m in MARGINS]
-    table = cells.select("tokens", *grouped).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).toPandas()
-    groups, shares = [], []
-    for margin, key in zip(MARGINS, keys):
-        names, group = np.unique(table[key].to_numpy(dtype=str), return_inverse=True)
-        share = np.bincount(group, weights=table["tokens"], minlength=len(names)) ** power
-        wanted = (targets or {}).get(margin, {})
-        named = np.isin(names, list(wanted))
-        share[~named] *= max(0.0, 1 - sum(wanted.values())) / max(share[~named].sum(), 1e-9)
-        share[named] = [wanted[n] for n in names[named]]
-        groups.append(group)
-        shares.append(share)
-    table["rate"] = fit_rates(table["tokens"].to_numpy(dtype=float), groups, shares, kept_share)
-    schema = ", ".join(f"{k} string" for k in keys) + ", rate double"
-    rates = spark.createDataFrame(list(table[[*keys, "rate"]].itertuples(index=False, name=None)), schema)
+    fit = rates_in_memory if cells.count() <= CELLS_IN_MEMORY else rates_in_spark
+    rates = fit(cells, targets or {}, power, kept_share)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) + 0.5) / float(1 << 30)
-    return rows.select("*", *grouped).join(F.broadcast(rates), keys).select(
+    return rows.join(rates, list(MARGINS)).select(
         "doc_id", *MARGINS, "n_tokens", "rate", F.try_divide(F.lit(1.0), "rate").alias("weight"), (chance < F.col("rate")).alias("drawn")
     )
 

@@ -38,7 +38,7 @@ PHRASES = (
     Notice("gpl", "general public license"),
     Notice("reserved", "all rights reserved"),
 )
-#: Opening words of common notices; at most 64 different words each.
+#: Opening words and later paragraphs of common notices.
 TEMPLATES = (
     Notice("mit", "released under the MIT license"),
     Notice(
@@ -60,6 +60,51 @@ TEMPLATES = (
         " provided that the following conditions are met",
     ),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2.0"),
+    Notice(
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial"
+        " portions of the software",
+    ),
+    Notice(
+        "mit",
+        "the software is provided as is without warranty of any kind express or implied including but not limited"
+        " to the warranties of merchantability fitness for a particular purpose and noninfringement in no event"
+        " shall the authors or copyright holders be liable for any claim damages or other liability whether in an"
+        " action of contract tort or otherwise arising from out of or in connection with the software or the use or"
+        " other dealings in the software",
+    ),
+    Notice(
+        "apache-2.0",
+        "unless required by applicable law or agreed to in writing software distributed under the license is"
+        " distributed on an as is basis without warranties or conditions of any kind either express or implied see"
+        " the license for the specific language governing permissions and limitations under the license",
+    ),
+    Notice(
+        "gpl",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the"
+        " implied warranty of merchantability or fitness for a particular purpose see the GNU general public license"
+        " for more details",
+    ),
+    Notice(
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the"
+        " following disclaimer in the documentation and or other materials provided with the distribution",
+    ),
+    Notice(
+        "bsd",
+        "this software is provided by the copyright holders and contributors as is and any express or implied"
+        " warranties including but not limited to the implied warranties of merchantability and fitness for a"
+        " particular purpose are disclaimed in no event shall the copyright holder or contributors be liable for any"
+        " direct indirect incidental special exemplary or consequential damages including but not limited to"
+        " procurement of substitute goods or services loss of use data or profits or business interruption however"
+        " caused and on any theory of liability whether in contract strict liability or tort including negligence or"
+        " otherwise arising in any way out of the use of this software even if advised of the possibility of such"
+        " damage",
+    ),
+    Notice(
+        "mpl-2.0",
+        "if a copy of the MPL was not distributed with this file you can obtain one at http mozilla org MPL 2.0",
+    ),
 )
 
 #: Words of blocks compared at once.
@@ -78,20 +123,21 @@ class NoticeIndex:
         self.phrases, self.templates, self.threshold = phrases, templates, threshold
         self.phrase_words = [_words(p.text)[0] for p in phrases]
         self.template_words = [np.unique(_words(t.text)[0]) for t in templates]
-        if any(len(w) > 64 for w in self.template_words):
-            raise ValueError("a template has more than 64 different words")
         self.vocabulary = np.unique(np.concatenate([*self.phrase_words, *self.template_words]))
         if doc_counts is None:
             doc_counts = np.zeros(len(self.vocabulary), dtype=np.int64)
         self.rank = np.empty(len(self.vocabulary), dtype=np.int64)
         self.rank[np.argsort(doc_counts, kind="stable")] = np.arange(len(self.vocabulary))
-        #: Per template: the bit of each vocabulary word, its needed words and its prefix.
-        self.bits = np.zeros((len(templates), len(self.vocabulary) + 1), dtype=np.uint64)
-        self.needed, self.prefixes = [], []
-        for k, words in enumerate(self.template_words):
+        #: Per template: the bit of each vocabulary word in one of several masks, its needed
+        #: words and its prefix.
+        self.bits, self.needed, self.prefixes = [], [], []
+        for words in self.template_words:
             ids = np.searchsorted(self.vocabulary, words)
             ids = ids[np.argsort(self.rank[ids])]
-            self.bits[k, ids] = np.uint64(1) << np.arange(len(ids), dtype=np.uint64)
+            bits = np.zeros((-(-len(ids) // 64), len(self.vocabulary) + 1), dtype=np.uint64)
+            order = np.arange(len(ids))
+            bits[order // 64, ids] = np.uint64(1) << (order % 64).astype(np.uint64)
+            self.bits.append(bits)
             need = int(np.ceil(threshold * len(ids) - 1e-9))
             self.needed.append(need)
             self.prefixes.append(np.isin(np.arange(len(self.vocabulary) + 1), ids[: len(ids) - need + 1]))
@@ -117,8 +163,8 @@ class NoticeIndex:
         probes = np.flatnonzero(self.prefixes[k][ids])
         if not len(probes):
             return np.zeros(0, np.int64), np.zeros(0)
-        places = np.flatnonzero(self.bits[k][ids])
-        bits = self.bits[k][ids[places]]
+        places = np.flatnonzero(self.bits[k].any(axis=0)[ids])
+        masks = self.bits[k][:, ids[places]]
         ends = np.append(first[1:], len(ids))
         stops = np.minimum(places + 2 * span, ends[doc[places]])
         inside = np.searchsorted(places, stops) - np.arange(len(places))
@@ -129,8 +175,10 @@ class NoticeIndex:
         for i in range(0, len(tried), step):
             some = tried[i : i + step]
             ahead = np.arange(inside[some].max())
-            seen = bits[np.minimum(some[:, None] + ahead, len(bits) - 1)] * (ahead < inside[some, None])
-            count[i : i + step] = np.bitwise_count(np.bitwise_or.reduce(seen, axis=1))
+            at = np.minimum(some[:, None] + ahead, len(places) - 1)
+            for bits in masks:
+                seen = bits[at] * (ahead < inside[some, None])
+                count[i : i + step] += np.bitwise_count(np.bitwise_or.reduce(seen, axis=1))
         good = count >= need
         docs, which = np.unique(doc[places[tried[good]]], return_inverse=True)
         best = np.zeros(len(docs), dtype=np.int64)

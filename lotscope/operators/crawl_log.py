@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.functions.text import form_encode, is_blank, strip_space
-from lotscope.operators.ranking import rank_values
+from lotscope.operators.ranking import join_parts, rank_values, sorted_parts
 from lotscope.sources.key_files import clean_key_set
 
 # Search request defaults: result pages per target, home ZIP code and local
@@ -174,46 +174,72 @@ def _eta_label(eta: Column) -> Column:
     ).otherwise(F.lit("--"))
 
 
-def job_stats(events: DataFrame) -> DataFrame:
-    """Per run and job type: created, completed, mean time, ETA and its label.
+def paired_time(events: DataFrame, group: list[str]) -> DataFrame:
+    """Per group: the summed microseconds from starts to the completions that took them.
 
-    Starts and completions are each numbered by ``(ts, seq)`` (with
-    ``rank_values``, so one busy job type is spread over many tasks); the
-    n-th completion pairs with the n-th start by an equi-join on the number.  The mean is the paired time over
-    the number of completions (0 with none); ``eta`` is the remaining jobs
-    times that mean.
+    A completion takes the earliest waiting start.  ``_balance`` counts starts less
+    completions so far: a completion that brings it to a new low below zero finds no start
+    waiting and takes none.  As starts are taken in order, the taken ones are the first
+    ones, so the sum needs no pairs, only which rows take part.  Balances run within the
+    partitions of the sorted events and go on over one summary row per partition and
+    group, which spreads a busy group over many tasks.
     """
-    group = ["run_id", "job_type"]
-    numbered = rank_values(
-        events.filter(F.col("kind").isin("start", "complete")).select(*group, "kind", "ts", "seq"),
-        ["ts", "seq"],
-        [*group, "kind"],
-        name="_n",
-    )
-    starts = numbered.filter(F.col("kind") == "start").select(
-        *group, "_n", F.col("ts").alias("_start")
-    )
-    completions = numbered.filter(F.col("kind") == "complete").select(
-        *group, "_n", F.col("ts").alias("_end")
-    )
-    paired = (
-        completions.join(starts, on=[*group, "_n"], how="inner")
-        .groupBy(*group)
+    start = F.col("kind") == "start"
+    rows = sorted_parts(events.filter(F.col("kind").isin("start", "complete")).select(*group, "kind", "ts", "seq"), [*group, "ts", "seq"])
+    so_far = Window.partitionBy("_part", *group).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_balance", F.sum(F.when(start, 1).otherwise(-1)).over(so_far)).withColumn(
+        "_starts", F.count_if(start).over(so_far)
+    )
+    rows = rows.withColumn("_low", F.min("_balance").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    parts = (
+        rows.groupBy("_part", *group)
         .agg(
-            (F.sum(F.unix_micros("_end") - F.unix_micros("_start")) / F.lit(1_000_000.0)).alias(
-                "_paired"
-            )
+            F.max_by("_balance", "_row").alias("_end"),
+            F.min("_balance").alias("_least"),
+            F.max("_starts").alias("_n"),
+            F.count_if(~start).alias("_done"),
         )
+        .withColumn("_base", F.coalesce(F.sum("_end").over(earlier), zero))
+        .withColumn("_starts_before", F.coalesce(F.sum("_n").over(earlier), zero))
+        .withColumn("_least", F.least(F.col("_base") + F.col("_least"), zero))
+        .withColumn("_low_before", F.coalesce(F.min("_least").over(earlier), zero))
+        .withColumn("_taken", F.sum("_done").over(Window.partitionBy(*group)) + F.min("_least").over(Window.partitionBy(*group)))
+        .select("_part", *group, "_base", "_starts_before", "_low_before", "_taken")
+    )
+    low = F.least("_low_before", F.col("_base") + F.col("_low"))
+    takes = F.when(start, F.col("_starts_before") + F.col("_starts") <= F.col("_taken")).otherwise(
+        F.col("_base") + F.col("_balance") >= low
+    )
+    micros = F.unix_micros("ts").cast("decimal(20,0)")
+    return (
+        join_parts(rows, parts, group)
+        .filter(takes)
+        .groupBy(*group)
+        .agg(F.sum(F.when(start, -micros).otherwise(micros)).cast("double").alias("micros"))
     )
+
+
+def job_stats(events: DataFrame) -> DataFrame:
+    """Per run and job type: created, completed, mean time, ETA and its label.
+
+    The mean is the time of all jobs whose start and completion pair up
+    (``paired_time``) over the number of completions (0 with none); ``eta`` is the
+    remaining jobs times that mean.
+    """
+    group = ["run_id", "job_type"]
     counts = events.groupBy(*group).agg(
         F.count_if(F.col("kind") == "start").alias("created"),
         F.count_if(F.col("kind") == "complete").alias("completed"),
     )
     avg_time = F.when(
-        F.col("completed") > 0, F.coalesce(F.col("_paired"), F.lit(0.0)) / F.col("completed")
+        F.col("completed") > 0,
+        F.coalesce(F.col("micros"), F.lit(0.0)) / F.lit(1_000_000.0) / F.col("completed"),
     ).otherwise(F.lit(0.0))
     stats = (
-        counts.join(paired, on=group, how="left")
+        counts.join(paired_time(events, group), on=group, how="left")
         .withColumn("avg_time", avg_time)
         .withColumn("eta", (F.col("created") - F.col("completed")) * F.col("avg_time"))
     )

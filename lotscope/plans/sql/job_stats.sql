@@ -1,6 +1,17 @@
-WITH e AS (
-  SELECT *, row_number() OVER (PARTITION BY run_id, job_type, kind ORDER BY ts, seq) AS n
+WITH balanced AS (
+  SELECT *, sum(CASE kind WHEN 'start' THEN 1 ELSE -1 END) OVER sofar AS balance
   FROM job_events WHERE kind IN ('start', 'complete')
+  WINDOW sofar AS (PARTITION BY run_id, job_type ORDER BY ts, seq, kind ROWS UNBOUNDED PRECEDING)
+),
+-- a completion at a new low below zero found no start waiting
+lows AS (
+  SELECT *, least(0, coalesce(min(balance) OVER (PARTITION BY run_id, job_type ORDER BY ts, seq, kind
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS low
+  FROM balanced
+),
+e AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, job_type, kind ORDER BY ts, seq) AS n
+  FROM lows WHERE kind = 'start' OR balance >= low
 ),
 paired AS (
   SELECT c.run_id, c.job_type, sum(epoch_us(c.ts) - epoch_us(s.ts)) / 1000000.0 AS total

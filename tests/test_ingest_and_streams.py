@@ -118,6 +118,19 @@ def test_stream_log_jobs_equal_batch(spark, data_dir, scratch_dir):
     assert spark_rows(stats) == spark_rows(crawl_log.job_stats(events))
 
 
+def test_streamed_job_times_pair_over_files(spark, scratch_dir):
+    # Starts at 0, 2 and 3 s, completions at 1, 1 and 5 s, arriving one event at a time.
+    base = dt.datetime(2025, 6, 24, 6, 0, 0)
+    events = [(5, "complete"), (1, "complete"), (0, "start"), (3, "start"), (1, "complete"), (2, "start")]
+    folder = f"{scratch_dir}/tables/job_events.parquet"
+    for seq, (at, kind) in enumerate(events):
+        row = ("r", "fetch", kind, base + dt.timedelta(seconds=at), seq)
+        spark.createDataFrame([row], schemas.JOB_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+    stats = streams.job_stats_job(spark, f"{scratch_dir}/tables", f"{scratch_dir}/stats", max_files_per_trigger=2)
+    (row,) = stats.collect()
+    assert (row.created, row.completed, round(row.avg_time, 9)) == (3, 3, round(4 / 3, 9))
+
+
 def test_upsert_rules_on_small_rows(spark):
     day = dt.date(2025, 6, 10)
     listing = {c: None for c in schemas.LISTING_COLUMNS}

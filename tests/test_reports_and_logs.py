@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotscope import schemas
@@ -89,6 +91,47 @@ def test_job_stats_example(spark):
         3, 2, 5.0, 5.0, "0m 5s")
 
 
+def _job_events(spark, kinds_by_type, second=dt.timedelta(seconds=1)):
+    """Events of one run from (second, kind) lists per job type, numbered in order of time."""
+    base = dt.datetime(2025, 6, 24, 6, 0, 0)
+    rows = [
+        ("r", job, kind, base + at * second, seq)
+        for job, events in kinds_by_type.items()
+        for seq, (at, kind) in enumerate(events)
+    ]
+    return spark.createDataFrame(rows, schemas.JOB_EVENTS)
+
+
+# Starts at 0, 2 and 3 s and completions at 1, 1 and 5 s: the second completion finds no start.
+EARLY_COMPLETION = [(0, "start"), (1, "complete"), (1, "complete"), (2, "start"), (3, "start"), (5, "complete")]
+
+
+def test_completion_without_a_waiting_start_takes_none(spark):
+    row = crawl_log.job_stats(_job_events(spark, {"fetch": EARLY_COMPLETION})).first()
+    assert (row.created, row.completed, row.eta, row.eta_label) == (3, 3, 0.0, "--")
+    assert row.avg_time == pytest.approx(4 / 3)
+
+
+def test_job_times_equal_a_queue_of_waiting_starts(spark):
+    rng = random.Random(5)
+    # The busy type holds most events, so its balance runs over several partitions.
+    sizes = {"busy": 4000, "late": 300, "one": 1}
+    events = {
+        job: sorted((rng.randrange(n), rng.choice(["start", "complete"])) for _ in range(n))
+        for job, n in sizes.items()
+    }
+    got = {r.job_type: r for r in crawl_log.job_stats(_job_events(spark, events).repartition(8)).collect()}
+    for job, listed in events.items():
+        waiting, total, done = collections.deque(), 0, 0
+        for at, kind in listed:
+            if kind == "start":
+                waiting.append(at)
+            else:
+                done += 1
+                total += at - waiting.popleft() if waiting else 0
+        assert got[job].avg_time == pytest.approx(total / done if done else 0)
+
+
 def test_healthy_keys_fallback(spark):
     # Made-up client keys for the test.
     log = spark.createDataFrame(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotscope.llm import (
     bpe,
+    decontamination,
     exact_dedup,
     license_scan,
     near_dedup,
@@ -15,6 +16,7 @@ from lotscope.llm import (
     quality_rules,
     secret_scan,
     source_mixing,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -78,3 +80,16 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     return bpe.encoded_digests(documents(spark, root), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document together."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(documents(spark, root), *files, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of benchmark questions and answers in every document."""
+    benchmark = spark.read.parquet(table_path(root, "benchmark"))
+    return decontamination.contamination_report(documents(spark, root), benchmark)

@@ -29,13 +29,14 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.window import Window
 
 from lotscope.llm.bpe import UnitTable, read_text_file
-from lotscope.llm.texts import Slice, arrow_map, ragged, slices
+from lotscope.llm.texts import Slice, arrow_map, slices
 from lotscope.sources.tables import run_folder
 
+#: Bytes of the texts that are aligned at once and form a block.
+BLOCK_BYTES = 1_500_000
 #: Characters of one range of a very long text.
 RANGE = 1 << 16
 #: Fragments that one task joins at a time.
@@ -81,8 +82,8 @@ class Tokenizers:
                 self.adjacent.update(map("".join, zip(text, text[1:])))
         self.bytes = (first, second)
         self.lengths = tuple(np.array([len(t) for t in tokens], dtype=np.int64) for tokens in self.bytes)
-        self.names = [_Names(len(first), b",|"), _Names(len(second), b",;")]
-        self.units = UnitTable(self._encode_units, limit=400_000)
+        self.names = _names(len(first), len(second))
+        self.units = UnitTable(self._encode_units, limit=250_000)
 
     @staticmethod
     def _byte_letters() -> dict[str, int]:
@@ -101,7 +102,30 @@ class Tokenizers:
         return [ids if b"".join([token[i] for i in ids]) == text.encode() else [_LOST] for ids, text in zip(found, texts)]
 
     def _encode_units(self, units: list[str]) -> list[list[int]]:
-        return [a + [_SECOND + i if i != _LOST else i for i in b] for a, b in zip(self.encode(0, units), self.encode(1, units))]
+        """Ids of both tokenizers for each unit.
+
+        Units are encoded as one text, as both tokenizers cut between them anyway.  Only
+        those that end in white space or that the tokens may not give back are taken alone.
+        """
+        found: list[list[int]] = [[]] * len(units)
+        alone, plain = [], []
+        for i, unit in enumerate(units):
+            (alone if unit[-1].isspace() or "▁" in unit else plain).append(i)
+        for rows in (plain[i : i + 10_000] for i in range(0, len(plain), 10_000)):
+            texts = [units[i] for i in rows]
+            (a,), (b,) = (self.encode(side, ["".join(texts)]) for side in (0, 1))
+            if _LOST in (a[0], b[0]):
+                alone += rows
+                continue
+            ends = np.cumsum([len(t.encode()) for t in texts])
+            cuts = [[0, *np.searchsorted(np.cumsum(self.lengths[side][ids]), ends, side="right").tolist()] for side, ids in enumerate((a, b))]
+            b = [_SECOND + i for i in b]
+            for i, a0, a1, b0, b1 in zip(rows, cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
+                found[i] = a[a0:a1] + b[b0:b1]
+        texts = [units[i] for i in alone]
+        for i, a, b in zip(alone, self.encode(0, texts), self.encode(1, texts)):
+            found[i] = a + [_SECOND + x if x != _LOST else x for x in b]
+        return found
 
     def cut(self, side: int, text: str, at: int) -> int:
         """The first place from ``at`` on where the tokenizer of ``side`` cuts, whatever stands around it."""
@@ -115,20 +139,23 @@ class Tokenizers:
         return at
 
 
-class _Names:
-    """Decimal ids as bytes, each followed by one of two separators."""
+class Names(NamedTuple):
+    """Decimal ids with what follows them, within a group and at its end, for either tokenizer."""
 
-    def __init__(self, n: int, separators: bytes):
-        names = [b"%d%c" % (i, s) for s in separators for i in range(n)]
-        self.n = n
-        self.pool = np.frombuffer(b"".join(names), dtype=np.uint8)
-        self.lengths = np.array([len(x) for x in names], dtype=np.int64)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
+    n_a: int
+    n_b: int
+    texts: pa.Array
+
+
+@lru_cache(maxsize=1)
+def _names(n_a: int, n_b: int) -> Names:
+    texts = [b"%d%c" % (i, c) for n, ends in ((n_a, b",|"), (n_b, b",;")) for c in ends for i in range(n)]
+    return Names(n_a, n_b, pa.array(texts, pa.binary()))
 
 
 @lru_cache(maxsize=1)
 def _tokenizers(byte_spec: str, piece_model: bytes) -> Tokenizers:
-    """Kept by a Python worker from task to task, with the units encoded so far."""
+    """Kept by a Python worker from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizers(byte_spec, piece_model)
 
@@ -154,26 +181,22 @@ class Tokens(NamedTuple):
         return Tokens(*map(np.concatenate, zip(self, other)))
 
 
-def group_texts(known: Tokenizers, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def group_texts(names: Names, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Groups written as ``a1,a2|b1;a3|b2;``: the bytes, where each group ends in them, and the links.
 
     The last tokens of both sides must end together.
     """
     common = tokens.common()
-    sides = []
-    for side, (ids, ends) in enumerate(((tokens.a, tokens.a_ends), (tokens.b, tokens.b_ends))):
-        group = np.searchsorted(common, ends)
-        closes = common[group] == ends
-        sides.append((ids, group, closes, known.names[side]))
-    order = np.argsort(np.concatenate([2 * sides[0][1], 2 * sides[1][1] + 1]), kind="stable")
-    pool = np.concatenate([sides[0][3].pool, sides[1][3].pool])
-    shift = len(sides[0][3].pool)
-    rows = [ids + closes * names.n for ids, _, closes, names in sides]
-    offsets = np.concatenate([sides[0][3].offsets[rows[0]], sides[1][3].offsets[rows[1]] + shift])[order]
-    lengths = np.concatenate([names.lengths[row] for row, (_, _, _, names) in zip(rows, sides)])[order]
-    last = np.cumsum(np.bincount(sides[0][1], minlength=len(common)) + np.bincount(sides[1][1], minlength=len(common))) - 1
-    links = (sides[0][0][sides[0][2]].astype(np.int64) << 32) | sides[1][0][sides[1][2]].astype(np.int64)
-    return pool[ragged(offsets, lengths)], np.cumsum(lengths)[last] if len(last) else last, links
+    a_group, b_group = np.searchsorted(common, tokens.a_ends), np.searchsorted(common, tokens.b_ends)
+    a_closes, b_closes = common[a_group] == tokens.a_ends, common[b_group] == tokens.b_ends
+    rows = [tokens.a + a_closes * names.n_a, tokens.b + b_closes * names.n_b + 2 * names.n_a]
+    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+    text = names.texts.take(pa.array(np.concatenate(rows)[order]))
+    _, offsets, data = text.buffers()
+    last = np.cumsum(np.bincount(a_group, minlength=len(common)) + np.bincount(b_group, minlength=len(common)))
+    ends = np.frombuffer(offsets, dtype=np.int32)[last].astype(np.int64) if len(last) else last
+    links = (tokens.a[a_closes].astype(np.int64) << 32) | tokens.b[b_closes]
+    return np.frombuffer(data, dtype=np.uint8)[: ends[-1] if len(ends) else 0], ends, links
 
 
 class Closed(NamedTuple):
@@ -202,36 +225,36 @@ class Fragment(NamedTuple):
     tail: Tokens
 
     @staticmethod
-    def of(known: Tokenizers, tokens: Tokens) -> Fragment:
+    def of(names: Names, tokens: Tokens) -> Fragment:
         common = tokens.common()
         if not len(common):
             return Fragment(tokens, None, tokens.within(0, 0))
         top = max([*tokens.a_ends[-1:], *tokens.b_ends[-1:]])
-        inner = closed(known, tokens.within(common[0], common[-1]))
+        inner = closed(names, tokens.within(common[0], common[-1]))
         return Fragment(tokens.within(-1, common[0]), inner, tokens.within(common[-1], top))
 
-    def join(self, known: Tokenizers, after: Fragment) -> Fragment:
+    def join(self, names: Names, after: Fragment) -> Fragment:
         """The fragment of both ranges; ``after`` follows this one."""
-        met = Fragment.of(known, (self.head if self.closed is None else self.tail) + after.head)
+        met = Fragment.of(names, (self.head if self.closed is None else self.tail) + after.head)
         if self.closed is None:
             head, groups = met.head, met.closed
         elif met.closed is None:
             head, groups = self.head, self.closed
         else:
-            head, groups = self.head, self.closed + closed(known, met.head) + met.closed
+            head, groups = self.head, self.closed + closed(names, met.head) + met.closed
         if after.closed is not None:
             return Fragment(head, groups + after.closed, after.tail)
         return Fragment(head, groups, met.head if self.closed is not None and met.closed is None else met.tail)
 
-    def whole(self, known: Tokenizers) -> Closed:
+    def whole(self, names: Names) -> Closed:
         """All groups, once the fragment covers a whole text."""
-        return closed(known, self.head) + (self.closed or Closed())
+        return closed(names, self.head) + (self.closed or Closed())
 
 
-def closed(known: Tokenizers, tokens: Tokens) -> Closed:
+def closed(names: Names, tokens: Tokens) -> Closed:
     if not len(tokens.a):
         return Closed()
-    text, _, links = group_texts(known, tokens)
+    text, _, links = group_texts(names, tokens)
     return Closed(len(tokens.a), len(tokens.b), text.tobytes(), links)
 
 
@@ -257,26 +280,32 @@ def _block_number(counter: int) -> int:
     return (TaskContext.get().partitionId() << 32) | counter
 
 
-def _block(number: int, ids: pa.Array, facts: list[tuple[int, int, int, bytes | None]], links: np.ndarray) -> pa.RecordBatch:
-    """One row for some texts: per text the numbers of tokens, groups and the groups' text or digest,
-    then the distinct linked pairs, how often each occurs, and for each link its place among them."""
+def _block(number: int, ids: pa.Array, facts: list[tuple[int, int, int, str]], links: np.ndarray) -> pa.RecordBatch:
+    """A row per text: numbers of tokens and groups, the groups, and for each link its place among
+    the distinct pairs of the block.  The first row lists these and how often each occurs."""
     pairs, which, counts = np.unique(links, return_inverse=True, return_counts=True)
-
-    def listed(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
+    which = which.astype(_place_type(len(pairs)))
+    n_groups = np.array([f[2] for f in facts], dtype=np.int64)
+    bounds = np.concatenate([[0], np.cumsum(n_groups)]) * which.itemsize
+    once = pa.array(np.concatenate([[0], np.full(len(facts), len(pairs))]).astype(np.int32))
     columns = {
-        "block": pa.array([number], pa.int64()),
-        "doc_id": listed(ids),
-        **{name: listed(pa.array([f[i] for f in facts], pa.int64())) for i, name in enumerate(("n_a", "n_b", "n_groups"))},
-        "groups": listed(pa.array([f[3] for f in facts], pa.string())),
-        "links": pa.array([which.astype(np.uint32).tobytes()], pa.binary()),
-        "pairs": listed(pa.array(pairs)),
-        "counts": listed(pa.array(counts.astype(np.int64))),
+        "block": pa.array(np.full(len(facts), number)),
+        "doc_id": ids,
+        **{name: pa.array([f[i] for f in facts], pa.int64()) for i, name in enumerate(("n_a", "n_b", "n_groups"))},
+        "groups": pa.array([f[3] for f in facts], pa.string()),
+        "links": pa.Array.from_buffers(
+            pa.binary(), len(facts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(which.tobytes())]
+        ),
+        "pairs": pa.ListArray.from_arrays(once, pa.array(pairs)),
+        "counts": pa.ListArray.from_arrays(once, pa.array(counts.astype(np.int64))),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
+def _place_type(n: int) -> type:
+    return np.uint16 if n <= 1 << 16 else np.uint32
+
+
 def _written(text: bytes, digest: bool) -> str:
     """Groups as text without the last separator, or its SHA-256."""
     return hashlib.sha256(text[:-1]).hexdigest() if digest else text[:-1].decode()
@@ -289,7 +318,7 @@ def _align(byte_spec: str, piece_model: bytes, digest: bool):
         known = _tokenizers(byte_spec, piece_model)
         number = 0
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), BLOCK_BYTES):
                 starts, ends = _unit_cuts(part)
                 ids, lengths = known.units.ids(part, starts, ends)
                 doc = np.repeat(part.doc_of(starts), lengths)
@@ -300,7 +329,7 @@ def _align(byte_spec: str, piece_model: bytes, digest: bool):
                 second = ids >= _SECOND
                 a, b = ids[~second], ids[second] - _SECOND
                 tokens = Tokens(a, np.cumsum(known.lengths[0][a]), b, np.cumsum(known.lengths[1][b]))
-                text, group_ends, links = group_texts(known, tokens)
+                text, group_ends, links = group_texts(known.names, tokens)
                 n_a, n_b = (np.bincount(doc[side], minlength=part.n) for side in (~second, second))
                 # A group lies in the text of the token that ends it.
                 a_common = np.isin(tokens.a_ends, tokens.b_ends, assume_unique=True)
@@ -313,6 +342,7 @@ def _align(byte_spec: str, piece_model: bytes, digest: bool):
                 ]
                 number += 1
                 yield _block(_block_number(number), batch.column("doc_id").slice(part.first, part.n), facts, links)
+        known.units.clear()
 
     return run
 
@@ -361,7 +391,7 @@ def _fragments(byte_spec: str, piece_model: bytes):
                         break
                     ids = np.array(ids, dtype=np.int64)
                     sides += [ids, at_byte + len(text[:low].encode()) + np.cumsum(known.lengths[side][ids])]
-                found.append(pickle.dumps(sides and Fragment.of(known, Tokens(*sides))))
+                found.append(pickle.dumps(sides and Fragment.of(known.names, Tokens(*sides))))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("block", "doc_id", "place")), pa.array(found, pa.binary())],
                 ["block", "doc_id", "place", "fragment"],
@@ -370,70 +400,60 @@ def _fragments(byte_spec: str, piece_model: bytes):
     return run
 
 
-def _joined(byte_spec: str, piece_model: bytes):
+def _compose(rows: pa.Table, names: Names) -> Fragment | None:
     """One fragment for those that follow one another in a text; None if any part of it was lost."""
+    whole, *others = [pickle.loads(x) for x in rows.sort_by("place").column("fragment").to_pylist()]
+    for other in others:
+        whole = whole and other and whole.join(names, other)
+    return whole
 
+
+def _joined(n_a: int, n_b: int):
     def run(rows: pa.Table) -> pa.Table:
-        known = _tokenizers(byte_spec, piece_model)
-        rows = rows.sort_by("place")
-        whole, *others = [pickle.loads(x) for x in rows.column("fragment").to_pylist()]
-        for other in others:
-            whole = whole and other and whole.join(known, other)
-        place = rows.column("place")[0].as_py() // FAN
-        return pa.table(
-            {
-                "block": rows.column("block")[:1],
-                "doc_id": rows.column("doc_id")[:1],
-                "place": pa.array([place], pa.int64()),
-                "fragment": pa.array([pickle.dumps(whole)], pa.binary()),
-            }
-        )
+        place = pa.array([rows.column("place")[0].as_py() // FAN], pa.int64())
+        fragment = pa.array([pickle.dumps(_compose(rows, _names(n_a, n_b)))], pa.binary())
+        columns = [rows.column("block")[:1], rows.column("doc_id")[:1], place, fragment]
+        return pa.table(columns, ["block", "doc_id", "place", "fragment"])
 
     return run
 
 
-def _finished(byte_spec: str, piece_model: bytes, digest: bool):
-    """Blocks of one long text each, from the fragment of the whole text."""
+def _finished(n_a: int, n_b: int, digest: bool):
+    """A block of one long text, from the last fragments of it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _tokenizers(byte_spec, piece_model)
-        for batch in batches:
-            for i, (block, raw) in enumerate(zip(batch.column("block").to_pylist(), batch.column("fragment").to_pylist())):
-                fragment = pickle.loads(raw)
-                groups = fragment.whole(known) if fragment else Closed()
-                facts = (groups.n_a, groups.n_b, len(groups.links), _written(groups.text, digest) if fragment else "")
-                # Below zero, so as not to meet the blocks of shorter texts.
-                yield _block(-block, batch.column("doc_id").slice(i, 1), [facts], groups.links)
+    def run(rows: pa.Table) -> pa.Table:
+        names = _names(n_a, n_b)
+        fragment = _compose(rows, names)
+        groups = fragment.whole(names) if fragment else Closed()
+        facts = (groups.n_a, groups.n_b, len(groups.links), _written(groups.text, digest) if fragment else "")
+        # Below zero, so as not to meet the blocks of shorter texts.
+        number = -rows.column("block")[0].as_py()
+        return pa.Table.from_batches([_block(number, rows.column("doc_id")[:1].combine_chunks(), [facts], groups.links)])
 
     return run
 
 
-def _scored(kind: pa.DataType):
+def _scored(texts: pa.Table, counted: pa.Table) -> pa.Table:
     """Per text of a block, its figures and what the corpus-wide counts say of its links."""
+    order = np.argsort(counted.column("pair").to_numpy())
+    figures = [counted.column(c).to_numpy()[order].astype(np.int64) for c in ("best", "count")]
+    links = b"".join(texts.column("links").to_pylist())
+    links = np.frombuffer(links, dtype=_place_type(len(order)))
+    bounds = np.concatenate([[0], np.cumsum(texts.column("n_groups").to_numpy())])
+    sums = [np.concatenate([[0], np.cumsum(x[links])]) for x in figures]
+    n_best, count_sum = (pa.array(x[bounds[1:]] - x[bounds[:-1]], pa.int64()) for x in sums)
+    facts = [texts.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")]
+    return pa.table(
+        [*facts, n_best, count_sum, texts.column("groups")],
+        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
+    )
 
-    def run(block: pa.Table, counted: pa.Table) -> pa.Table:
-        row = {name: block.column(name).combine_chunks() for name in block.column_names}
-        order = np.argsort(counted.column("pair").to_numpy())
-        count, best = (counted.column(c).to_numpy(zero_copy_only=False)[order] for c in ("count", "best"))
-        link = np.frombuffer(row["links"][0].as_buffer(), dtype=np.uint32) if len(order) else np.zeros(0, np.uint32)
-        n_groups = row["n_groups"].flatten().to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(n_groups)])
-        sums = [np.concatenate([[0], np.cumsum(x[link].astype(np.int64))]) for x in (best, count)]
-        n_best, count_sum = (x[bounds[1:]] - x[bounds[:-1]] for x in sums)
-        return pa.table(
-            {
-                "doc_id": row["doc_id"].flatten().cast(kind),
-                "n_a": row["n_a"].flatten(),
-                "n_b": row["n_b"].flatten(),
-                "n_groups": row["n_groups"].flatten(),
-                "n_links": row["n_groups"].flatten(),
-                "n_best": pa.array(n_best, pa.int64()),
-                "count_sum": pa.array(count_sum, pa.int64()),
-                "groups": row["groups"].flatten(),
-            }
-        )
 
-    return run
+def _vocabulary_sizes(byte_spec: str, piece_model: bytes) -> tuple[int, int]:
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(byte_spec).get_vocab_size(), SentencePieceProcessor(model_proto=piece_model).get_piece_size()
 
 
 def read_binary_file(spark, path: str) -> bytes:
@@ -463,18 +483,18 @@ def align_tokens(
     """
     spark = docs.sparkSession
     files = read_text_file(spark, byte_level_file), read_binary_file(spark, piece_file)
-    id_type = docs.schema["doc_id"].dataType
-    kind = id_type.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
     folder = run_folder(spark, "token-alignment")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", F.concat(F.lit(" "), text).alias("text"))
     long = F.length("text") > size
     schema = (
-        f"block long, doc_id array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-        "groups array<string>, links binary, pairs array<long>, counts array<long>"
+        f"block long, doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary, "
+        "pairs array<long>, counts array<long>"
     )
     arrow_map(rows.filter(~long), _align(*files, digest), schema).write.parquet(f"{folder}/blocks")
 
+    sizes = _vocabulary_sizes(*files)
     longest = rows.agg(F.max(F.length("text"))).first()[0] or 0
     if longest > size:
         ranges = arrow_map(
@@ -483,16 +503,17 @@ def align_tokens(
         parts = f"block long, doc_id {kind}, place long, fragment binary"
         fragments = arrow_map(ranges, _fragments(*files), parts)
         left = -(-longest // size)
-        while left > 1:
-            fragments = fragments.groupBy("block", F.floor(F.col("place") / FAN)).applyInArrow(_joined(*files), parts)
+        while left > FAN:
+            fragments = fragments.groupBy("block", F.floor(F.col("place") / FAN)).applyInArrow(_joined(*sizes), parts)
             left = -(-left // FAN)
-        arrow_map(fragments, _finished(*files, digest), schema).write.mode("append").parquet(f"{folder}/blocks")
+        whole = fragments.groupBy("block").applyInArrow(_finished(*sizes, digest), schema)
+        whole.write.mode("append").parquet(f"{folder}/blocks")
 
     blocks = spark.read.schema(schema).parquet(f"{folder}/blocks")
     held = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("counts").alias("count"))))
     second = Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))  # as many rows as the first vocabulary has ids
     counted = (
-        held.groupBy("pair").agg(F.sum("count").alias("count")).withColumn("best", F.col("count") == F.max("count").over(second))
+        held.groupBy("pair").agg(F.sum("count").alias("count")).withColumn("best", (F.col("count") == F.max("count").over(second)).cast("int"))
     )
     asked = held.select(F.col("block").alias("asked_by"), "pair").join(counted, "pair")
     output = (
@@ -502,5 +523,5 @@ def align_tokens(
         blocks.select("block", "doc_id", "n_a", "n_b", "n_groups", "groups", "links")
         .groupBy("block")
         .cogroup(asked.groupBy("asked_by"))
-        .applyInArrow(_scored(to_arrow_type(id_type)), output)
+        .applyInArrow(_scored, output)
     )

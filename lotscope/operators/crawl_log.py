@@ -7,6 +7,8 @@ progress are ordinary aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,38 @@ def search_coverage(plan: DataFrame, raw_pages: DataFrame) -> DataFrame:
     )
 
 
+#: Why a page is to be fetched, most urgent first.
+FETCH_PRIORITIES = {"search": 1, "detail": 3, "verify": 10}
+
+
+def fetch_queue(
+    plan: DataFrame, frontier: DataFrame, stale: DataFrame, day_pages: DataFrame, day_details: DataFrame
+) -> DataFrame:
+    """The pages still to fetch on a day: ``url``, ``reason`` and ``priority``, one row per URL.
+
+    Wanted are the search pages of ``plan``, the detail pages of new adverts (``frontier``)
+    and those of ``stale`` listings.  ``day_pages`` are the pages fetched that day: a
+    non-blank page of its kind answers a search or a re-check.  A new advert also needs a
+    readable VIN, so ``day_details`` are that day's detail fields.  A URL wanted for
+    several reasons goes by the most urgent one.
+    """
+    full = day_pages.filter(~is_blank(F.col("html"))).select("kind", "url")
+    named = day_details.filter(F.coalesce(F.col("vin"), F.lit("")) != "")
+    wanted = {
+        "search": (plan, full.filter(F.col("kind") == "search")),
+        "detail": (frontier, named),
+        "verify": (stale, full.filter(F.col("kind") == "detail")),
+    }
+    open_urls = [
+        urls.select("url", F.struct(F.lit(FETCH_PRIORITIES[reason]).alias("priority"), F.lit(reason).alias("reason")).alias("why"))
+        .filter(F.col("url").isNotNull())
+        .join(fetched.select("url"), "url", "left_anti")
+        for reason, (urls, fetched) in wanted.items()
+    ]
+    best = reduce(DataFrame.unionByName, open_urls).groupBy("url").agg(F.min("why").alias("why"))
+    return best.select("url", "why.reason", "why.priority")
+
+
 def _usable(fetch_log: DataFrame) -> Column:
     return (F.col("status_code") == 200) & ~is_blank(F.col("body"))
 

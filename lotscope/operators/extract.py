@@ -99,12 +99,23 @@ def _details_from_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_DETAIL_ARROW)
 
 
+#: Input bytes for which one more parse task is worth its start, and those of an ordinary scan task.
+LEAST_TASK_BYTES = 100_000
+SCAN_TASK_BYTES = 128 << 20
+
+
 def _spread(pages: DataFrame, partitions: int | None) -> DataFrame:
-    """The pages as they are read, or hashed on their unique ``page_id`` if asked for.
+    """The pages as they are read, or hashed on their unique ``page_id``.
 
     Parsing where pages are read keeps them off the network, and the number of tasks
-    follows the size of the input.
+    follows the size of the input.  Only an input too small to give every core a scan task
+    is dealt out to all cores, as parsing takes far longer than moving so few pages.
     """
+    if partitions is None and not pages.isStreaming:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        if size < cores * SCAN_TASK_BYTES:
+            partitions = min(cores, size // LEAST_TASK_BYTES)
     return pages.repartition(partitions, "page_id") if partitions else pages
 
 
@@ -121,8 +132,8 @@ def extract_cards(
 ) -> DataFrame:
     """One row per advert card on the given search pages (see ``schemas.CARDS``).
 
-    Pass search pages only; blank pages yield no cards.  ``partitions`` is
-    the number of parse tasks, for input that is not split enough; it moves all pages.
+    Pass search pages only; blank pages yield no cards.  ``partitions`` sets the number of
+    parse tasks, which moves all pages.
     """
     ship_package(pages.sparkSession)
     narrow = _spread(pages.select("page_id", "observed_on", "search_scope", "html"), partitions)

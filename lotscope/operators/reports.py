@@ -40,13 +40,8 @@ def _not_null(*names: str) -> Column:
 # -- view and filter options ------------------------------------------------
 
 
-def filter_listings(
-    cleaned: DataFrame,
-    models: list[str] | None = None,
-    scope: str = "all",
-    years: list[str] | None = None,
-) -> DataFrame:
-    """Rows whose model, scope and year pass the report filters.
+def view_filter(models: list[str] | None = None, scope: str = "all", years: list[str] | None = None) -> Column:
+    """Whether a row's model, scope and year pass the report filters.
 
     An empty list or scope ``all`` switches that test off; a NULL value never
     matches a non-empty list or a scope.
@@ -58,7 +53,17 @@ def filter_listings(
         cond = cond & (F.col("search_scope") == scope)
     if years:
         cond = cond & F.col("year").isin(list(years))
-    return cleaned.filter(cond)
+    return cond
+
+
+def filter_listings(
+    cleaned: DataFrame,
+    models: list[str] | None = None,
+    scope: str = "all",
+    years: list[str] | None = None,
+) -> DataFrame:
+    """The report view: the rows that pass ``view_filter``."""
+    return cleaned.filter(view_filter(models, scope, years))
 
 
 def filter_options(cleaned: DataFrame, default_models: int = 4) -> DataFrame:
@@ -290,7 +295,7 @@ def model_trim_summary(view: DataFrame) -> DataFrame:
         view.filter(_not_null("year", "make", "model", "trim"))
         .groupBy("year", "make", "model", "trim")
         .agg(
-            F.count_distinct("vin").alias("vehicles_seen"),
+            F.count(F.lit(1)).alias("vehicles_seen"),  # the listings hold one row per vehicle
             F.avg("calculated_days_on_market").alias("avg_days_on_lot"),
             F.avg("price").alias("avg_price"),
             F.avg("discount").alias("avg_discount"),

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotscope.operators import crawl_log
+from lotscope.plans import CRAWL_RADIUS, CRAWL_ZIP
 from lotscope.sources.key_files import read_key_set, write_key_set
 from lotscope.sources.tables import read_table, run_folder, shared_folder
 
-# The coverage report checks the plan of the crawl that was run: its home
-# ZIP code and local radius.
-COVERAGE_ZIP = "73301"
-COVERAGE_RADIUS = 250
-
 
 def search_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every search request of the default plan."""
@@ -22,7 +18,7 @@ def search_plan(spark: SparkSession, root: str) -> DataFrame:
 def search_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Planned, fetched and missing search pages per target and scope."""
     plan = crawl_log.search_plan(
-        read_table(spark, root, "search_targets"), zip_code=COVERAGE_ZIP, radius=COVERAGE_RADIUS
+        read_table(spark, root, "search_targets"), zip_code=CRAWL_ZIP, radius=CRAWL_RADIUS
     )
     return crawl_log.search_coverage(plan, read_table(spark, root, "raw_pages"))
 

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope import schemas
-from lotscope.operators import extract, graph, ingest
-from lotscope.plans import REPORT_DAY
+from lotscope.operators import crawl_log, extract, graph, ingest
+from lotscope.plans import CRAWL_RADIUS, CRAWL_ZIP, REPORT_DAY
 from lotscope.sources.tables import (
     TableStore,
     cluster_for_partitioned_write,
     read_table,
     run_folder,
+    shared_folder,
 )
 
 # Ordering of a crawl run's observations: day, then the card's page and position.
@@ -306,6 +307,32 @@ def scrape_run_price_history(spark: SparkSession, root: str) -> DataFrame:
     return _crawl(spark, root)[1]
 
 
+def fetch_queue(
+    spark: SparkSession,
+    root: str,
+    as_of: str = REPORT_DAY,
+    zip_code: str = CRAWL_ZIP,
+    radius: int = CRAWL_RADIUS,
+    folder: str | None = None,
+) -> DataFrame:
+    """The pages that the day's crawl still has to fetch, after ingesting what it has.
+
+    With the ``folder`` of a running cycle, the listings are those stored there, and
+    nothing is ingested anew.
+    """
+    shared_folder(spark)
+    raw = _table(spark, root, "raw_pages")
+    listings = TableStore(spark, folder).read("listings", schemas.LISTINGS) if folder else scrape_run_listings(spark, root)
+    day_pages = raw.filter(F.col("observed_on") == F.lit(as_of).cast("date"))
+    cards = extract.dedupe_cards(extract.extract_cards(extract.search_pages(day_pages)))
+    frontier = extract.new_listing_frontier(cards, listings).select("url").checkpoint()
+    # Only the detail pages of new adverts are parsed, to see whether they tell a VIN.
+    details = extract.detail_pages(day_pages).join(frontier.distinct(), "url", "left_semi")
+    plan = crawl_log.search_plan(_table(spark, root, "search_targets"), zip_code=zip_code, radius=radius)
+    stale = ingest.stale_listings(listings, as_of)
+    return crawl_log.fetch_queue(plan, frontier, stale, day_pages, extract.detail_fields(details))
+
+
 # -- verification run -------------------------------------------------------------
 
 

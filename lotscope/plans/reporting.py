@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope import schemas
-from lotscope.operators import clean, reports
+from lotscope.operators import backfill, clean, reports
+from lotscope.operators import fair_price as pricing
 from lotscope.plans import REPORT_DAY
 from lotscope.sources.tables import TableStore, read_table, run_folder, shared_folder
 
@@ -165,6 +166,25 @@ def deal_alerts(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> Data
     )
 
 
+def deal_alert_backfill(
+    spark: SparkSession,
+    root: str,
+    factor: float = reports.ALERT_FACTOR,
+    models: list[str] | None = None,
+    scope: str = "all",
+    years: list[str] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Write the deal alerts of every past day as they stood then, from the observation log.
+
+    They go to a new version of the table ``deal_alerts_by_day`` in ``folder``.
+    """
+    shared_folder(spark)
+    store = TableStore(spark, folder or run_folder(spark, "alert-backfill"))
+    alerts = backfill.past_deal_alerts(read_table(spark, root, "observations"), factor, models, scope, years)
+    return spark.read.schema(alerts.schema).parquet(store.write("deal_alerts_by_day", alerts))
+
+
 # -- arrivals, sales, summaries ----------------------------------------------
 
 
@@ -231,6 +251,11 @@ def cohort_price_trend_filtered(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_trend(_history(spark, root), view)
 
 
+def fair_price(spark: SparkSession, root: str) -> DataFrame:
+    """What each vehicle should cost by the prices of all others, and how far below that it is offered."""
+    return pricing.fair_price(_listings(spark, root))
+
+
 def approx_model_trim_counts(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct vehicles per year, make, model and trim."""
     return reports.approx_model_trim_counts(

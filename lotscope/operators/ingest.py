@@ -70,11 +70,10 @@ def summarize_observations(
     )
 
 
-def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The summary of the union of the observations behind ``a`` and ``b``."""
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """The summary of all observations behind the summaries in ``parts``."""
     return (
-        a.unionByName(b)
-        .groupBy("vin")
+        parts.groupBy("vin")
         .agg(
             F.min("first_obs").alias("first_obs"),
             F.max("last_obs").alias("last_obs"),

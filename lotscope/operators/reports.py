@@ -84,7 +84,8 @@ def filter_options(cleaned: DataFrame, default_models: int = 4) -> DataFrame:
 # -- price history ----------------------------------------------------------
 
 
-def _newest_first(history: DataFrame, keep: int) -> DataFrame:
+def newest_prices(history: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` newest rows per VIN (latest date, then highest id), numbered in ``_rank``."""
     window = Window.partitionBy("vin").orderBy(F.col("date").desc(), F.col("id").desc())
     return history.withColumn("_rank", F.row_number().over(window)).filter(
         F.col("_rank") <= keep
@@ -93,19 +94,19 @@ def _newest_first(history: DataFrame, keep: int) -> DataFrame:
 
 def latest_prices(history: DataFrame) -> DataFrame:
     """The newest row per VIN (latest date, then highest id)."""
-    return _newest_first(history, 1).select("vin", "date", "price", "id")
+    return newest_prices(history, 1).select("vin", "date", "price", "id")
 
 
 def previous_prices(history: DataFrame) -> DataFrame:
     """The second-newest row per VIN; VINs with one row give nothing."""
     return (
-        _newest_first(history, 2).filter(F.col("_rank") == 2).select("vin", "date", "price", "id")
+        newest_prices(history, 2).filter(F.col("_rank") == 2).select("vin", "date", "price", "id")
     )
 
 
 def price_drops(history: DataFrame) -> DataFrame:
     """VINs whose latest price is strictly below the previous one."""
-    top = _newest_first(history, 2)
+    top = newest_prices(history, 2)
     rank = F.col("_rank")
     pairs = top.groupBy("vin").agg(
         F.max(F.when(rank == 1, F.col("date"))).alias("date_latest"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotscope import schemas
 from lotscope.operators import crawl_log
 from lotscope.sources.tables import TableStore, read_table, run_folder, stream_table
-from lotscope.streaming import crawl_logs, ingest, pages
+from lotscope.streaming import crawl_logs, ingest, pages, prices
 
 
 def page_cards_job(
@@ -38,27 +38,35 @@ def ingest_job(
     """Run the continuous ingest over ``root``'s observations into ``folder``."""
     store = TableStore(spark, f"{folder}/tables")
     query = ingest.stream_ingest(
-        stream_table(spark, root, "observations", max_files_per_trigger=max_files_per_trigger),
-        read_table(spark, root, "listings"),
-        read_table(spark, root, "price_history"),
-        store,
-        f"{folder}/checkpoint",
+        stream_table(spark, root, "observations", max_files_per_trigger=max_files_per_trigger), store, f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    if store.latest_version("listings") is None:  # no observations yet: nothing changed
-        store.write("listings", read_table(spark, root, "listings"))
     return store
 
 
-def stream_ingest_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Listings maintained by the streaming ingest after all observations."""
-    return ingest.current_listings(ingest_job(spark, root, run_folder(spark, "stream-ingest")))
+def stream_ingest_listings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Listings after all observations that have arrived; with a ``folder``, runs go on from the last one."""
+    store = ingest_job(spark, root, folder or run_folder(spark, "stream-ingest"))
+    return ingest.current_listings(store, read_table(spark, root, "listings"))
 
 
-def stream_ingest_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Daily price rows added by the streaming ingest after all observations."""
-    store = ingest_job(spark, root, run_folder(spark, "stream-ingest"))
-    return ingest.current_added_prices(store)
+def stream_ingest_price_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Daily price rows that the observations add; with a ``folder``, runs go on from the last one."""
+    store = ingest_job(spark, root, folder or run_folder(spark, "stream-ingest"))
+    return ingest.current_added_prices(store, read_table(spark, root, "price_history"))
+
+
+def price_summary_job(spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Fold ``root``'s new price rows into the summary kept in ``folder``; return the summary."""
+    store = TableStore(spark, f"{folder}/tables")
+    rows = stream_table(spark, root, "price_history", max_files_per_trigger=max_files_per_trigger)
+    prices.stream_price_summary(rows, store, f"{folder}/checkpoint").awaitTermination()
+    return prices.price_facts(prices.price_summary(store).read())
+
+
+def stream_price_summary(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Each vehicle's newest, lowest and highest prices, kept up to date from new rows alone."""
+    return price_summary_job(spark, root, folder or run_folder(spark, "stream-prices"))
 
 
 def fetch_totals_job(

@@ -162,6 +162,10 @@ class TableStore:
                 found.append((int(match.group(1)), name))
         return sorted(found)
 
+    def versions(self, table: str) -> dict[int, str]:
+        """Path of each committed version by number; of repeated ones, any."""
+        return {number: f"{self.folder}/{table}/{name}" for number, name in self._committed(table)}
+
     def latest_version(self, table: str, before: int | None = None) -> int | None:
         versions = [v for v, _ in self._committed(table) if before is None or v < before]
         return versions[-1] if versions else None

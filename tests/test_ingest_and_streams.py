@@ -12,11 +12,13 @@ import os
 from pyspark.sql import functions as F
 
 from lotscope import schemas
-from lotscope.operators import crawl_log, ingest
+from lotscope.operators import crawl_log, ingest, reports
 from lotscope.plans import streams
 from lotscope.sources.tables import TableStore, read_table
 from lotscope.streaming import ingest as stream_ingest
-from tests.helpers import spark_rows
+from lotscope.streaming import prices
+from lotscope.streaming.parts import MergedParts
+from tests.helpers import canon_rows, spark_rows
 
 
 def _copy_table(spark, src_root, name, dst_root):
@@ -74,13 +76,54 @@ def test_stream_ingest_equals_batch_after_restart(spark, data_dir, scratch_dir):
     conformed = ingest.conform_observations(observations)
     expected_listings = ingest.upsert_listings(listings, conformed)
     expected_prices = ingest.append_price_history(history, conformed)
-    assert spark_rows(stream_ingest.current_listings(store)) == spark_rows(expected_listings)
-    got_prices = stream_ingest.current_added_prices(store).select("vin", "date", "price", "id")
+    assert spark_rows(stream_ingest.current_listings(store, listings)) == spark_rows(expected_listings)
+    got_prices = stream_ingest.current_added_prices(store, history).select("vin", "date", "price", "id")
     assert spark_rows(got_prices) == spark_rows(expected_prices)
     quarantined = stream_ingest.current_quarantine(store)
     assert spark_rows(quarantined) == spark_rows(ingest.rejected_observations(observations))
 
 
+def test_price_summary_equals_history_after_restart(spark, data_dir, scratch_dir):
+    root, job = f"{scratch_dir}/tables", f"{scratch_dir}/job"
+    history = read_table(spark, f"{data_dir}/odd", "price_history")
+    # Files hold all days mixed.  With 10 batches, the first eight are also merged into one part.
+    files = _split_into_files(history, root, 10, "id")
+    for some in (files[:3], files[3:]):
+        for rows in some:
+            rows.coalesce(1).write.mode("append").parquet(f"{root}/price_history.parquet")
+        summary = streams.price_summary_job(spark, root, job, max_files_per_trigger=1)
+    parts = prices.price_summary(TableStore(spark, f"{job}/tables"))
+    assert [path.split("/")[-2] for path in parts.paths()] == ["price_summary"] * 2 + ["price_summary-merged-1"]
+
+    by_vin = {}
+    for r in history.collect():
+        by_vin.setdefault(r.vin, []).append(r)
+    expected = []
+    for vin, rows in by_vin.items():
+        rows.sort(key=lambda r: (r.date, r.id), reverse=True)
+        lowest = min((r.price, r.date) for r in rows)
+        before = (rows[1].date, rows[1].price) if len(rows) > 1 else (None, None)
+        dropped = len(rows) > 1 and rows[0].price < rows[1].price
+        expected.append((vin, len(rows), rows[0].date, rows[0].price, *before, *lowest, max(r.price for r in rows), dropped))
+    assert spark_rows(summary) == canon_rows(expected)
+    assert spark_rows(prices.price_drops(parts.read())) == spark_rows(reports.price_drops(history))
+
+
+def test_parts_cover_every_batch_once(spark, scratch_dir):
+    def merge(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    schema = spark.createDataFrame([], "key long, n long").schema
+    parts = MergedParts(TableStore(spark, scratch_dir), "sums", schema, merge, fan=2)
+    assert parts.read().count() == 0
+    for batch in range(7):
+        for _ in range(1 + (batch == 3)):  # one batch is replayed
+            parts.add(spark.createDataFrame([(0, 10**batch)], schema), batch)
+        assert parts.read().first().n == int("1" * (batch + 1))
+    assert len(parts.paths()) == 3  # of four, two and one batches
+    assert parts.read(upto=4).first().n == 11111
+
+
 def test_stream_page_cards_equals_batch(spark, data_dir, scratch_dir):
     src = f"{data_dir}/odd"
     root = f"{scratch_dir}/tables"
@@ -192,15 +235,15 @@ def test_replayed_micro_batch_counts_once(spark, data_dir, scratch_dir):
     observations = read_table(spark, root, "observations")
     first, second = _split_into_files(observations, scratch_dir, 2, "seq")
     store = TableStore(spark, f"{scratch_dir}/state")
-    stream_ingest.fold_batch(first, 0, store, listings, history)
-    stream_ingest.fold_batch(second, 1, store, listings, history)
+    stream_ingest.fold_batch(first, 0, store)
+    stream_ingest.fold_batch(second, 1, store)
     # A restart re-runs batch 1 after it had already written its state.
-    stream_ingest.fold_batch(second, 1, store, listings, history)
+    stream_ingest.fold_batch(second, 1, store)
     # An interrupted later attempt leaves a folder without a commit marker.
-    partial = f"{scratch_dir}/state/listings/version-000000000002-deadbeef"
+    partial = f"{scratch_dir}/state/obs_summary/version-000000000002-deadbeef"
     second.limit(5).write.parquet(partial)
     os.remove(f"{partial}/_SUCCESS")
     conformed = ingest.conform_observations(observations)
-    assert spark_rows(stream_ingest.current_listings(store)) == spark_rows(
+    assert spark_rows(stream_ingest.current_listings(store, listings)) == spark_rows(
         ingest.upsert_listings(listings, conformed)
     )

@@ -136,3 +136,13 @@ def classify_title(title: Column, rules: list[TitleFamily] | None = None) -> dic
         "model": title_model(title, rules),
         "trim": title_trim(title, rules),
     }
+
+
+def in_known_family(rules: list[TitleFamily] | None = None) -> Column:
+    """Whether ``model`` and ``trim`` are labels of the rules rather than an unrecognised title.
+
+    The rules and ``YEAR_ORDER`` bound the number of such cohorts.
+    """
+    families = rules or DEFAULT_TITLE_RULES
+    trims = {rule.label for f in families for rule in f.trims} | {f.default_trim for f in families if f.default_trim}
+    return F.col("model").isin(sorted({f.model for f in families})) & F.col("trim").isin(sorted(trims))

@@ -3,8 +3,8 @@
 A *cohort* is ``(year, model, trim)``.  Missing MSRPs are imputed from the
 cohort's mean MSRP, missing prices from the implied MSRP, and the discount is
 the gap between them.  The cohort mean is an aggregate joined back on the
-cohort key: partial aggregation keeps a hot cohort cheap, and adaptive
-execution broadcasts the cohort table only when its measured size is small.
+cohort key.  Few cohorts of known families hold most vehicles, so each is dealt
+over several join keys.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotscope import schemas
-from lotscope.functions.titles import TitleFamily, classify_title
+from lotscope.functions.titles import TitleFamily, classify_title, in_known_family
 
 COHORT = ["year", "model", "trim"]
+#: Join keys over which the vehicles of one cohort are dealt.
+SHARES = 32
 
 
 def classify_titles(listings: DataFrame, rules: list[TitleFamily] | None = None) -> DataFrame:
@@ -46,12 +48,26 @@ def cohort_avg_msrp(classified: DataFrame) -> DataFrame:
     )
 
 
-def impute_prices(classified: DataFrame) -> DataFrame:
+def deal_shares(classified: DataFrame, rules: list[TitleFamily] | None = None) -> DataFrame:
+    """Add ``_share``, which deals the vehicles of a large cohort over several join keys.
+
+    Only cohorts of known families are dealt out: as the rules bound their number, so is
+    that of the copies their means need.  Vehicles without a full cohort match nothing and
+    are dealt out too, lest they all meet in one task.
+    """
+    full = F.col("year").isNotNull() & F.col("model").isNotNull() & F.col("trim").isNotNull()
+    alone = full & ~in_known_family(rules)
+    share = F.pmod(F.xxhash64("vin"), F.lit(SHARES)).cast("int")
+    return classified.withColumn("_share", F.when(alone, 0).otherwise(share))
+
+
+def impute_prices(classified: DataFrame, rules: list[TitleFamily] | None = None) -> DataFrame:
     """Add ``avg_msrp``, ``implied_msrp``, ``implied_price``, ``discount``, ``discount_rate``.
 
     A row with any NULL cohort key gets no cohort mean (the join is a plain
     equi-join).  A row with no price but an implied MSRP has discount 0.
     """
+    shares = F.when(in_known_family(rules), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
     means = (
         classified.filter(
             F.col("msrp").isNotNull()
@@ -61,8 +77,9 @@ def impute_prices(classified: DataFrame) -> DataFrame:
         )
         .groupBy(*COHORT)
         .agg(F.avg("msrp").alias("avg_msrp"))
+        .withColumn("_share", F.explode(shares))
     )
-    joined = classified.join(means, on=COHORT, how="left")
+    joined = deal_shares(classified, rules).join(means, on=[*COHORT, "_share"], how="left").drop("_share")
     implied_msrp = F.coalesce(F.col("msrp").cast("double"), F.col("avg_msrp"))
     implied_price = F.coalesce(F.col("price").cast("double"), F.col("implied_msrp"))
     discount = F.col("implied_msrp") - F.col("implied_price")
@@ -80,5 +97,5 @@ def impute_prices(classified: DataFrame) -> DataFrame:
 def cleaned_listings(listings: DataFrame, rules: list[TitleFamily] | None = None) -> DataFrame:
     """The 29-column cleaned table: one row per listing, every status kept."""
     base = listings.select(*schemas.LISTING_COLUMNS)
-    enriched = impute_prices(days_on_market(classify_titles(base, rules)))
+    enriched = impute_prices(days_on_market(classify_titles(base, rules)), rules)
     return enriched.select(*schemas.CLEANED_COLUMNS)

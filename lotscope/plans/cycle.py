@@ -1,17 +1,25 @@
 """The whole daily cycle, with tables that last from one run to the next.
 
-A cycle folder holds the listings as its newest version and the price rows added so far.
-The base tables are read until the first day is stored, and are never copied or changed.
+A cycle folder holds the listings as its newest version, the price rows that each step
+added, and a summary of each vehicle's prices.  The base tables are read until the first
+day is stored, and are never copied or changed.
+
+Each day has two steps, ingest and verification.  A step is done once its listings are
+stored, which comes last.  A run that was interrupted repeats only the open step, from the
+tables before it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope import schemas
 from lotscope.plans import REPORT_DAY, ingest_runs, reporting
-from lotscope.sources.tables import TableStore, path_exists, read_table, run_folder
+from lotscope.sources.tables import TableStore, read_table, run_folder
+from lotscope.streaming import prices
 
 
 def stored_listings(store: TableStore, base: DataFrame) -> DataFrame:
@@ -21,30 +29,31 @@ def stored_listings(store: TableStore, base: DataFrame) -> DataFrame:
     return store.read("listings", schemas.LISTINGS)
 
 
-def stored_history(store: TableStore, base: DataFrame) -> DataFrame:
-    """The base price history and every row added since."""
-    path = f"{store.folder}/price_history_added"
-    if not path_exists(store.spark, path):
-        return base
-    added = store.spark.read.schema(schemas.PRICE_HISTORY).parquet(path)
-    return base.unionByName(added.select(*base.columns))
+def stored_history(store: TableStore, base: DataFrame, without: int | None = None) -> DataFrame:
+    """The base price history and every row added since, but for those of one step."""
+    return base.unionByName(store.read_parts("price_history_added", schemas.PRICE_HISTORY, without=without))
 
 
 def run_days(raw_pages: DataFrame, listings: DataFrame, history: DataFrame, store: TableStore) -> str:
     """Ingest and verify each crawled day in turn; returns the last day.
 
     Each step reads what the one before stored, so an advert that is new on one day is
-    known on the next.  A later run with the same folder goes on from there.
+    known on the next.  A later run with the same folder goes on from there: steps that
+    are done are left out.
     """
     days = [r[0] for r in raw_pages.select("observed_on").distinct().orderBy("observed_on").collect()]
+    summary = prices.price_summary(store)
+    if 0 not in store.versions(summary.table):
+        summary.add(prices.summarize_prices(history), 0)
     for day in days:
         pages = raw_pages.filter(F.col("observed_on") == F.lit(day))
-        ingest_runs.run_crawl_ingest(
-            pages, stored_listings(store, listings), stored_history(store, history), store
-        )
-        ingest_runs.run_verification(
-            pages, stored_listings(store, listings), stored_history(store, history), store, str(day)
-        )
+        for step, run, options in (
+            (2 * day.toordinal(), ingest_runs.run_crawl_ingest, {}),
+            (2 * day.toordinal() + 1, ingest_runs.run_verification, {"as_of": str(day)}),
+        ):
+            if step not in store.steps("listings"):
+                known = stored_history(store, history, without=step)
+                run(pages, stored_listings(store, listings), known, store, step=step, summary=summary, **options)
     return str(days[-1]) if days else REPORT_DAY
 
 
@@ -58,11 +67,13 @@ def crawl_cycle_run(spark: SparkSession, root: str, folder: str | None = None) -
     base_listings, base_history = (read_table(spark, root, t) for t in ("listings", "price_history"))
     day = run_days(read_table(spark, root, "raw_pages"), base_listings, base_history, store)
     history = stored_history(store, base_history)
-    alerts = reporting.publish_daily_reports(stored_listings(store, base_listings), history, store, day)
-    prices = history.groupBy("vin").agg(F.count(F.lit(1)).alias("n_prices"))
+    summary = prices.price_summary(store).read()
+    alerts = reporting.publish_daily_reports(
+        stored_listings(store, base_listings), history, store, day, drops=prices.price_drops(summary)
+    )
     return (
         store.read("cleaned_listings", schemas.CLEANED_LISTINGS)
-        .join(prices, "vin", "left")
+        .join(summary.select("vin", "n_prices"), "vin", "left")
         .join(alerts.select("vin", "alert_type"), "vin", "left")
         .select(
             "vin", "price", "first_seen", "last_seen", "status",

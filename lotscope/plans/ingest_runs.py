@@ -35,6 +35,8 @@ from lotscope.sources.tables import (
     run_folder,
     shared_folder,
 )
+from lotscope.streaming.parts import MergedParts
+from lotscope.streaming.prices import summarize_prices
 
 # Ordering of a crawl run's observations: day, then the card's page and position.
 RUN_ORDER = ("observed_on", "card_page_id", "card_position")
@@ -249,11 +251,14 @@ def run_crawl_ingest(
     history: DataFrame,
     store: TableStore,
     site_root: str = extract.DEFAULT_SITE_ROOT,
+    step: int = 0,
+    summary: MergedParts | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge one crawl's pages into the tables; returns (listings, added prices).
 
-    Writes ``cards``, ``observations``, ``quarantine``, a new ``listings``
-    version and the appended ``price_history_added`` rows under ``store``.
+    Writes ``cards``, ``observations``, ``quarantine``, the added prices and, last of all, a
+    new ``listings`` version under ``store``.  The prices are kept by ``step``, so a step
+    that was interrupted can be repeated: until its listings are stored, nothing counts.
     """
     spark = raw_pages.sparkSession
     cards_path = store.write(
@@ -274,17 +279,23 @@ def run_crawl_ingest(
     added = with_new_ids(
         days.join(history.select("vin", "date"), on=["vin", "date"], how="left_anti"), history
     ).select("vin", "date", "price", "id")
-    paths = store.write_all(
-        {
-            "quarantine": quarantine,
-            "listings": ingest.upsert_listings(listings, observed, RUN_ORDER),
-        }
-    )
-    added = append_history(added, f"{store.folder}/price_history_added")
-    return (
-        spark.read.schema(schemas.LISTINGS).parquet(paths["listings"]),
-        added.select("vin", "date", "price", "id"),
-    )
+    store.write("quarantine", quarantine)
+    return store_step(store, step, added, ingest.upsert_listings(listings, observed, RUN_ORDER), summary)
+
+
+def store_step(
+    store: TableStore, step: int, added: DataFrame, listings: DataFrame, summary: MergedParts | None
+) -> tuple[DataFrame, DataFrame]:
+    """Store the price rows that a step adds, then the listings it leaves; returns (listings, prices).
+
+    A running price ``summary`` gets the new rows as its next part.
+    """
+    prices_path = store.write("price_history_added", added.select(*schemas.PRICE_HISTORY.fieldNames()), version=step)
+    new_prices = store.spark.read.schema(schemas.PRICE_HISTORY).parquet(prices_path)
+    if summary:
+        summary.add(summarize_prices(new_prices), 1 + len(store.steps("listings")))
+    listings_path = store.write("listings", listings, step=step)
+    return store.spark.read.schema(schemas.LISTINGS).parquet(listings_path), new_prices.select("vin", "date", "price", "id")
 
 
 def _crawl(spark: SparkSession, root: str):
@@ -365,20 +376,15 @@ def run_verification(
     history: DataFrame,
     store: TableStore,
     as_of: str = REPORT_DAY,
+    step: int = 1,
+    summary: MergedParts | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Re-check stale listings; returns (new listings, appended price rows)."""
+    """Re-check stale listings; returns (new listings, appended price rows), stored as by an ingest."""
     spark = raw_pages.sparkSession
     outcomes_path = store.write("outcomes", _outcomes(raw_pages, listings, as_of))
     outcomes = spark.read.parquet(outcomes_path)
-    listings_path = store.write("listings", ingest.apply_verification(listings, outcomes))
-    added = with_new_ids(ingest.verified_price_rows(outcomes, history, as_of), history).select(
-        "vin", "date", "price", "id"
-    )
-    added = append_history(added, f"{store.folder}/price_history_added")
-    return (
-        spark.read.schema(schemas.LISTINGS).parquet(listings_path),
-        added.select("vin", "date", "price", "id"),
-    )
+    added = with_new_ids(ingest.verified_price_rows(outcomes, history, as_of), history)
+    return store_step(store, step, added, ingest.apply_verification(listings, outcomes), summary)
 
 
 def _verify(spark: SparkSession, root: str):

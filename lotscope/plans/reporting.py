@@ -306,6 +306,7 @@ def report_tables(
     models: list[str] | None = None,
     scope: str = "all",
     years: list[str] | None = None,
+    drops: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The report tables of one day over the chosen models, scope and years.
 
@@ -314,7 +315,7 @@ def report_tables(
     """
     view = reports.filter_listings(cleaned, models, scope, years)
     fresh = reports.new_listing_alerts(view, as_of, factor)
-    enriched = reports.enrich_price_drops(reports.price_drops(history), cleaned)
+    enriched = reports.enrich_price_drops(drops or reports.price_drops(history), cleaned)
     dropped = reports.price_drop_alerts(enriched, view, factor)
     return {
         "deal_alerts": reports.deal_alerts(reports.combined_alerts(fresh, dropped)),

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from lotscope import schemas
 
-_VERSION = re.compile(r"^version-(\d{12})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^version-(\d{12})-[0-9a-f]{8}(?:-step-(\d+))?$")
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -166,6 +166,11 @@ class TableStore:
         """Path of each committed version by number; of repeated ones, any."""
         return {number: f"{self.folder}/{table}/{name}" for number, name in self._committed(table)}
 
+    def steps(self, table: str) -> set[int]:
+        """The steps whose versions of ``table`` are committed."""
+        found = (_VERSION.match(name).group(2) for _, name in self._committed(table))
+        return {int(step) for step in found if step}
+
     def latest_version(self, table: str, before: int | None = None) -> int | None:
         versions = [v for v, _ in self._committed(table) if before is None or v < before]
         return versions[-1] if versions else None
@@ -187,15 +192,15 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read_parts(
-        self, table: str, schema: StructType, upto: int | None = None
+        self, table: str, schema: StructType, upto: int | None = None, without: int | None = None
     ) -> DataFrame:
-        """Union of every committed version up to ``upto`` (one folder per number).
+        """Union of every committed version up to ``upto`` but ``without`` (one folder per number).
 
         Used for append-style tables whose versions each hold one batch.
         """
         chosen: dict[int, str] = {}
         for number, name in self._committed(table):
-            if upto is None or number <= upto:
+            if (upto is None or number <= upto) and number != without:
                 chosen[number] = name
         if not chosen:
             return self.spark.createDataFrame([], schema)
@@ -221,12 +226,17 @@ class TableStore:
         version: int | None = None,
         partition_by: list[str] | None = None,
         spread_by: str = "vin",
+        step: int | None = None,
     ) -> str:
-        """Write ``df`` as a new version of ``table`` (optionally partitioned)."""
+        """Write ``df`` as a new version of ``table`` (optionally partitioned).
+
+        ``step`` notes the step of a longer run that wrote it, which ``steps`` then lists.
+        """
         if version is None:
             latest = self.latest_version(table)
             version = 0 if latest is None else latest + 1
-        path = f"{self.folder}/{table}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
+        ending = uuid.uuid4().hex[:8] + (f"-step-{step}" if step is not None else "")
+        path = f"{self.folder}/{table}/version-{version:012d}-{ending}"
         if partition_by:
             df = cluster_for_partitioned_write(df, partition_by, spread_by)
             writer = df.write.mode("errorifexists").partitionBy(*partition_by)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotscope import schemas
 from lotscope.operators import extract, reports
 from lotscope.plans import cycle, ingest_runs, reporting
 from lotscope.sources.tables import TableStore, read_table
+from lotscope.streaming import prices
 from tests.helpers import spark_rows
 
 DAY = dt.date(2025, 6, 30)
@@ -25,14 +27,43 @@ def test_split_runs_go_on_from_the_stored_tables(spark, data_dir, scratch_dir):
         cycle.run_days(pages.filter(F.col("observed_on") == day), listings, history, split)
 
     def tables(store):
-        prices = cycle.stored_history(store, history)
-        assert prices.select("id").distinct().count() == prices.count()
-        return spark_rows(cycle.stored_listings(store, listings)), spark_rows(prices.drop("id"))
+        recorded = cycle.stored_history(store, history)
+        assert recorded.select("id").distinct().count() == recorded.count()
+        return spark_rows(cycle.stored_listings(store, listings)), spark_rows(recorded.drop("id"))
 
-    stored, prices = tables(whole)
-    assert tables(split) == (stored, prices)
+    stored, recorded = tables(whole)
+    assert tables(split) == (stored, recorded)
     assert len(stored) >= listings.count()
-    assert len(prices) > history.count()
+    assert len(recorded) > history.count()
+
+
+def test_interrupted_step_is_repeated(spark, data_dir, scratch_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    pages, listings, history = (read_table(spark, root, t) for t in ("raw_pages", "listings", "price_history"))
+    pages = pages.filter(F.col("observed_on") == "2025-06-30")
+    whole, broken = (TableStore(spark, f"{scratch_dir}/{name}") for name in ("whole", "broken"))
+    cycle.run_days(pages, listings, history, whole)
+
+    def fail_at_listings(table, *args, **options):
+        if table == "listings":
+            raise RuntimeError("stopped between the prices and the listings")
+        return TableStore.write(broken, table, *args, **options)
+
+    monkeypatch.setattr(broken, "write", fail_at_listings)
+    with pytest.raises(RuntimeError):
+        cycle.run_days(pages, listings, history, broken)
+    monkeypatch.undo()
+    for _ in range(2):  # the second time, nothing is left to do
+        cycle.run_days(pages, listings, history, broken)
+        for read in (
+            lambda store: cycle.stored_listings(store, listings),
+            lambda store: cycle.stored_history(store, history).drop("id"),
+            lambda store: prices.price_facts(prices.price_summary(store).read()),
+        ):
+            assert spark_rows(read(broken)) == spark_rows(read(whole))
+    assert len(broken.versions("listings")) == 2
+    summary = prices.price_summary(whole).read()
+    assert spark_rows(prices.price_drops(summary)) == spark_rows(reports.price_drops(cycle.stored_history(whole, history)))
 
 
 def test_reports_of_another_day(spark, data_dir):

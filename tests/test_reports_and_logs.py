@@ -45,6 +45,17 @@ def test_cohort_imputation_and_alert_example(spark):
     assert [r.vin for r in alerts.collect()] == ["1"]
 
 
+def test_hot_and_missing_cohorts_are_dealt_over_join_keys(spark):
+    titles = ["2025 Kia Sportage LX"] * 2000 + [None] * 2000 + [f"2025 Other {i}" for i in range(10)]
+    rows = [dict(vin=str(i), title=t, msrp=30000 if i % 2 else None) for i, t in enumerate(titles)]
+    classified = clean.classify_titles(_listings(spark, rows))
+    keys = clean.deal_shares(classified).groupBy(*clean.COHORT, "_share").count()
+    assert keys.agg(F.max("count")).first()[0] < 200
+    implied = clean.impute_prices(classified).groupBy("title").agg(F.count("implied_msrp").alias("n"))
+    got = {r.title: r.n for r in implied.collect()}
+    assert got[titles[0]] == 2000 and got[None] == 1000
+
+
 def test_removal_ratio_zero_divisors(spark):
     presence = spark.createDataFrame(
         [("v1", "removed", "2025", "M", "T", False),

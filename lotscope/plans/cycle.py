@@ -18,22 +18,11 @@ from pyspark.sql import functions as F
 
 from lotscope import schemas
 from lotscope.plans import REPORT_DAY, ingest_runs, reporting
+from lotscope.plans.ingest_runs import stored_history, stored_listings
 from lotscope.sources.tables import TableStore, read_table, run_folder
 from lotscope.streaming import prices
 
 
-def stored_listings(store: TableStore, base: DataFrame) -> DataFrame:
-    """The listings as the last step left them, or the base table before any."""
-    if store.version_path("listings") is None:
-        return base
-    return store.read("listings", schemas.LISTINGS)
-
-
-def stored_history(store: TableStore, base: DataFrame, without: int | None = None) -> DataFrame:
-    """The base price history and every row added since, but for those of one step."""
-    return base.unionByName(store.read_parts("price_history_added", schemas.PRICE_HISTORY, without=without))
-
-
 def run_days(raw_pages: DataFrame, listings: DataFrame, history: DataFrame, store: TableStore) -> str:
     """Ingest and verify each crawled day in turn; returns the last day.
 

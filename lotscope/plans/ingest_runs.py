@@ -22,6 +22,8 @@ keeps the Python extraction to a single pass and cuts lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ from lotscope.operators import crawl_log, extract, graph, ingest
 from lotscope.plans import CRAWL_RADIUS, CRAWL_ZIP, REPORT_DAY
 from lotscope.sources.tables import (
     TableStore,
-    cluster_for_partitioned_write,
     read_table,
     run_folder,
     shared_folder,
@@ -62,17 +63,21 @@ def _conformed(spark: SparkSession, root: str) -> DataFrame:
     return ingest.conform_observations(_table(spark, root, "observations"))
 
 
-def append_history(rows: DataFrame, path: str) -> DataFrame:
-    """Append price rows to a history folder partitioned by day; return the folder.
+def stored_listings(store: TableStore, base: DataFrame) -> DataFrame:
+    """The listings as the last step left them, or the base table before any."""
+    if store.version_path("listings") is None:
+        return base
+    return store.read("listings", schemas.LISTINGS)
+
+
+def stored_history(store: TableStore, base: DataFrame, without: int | None = None) -> DataFrame:
+    """The base price history and every row added since, but for those of one step."""
+    return base.unionByName(store.read_parts("price_history_added", schemas.PRICE_HISTORY, without=without))
 
-    Day partitions let the daily checks ("is there a row for this vehicle
-    today?") read one partition instead of the whole history.
-    """
-    cluster_for_partitioned_write(
-        rows.select(*schemas.PRICE_HISTORY.fieldNames()), ["date"], "vin"
-    ).write.mode("append").partitionBy("date").parquet(path)
-    history = rows.sparkSession.read.schema(schemas.PRICE_HISTORY).parquet(path)
-    return history.select(*schemas.PRICE_HISTORY.fieldNames())
+
+def next_step(store: TableStore) -> int:
+    """A number for one more step or addition of prices after those in the store."""
+    return 1 + max([*store.steps("listings"), *store.versions("price_history_added")], default=-1)
 
 
 def with_new_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -181,22 +186,26 @@ def rejected_observations(spark: SparkSession, root: str) -> DataFrame:
     return store.read("quarantine", rejected.schema)
 
 
-def upsert_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Listings after merging every observation, written as a new version."""
-    store = TableStore(spark, run_folder(spark, "upsert"))
-    merged = ingest.upsert_listings(_table(spark, root, "listings"), _conformed(spark, root))
-    store.write("listings", merged)
-    return store.read("listings", schemas.LISTINGS)
+def upsert_listings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Listings after merging every observation, written as a new version.
 
+    With a ``folder``, the observations are merged into the listings stored there, if any.
+    """
+    store = TableStore(spark, folder or run_folder(spark, "upsert"))
+    merged = ingest.upsert_listings(stored_listings(store, _table(spark, root, "listings")), _conformed(spark, root))
+    return spark.read.schema(schemas.LISTINGS).parquet(store.write("listings", merged))
 
-def append_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Daily price rows the observations add, appended to a history copy."""
-    folder = run_folder(spark, "history-append")
-    rows = ingest.append_price_history(
-        _table(spark, root, "price_history"), _table(spark, root, "observations")
-    )
-    added = append_history(rows, f"{folder}/price_history_added")
-    return added.select("vin", "date", "price", "id")
+
+def append_price_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Daily price rows the observations add to the history, stored beside it.
+
+    With a ``folder``, rows that earlier runs added there count as history.
+    """
+    store = TableStore(spark, folder or run_folder(spark, "history-append"))
+    history = stored_history(store, _table(spark, root, "price_history"))
+    rows = ingest.append_price_history(history, _table(spark, root, "observations"))
+    path = store.write("price_history_added", rows.select(*schemas.PRICE_HISTORY.fieldNames()), version=next_step(store))
+    return spark.read.schema(schemas.PRICE_HISTORY).parquet(path).select("vin", "date", "price", "id")
 
 
 def stale_listings(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
@@ -298,24 +307,22 @@ def store_step(
     return store.spark.read.schema(schemas.LISTINGS).parquet(listings_path), new_prices.select("vin", "date", "price", "id")
 
 
-def _crawl(spark: SparkSession, root: str):
-    store = TableStore(spark, run_folder(spark, "crawl"))
-    return run_crawl_ingest(
-        _table(spark, root, "raw_pages"),
-        _table(spark, root, "listings"),
-        _table(spark, root, "price_history"),
-        store,
-    )
+def _run(spark: SparkSession, root: str, folder: str | None, job: Callable) -> tuple[DataFrame, DataFrame]:
+    """One ingest or verification over all pages, on the tables stored in ``folder`` or else the base tables."""
+    store = TableStore(spark, folder or run_folder(spark, job.__name__))
+    listings = stored_listings(store, _table(spark, root, "listings"))
+    history = stored_history(store, _table(spark, root, "price_history"))
+    return job(_table(spark, root, "raw_pages"), listings, history, store, step=next_step(store))
 
 
-def scrape_run_listings(spark: SparkSession, root: str) -> DataFrame:
-    """The listings table after one crawl ingest run."""
-    return _crawl(spark, root)[0]
+def scrape_run_listings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The listings table after one crawl ingest run; with a ``folder``, later runs go on from it."""
+    return _run(spark, root, folder, run_crawl_ingest)[0]
 
 
-def scrape_run_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """The price history rows one crawl ingest run appends."""
-    return _crawl(spark, root)[1]
+def scrape_run_price_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The price history rows one crawl ingest run adds; with a ``folder``, later runs go on from them."""
+    return _run(spark, root, folder, run_crawl_ingest)[1]
 
 
 def fetch_queue(
@@ -387,21 +394,11 @@ def run_verification(
     return store_step(store, step, added, ingest.apply_verification(listings, outcomes), summary)
 
 
-def _verify(spark: SparkSession, root: str):
-    store = TableStore(spark, run_folder(spark, "verify"))
-    return run_verification(
-        _table(spark, root, "raw_pages"),
-        _table(spark, root, "listings"),
-        _table(spark, root, "price_history"),
-        store,
-    )
-
-
-def verify_run_listings(spark: SparkSession, root: str) -> DataFrame:
-    """The listings table after one verification run."""
-    return _verify(spark, root)[0]
+def verify_run_listings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The listings table after one verification run; with a ``folder``, later runs go on from it."""
+    return _run(spark, root, folder, run_verification)[0]
 
 
-def verify_run_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """The price history rows one verification run appends."""
-    return _verify(spark, root)[1]
+def verify_run_price_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The price history rows one verification run adds; with a ``folder``, later runs go on from them."""
+    return _run(spark, root, folder, run_verification)[1]

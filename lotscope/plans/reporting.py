@@ -18,6 +18,7 @@ from lotscope import schemas
 from lotscope.operators import backfill, clean, reports
 from lotscope.operators import fair_price as pricing
 from lotscope.plans import REPORT_DAY
+from lotscope.plans.ingest_runs import stored_listings
 from lotscope.sources.tables import TableStore, read_table, run_folder, shared_folder
 
 # Filters of the filtered price-trend report: four models, local scope, one year.
@@ -291,10 +292,13 @@ def refresh_cleaned(listings: DataFrame, store: TableStore) -> DataFrame:
     return store.read("cleaned_listings", schemas.CLEANED_LISTINGS)
 
 
-def refresh_cleaned_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the stored cleaned table from the current listings."""
-    store = TableStore(spark, run_folder(spark, "cleaned"))
-    stored = refresh_cleaned(_listings(spark, root), store)
+def refresh_cleaned_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the cleaned table from the current listings; it replaces the one stored in ``folder``.
+
+    The current listings are those stored in ``folder``, or else the base table.
+    """
+    store = TableStore(spark, folder or run_folder(spark, "cleaned"))
+    stored = refresh_cleaned(stored_listings(store, _listings(spark, root)), store)
     return stored.select("vin", "year", "make", "model", "trim", "implied_price", "discount")
 
 

@@ -66,6 +66,20 @@ def test_interrupted_step_is_repeated(spark, data_dir, scratch_dir, monkeypatch)
     assert spark_rows(prices.price_drops(summary)) == spark_rows(reports.price_drops(cycle.stored_history(whole, history)))
 
 
+def test_single_jobs_go_on_from_a_folder(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    assert ingest_runs.append_price_history(spark, root, scratch_dir).count() > 0
+    assert ingest_runs.append_price_history(spark, root, scratch_dir).count() == 0
+    crawled = ingest_runs.scrape_run_listings(spark, root, scratch_dir)
+    cleaned = reporting.refresh_cleaned_table(spark, root, scratch_dir)
+    assert cleaned.count() == crawled.count() > read_table(spark, root, "listings").count()
+    reporting.refresh_cleaned_table(spark, root, scratch_dir)
+    stored = TableStore(spark, scratch_dir).read("cleaned_listings", schemas.CLEANED_LISTINGS)
+    assert stored.count() == crawled.count()
+    verified = ingest_runs.verify_run_listings(spark, root, scratch_dir)
+    assert verified.filter("status = 'inactive'").count() >= crawled.filter("status = 'inactive'").count()
+
+
 def test_reports_of_another_day(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     earlier = reporting.deal_alerts(spark, root, as_of="2025-06-20").filter("alert_type = 'new listing'")

@@ -22,6 +22,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotscope.llm.bpe import UnitTable, read_text_file
-from lotscope.llm.texts import NOT_SPACE, arrow_map, slices
+from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, slices
 from lotscope.sources.tables import run_folder
 
 MAGIC = b"LSTOKENS"
@@ -159,20 +160,36 @@ class TokenFile:
         return self.ids(int(self.starts[i]), int(self.starts[i + 1]))
 
 
+@lru_cache(maxsize=1)
+def _word_table(spec: str) -> UnitTable:
+    """The ids of all words met so far, kept by a Python worker from task to task."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return UnitTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+#: Signs that always start a token of their own after a letter, and that no special token has.
+_LETTERS = byte_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+_SIGNS = byte_table(b'.,;:!?)"')
+
+
+def _word_spans(piece: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Words between white space, apart from the punctuation that follows them."""
+    starts, ends = piece.spans(NOT_SPACE)
+    cuts = np.flatnonzero(_LETTERS[piece.data[:-1]] & _SIGNS[piece.data[1:]]) + 1
+    cuts = cuts[~np.isin(cuts, piece.bounds)]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+
 def _write_part(spec: str, folder: str, end_id: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        table = UnitTable(encode)
+        table = _word_table(spec)
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.bin"
@@ -182,7 +199,7 @@ def _write_part(spec: str, folder: str, end_id: int, bits: int):
                 if writer is None:
                     file = store.open_output_stream(f"{base}/{name}")
                     writer = TokenFileWriter(file, bits)
-                starts, ends = piece.spans(NOT_SPACE)
+                starts, ends = _word_spans(piece)
                 ids, lengths = table.ids(piece, starts, ends)
                 per_doc = np.bincount(piece.doc_of(starts), weights=lengths, minlength=piece.n).astype(np.int64)
                 ids = np.insert(ids.astype(np.uint32), np.cumsum(per_doc), end_id)

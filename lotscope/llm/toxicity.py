@@ -135,23 +135,26 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_toxicity(
-    examples: DataFrame, unlabelled: DataFrame, prior: float, most_toxic: int = 4000, most_unlabelled: int = 12000
+    docs: DataFrame, toxic_ids: DataFrame, prior: float, most_toxic: int = 4000, most_unlabelled: int = 12000
 ) -> ToxicityModel:
-    """Fit the classifier on a bounded sample of ``text`` rows, chosen by a hash of ``doc_id``.
+    """Fit the classifier on a bounded sample of ``docs``, chosen by a hash of ``doc_id``.
 
-    The sample's features go to the driver: at most ``most_toxic`` and ``most_unlabelled``
-    texts, however large the tables are.
+    ``toxic_ids`` names the confirmed toxic ones.  Samples are chosen from ids alone, so
+    only their texts leave the scan.  Their features go to the driver: at most
+    ``most_toxic`` and ``most_unlabelled`` texts, however large the tables are.
     """
+    ids = docs.select("doc_id")
 
-    def sample(docs: DataFrame, most: int, toxic: bool) -> DataFrame:
-        chosen = docs.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(most)
+    def sample(among: DataFrame, most: int, toxic: bool) -> DataFrame:
+        chosen = among.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(most)
         return docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select(
             F.lit(toxic).alias("toxic"), F.col("text").cast("string").alias("text")
         )
 
     lists: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for docs, most, toxic in ((examples, most_toxic, True), (unlabelled, most_unlabelled, False)):
-        found = arrow_map(sample(docs, most, toxic), _extract, "toxic boolean, features array<int>")
+    toxic_ids = ids.join(toxic_ids, "doc_id", "left_semi")
+    for among, most, toxic in ((toxic_ids, most_toxic, True), (ids, most_unlabelled, False)):
+        found = arrow_map(sample(among, most, toxic), _extract, "toxic boolean, features array<int>")
         for column in found.toArrow()["features"].chunks:
             lists[toxic] += np.split(column.values.to_numpy(), column.offsets.to_numpy()[1:-1]) if len(column) else []
     return fit_toxicity(lists[True], lists[False], prior)
@@ -195,11 +198,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = known.agg(F.avg("toxic")).first()[0]
     texts = docs.select("doc_id", "text").filter(~held_out & F.col("doc_id").isNotNull())
     toxic = known.filter("toxic = 1").select("doc_id").distinct()
-    model = train_toxicity(
-        texts.join(toxic, "doc_id", "left_semi"),
-        texts,
-        prior=min(max(share or 0.01, 0.001), 0.5),
-    )
+    model = train_toxicity(texts, toxic, prior=min(max(share or 0.01, 0.001), 0.5))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.llm.texts import without
+from lotscope.llm.texts import drop_rows
 
 
 def _normalised(docs: DataFrame, *kept: str) -> DataFrame:
@@ -46,6 +46,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
-    Rows without a ``doc_id`` always stay, as nothing tells them apart.
+    Rows without a ``doc_id`` always stay.  Of several texts under one id, each is judged
+    alone.  An empty table stays empty.
     """
-    return without(docs, duplicate_groups(docs).filter("not kept"))
+    return drop_rows(docs, lambda rows: duplicate_groups(rows).filter("not kept"), named_only=True)

@@ -5,7 +5,9 @@
 2. In each band, documents with equal values meet.  They are first compared with the
    smallest of them only, which joins a large group of copies with one comparison for
    each copy.  Documents of one bucket that are still in different groups then go through
-   an exact join on their rarest shingles, so no candidate is skipped.
+   an exact join on their rarest shingles, so no candidate is skipped.  Where very many
+   documents share such a shingle, they are compared in tiles: a task counts the common
+   shingles of all documents of two blocks at once, and only links leave it.
 3. A candidate pair is verified sequentially: after each batch of MinHash values, it is
    dropped when the posterior probability of reaching the similarity falls below
    ``miss``.  Survivors are checked exactly on their full shingle sets.
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, mix, slices, without
+from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, drop_rows, mix, slices
 from lotscope.operators.graph import connected_components
 from lotscope.sources.tables import run_folder
 
@@ -35,6 +37,10 @@ VALUES = ROWS * BANDS
 #: MinHash values compared before each decision.
 STEP = 42
 
+#: Documents that may share a rare shingle before they are compared in tiles, and those of a block.
+FEW = 32
+BLOCK = 1024
+
 _seeds = np.random.Generator(np.random.PCG64(20240501))
 _FACTORS = _seeds.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _seeds.integers(0, 2**32, VALUES, dtype=np.uint32)
@@ -328,8 +334,11 @@ def near_duplicate_groups(
     mixed = rest.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
     rest = stored(rest.join(mixed.select("band"), "band"), "mixed-bands")
     sets = stored(_sets_of(docs, rest.select("doc_id"), width), "mixed-sets")
-    across = _similar_pairs(rest.select("doc_id", "n", "group").distinct(), sets, percent)
-    links = links.unionByName(verified(across, sets, "mixed"))
+    front = stored(_rare_shingles(rest.select("doc_id", "n", "group").distinct(), sets, percent), "rare-shingles")
+    across = _similar_pairs(front.filter(F.col("docs") <= FEW), percent)
+    links = links.unionByName(verified(across, sets, "mixed")).unionByName(
+        stored(_tile_links(front.filter(F.col("docs") > FEW), sets, percent), "tile-links")
+    )
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
 
     classes = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
@@ -342,25 +351,32 @@ def near_duplicate_groups(
     )
 
 
-def _similar_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that can reach the similarity.
+def _rare_shingles(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each document by which a similar one can be found.
 
     Among these documents, the shingles of each are put in order of rarity.  Two sets that
-    are similar enough share one near the front of both, and what follows it in the shorter
-    rest bounds their overlap.  So near copies that each changed too much meet only in
-    what they changed alike, not all with all.
+    are similar enough share one near the front of both.  ``left`` counts a document's
+    shingles from that one on, and ``docs`` the documents that have it.
     """
-    key = sets.schema["doc_id"].simpleString().replace(":", " ")
+    key = sets.schema["doc_id"].simpleString().replace(":", " ", 1)
     shingles = arrow_map(sets.join(docs.select("doc_id"), "doc_id", "left_semi"), _listed, f"{key}, shingle long")
     spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
     order = Window.partitionBy("doc_id").orderBy("docs", "shingle")
-    front = (
+    return (
         shingles.join(spread, "shingle")
         .withColumn("before", F.row_number().over(order) - 1)
         .join(docs, "doc_id")
         .withColumn("left", F.col("n") - F.col("before"))
         .filter((F.col("docs") > 1) & (100 * F.col("left") >= percent * F.col("n")))
+        .drop("before")
     )
+
+
+def _similar_pairs(front: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that share a rare shingle and can reach the similarity.
+
+    What follows the shingle in the shorter rest bounds their overlap.
+    """
     a, b = (
         front.select("shingle", *(F.col(c).alias(f"{new}{end}") for c, new in (("doc_id", ""), ("n", "n_"), ("group", "group_"), ("left", "left_"))))
         for end in ("a", "b")
@@ -373,6 +389,56 @@ def _similar_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _tile_links(front: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among documents that share a shingle with very many others.
+
+    They are dealt into blocks, and each two blocks meet in one task.  So rows grow with
+    documents times blocks, not with pairs.
+    """
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    blocks = F.ceil(F.col("docs") / BLOCK).cast("int")
+    dealt = front.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id"
+    )
+    return (
+        tiles.join(sets, "doc_id").groupBy("shingle", "low", "high").applyInArrow(_compare_all(percent), f"a {kind}, b {kind}").distinct()
+    )
+
+
+def _compare_all(percent: int):
+    """Links that connect all similar documents of a tile: one less than each group has members."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in tile.column("shingles").combine_chunks()]
+        sizes = np.array([len(x) for x in sets])
+        n = len(sets)
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        doc = np.repeat(np.arange(n), sizes)
+        shared = times[column] > 1
+        doc, column = doc[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        doc, column = doc[order], column[order]
+        common = np.zeros((n, n), dtype=np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+            a, b = np.searchsorted(column, [start, start + 1024])
+            held = np.zeros((n, 1024), dtype=np.float32)
+            held[doc[a:b], column[a:b] - start] = 1
+            common += held @ held.T
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        first = np.arange(n)
+        while True:  # each takes the first document that its neighbours know of
+            known = np.minimum(first, np.where(linked, first[None, :], n).min(axis=1))
+            if (known == first).all():
+                break
+            first = known
+        later = np.flatnonzero(first != np.arange(n))
+        ids = tile.column("doc_id")
+        return pa.table([ids.take(pa.array(first[later])), ids.take(pa.array(later))], ["a", "b"])
+
+    return run
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -384,5 +450,9 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` of which one of each near-duplicate group stays."""
-    return without(docs, near_duplicate_groups(docs, width, percent).filter("not kept"))
+    """The rows of ``docs`` of which one of each near-duplicate group stays.
+
+    Null and empty texts and rows without a ``doc_id`` always stay.  Of several texts under
+    one id, each is judged alone.
+    """
+    return drop_rows(docs, lambda rows: near_duplicate_groups(rows, width, percent).filter("not kept"), named_only=True)

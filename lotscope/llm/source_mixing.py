@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, counts_by_doc, slices, without
+from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, counts_by_doc, drop_rows, slices
 from lotscope.sources.tables import run_folder
 
 MARGINS = ("source", "lang", "topic")
@@ -170,5 +170,5 @@ def sampling_rates(
 
 
 def draw_mixture(docs: DataFrame, kept_share: float = 0.7, power: float = 0.7) -> DataFrame:
-    """The drawn rows of ``docs`` with all their columns."""
-    return without(docs, sampling_rates(docs, kept_share, power).filter("not drawn"))
+    """The drawn rows of ``docs`` with all their columns; equal rows are drawn together."""
+    return drop_rows(docs, lambda rows: sampling_rates(rows, kept_share, power).filter("not drawn"))

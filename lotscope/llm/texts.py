@@ -158,7 +158,21 @@ def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without one stay."""
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame], named_only: bool = False) -> DataFrame:
+    """The rows of ``docs`` but those that ``dropped`` finds, with all their columns.
+
+    Rows are told apart by ``doc_id`` and content (text, language and source), so rows that
+    share an id are judged one by one; equal rows stay or go together.  ``dropped`` gets
+    ``docs`` with that identity in place of ``doc_id``, in the order of the ids, and
+    returns the identities to drop in that column.  With ``named_only``, rows without a
+    ``doc_id`` have none and stay.
+    """
+    content = [F.col(c).cast("string") for c in ("text", "lang", "source") if c in docs.columns]
+    row = F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    if named_only:
+        row = F.when(F.col("doc_id").isNotNull(), row)
+    name = "dropped"
+    while name in docs.columns:
+        name += "_"
+    gone = dropped(docs.withColumn("doc_id", row)).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, row == F.col(name), "left_anti")

@@ -258,7 +258,7 @@ def _run_codec(spec: str, decode: bool):
 
         table = UnitTable(encode_units)
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), 1_000_000):
                 starts, ends = _cuts(part, _unsafe_docs(part, codec))
                 ids, lengths = table.ids(part, starts, ends)
                 doc = part.doc_of(starts)

@@ -8,6 +8,7 @@ ASCII, so splitting the bytes equals splitting the characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -152,10 +153,26 @@ def ragged(offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(offsets - (ends - lengths), lengths) + np.arange(total)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where it can tell."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the executors."""
+    """``mapInArrow`` with this package available to the executors.
+
+    Spark keeps idle Python workers, so each task gives back the memory of its tables.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame], named_only: bool = False) -> DataFrame:

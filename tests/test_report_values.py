@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotscope import schemas
 from lotscope.operators import clean, reports
@@ -124,3 +125,29 @@ def test_filter_options_are_ranked_by_code_point(spark):
         ("model", 1, "2x", True), ("model", 2, "A", True), ("model", 3, "b", True), ("model", 4, "c", True),
         ("model", 5, "é", False), ("year", 1, "2024", True), ("year", 2, "2025", True),
     ]
+
+
+def test_dealers_and_their_alerts(spark):
+    view = spark.createDataFrame(
+        [("a", "North", 1000.0, 0.1), ("b", "North", 3000.0, 0.2), ("c", "North", None, None), ("d", "South", 0.0, 0.0), ("e", None, 9.0, 0.9)],
+        "vin string, dealer string, discount double, discount_rate double",
+    )
+    alerts = view.filter("vin IN ('b', 'e')")
+    assert rows_of(reports.dealer_deal_summary(view, alerts)) == canon_rows(
+        [("North", 3, 2000.0, 0.15, 1, 1 / 3), ("South", 1, 0.0, 0.0, 0, 0.0)]
+    )
+
+
+def test_shipping_lowers_the_discount(spark):
+    rows = [
+        ("far", 1000, 800.0, 20000.0, 18000.0, 2000.0),
+        ("here", 0, None, 20000.0, 19000.0, 1000.0),
+        ("unknown", None, None, 20000.0, 19000.0, 1000.0),
+        ("free", 10, 5.0, 0.0, 0.0, 0.0),
+    ]
+    cars = spark.createDataFrame(rows, "vin string, distance long, shipping_cost double, implied_msrp double, implied_price double, discount double")
+    other = {c: F.lit(None).cast("string") for c in ("year", "make", "model", "trim", "dealer", "search_scope")}
+    got = reports.shipping_adjusted_discounts(cars.withColumns(other))
+    assert rows_of(got, "vin", "landed_price", "landed_discount", "landed_discount_rate") == canon_rows(
+        [("far", 18800.0, 1200.0, 0.06), ("here", 19000.0, 1000.0, 0.05), ("unknown", None, None, None), ("free", 5.0, -5.0, None)]
+    )

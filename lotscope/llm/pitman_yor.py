@@ -29,7 +29,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotscope.llm.quality_rules import KIND
 from lotscope.llm.texts import LOWER, NOT_SPACE, Slice, arrow_map, mix, ragged, slices
 from lotscope.llm.toxicity import fold
 from lotscope.sources.tables import run_folder
@@ -44,6 +43,15 @@ BLOCK = 2048
 #: Texts of more characters, and those without a ``doc_id``, are looked up on their own.
 LONG = 65_536
 _KINDS = 32
+#: Letters a-z in either case, then digits, blanks, line breaks, punctuation, other signs
+#: and bytes of non-ASCII characters.
+KIND = np.full(256, 30, dtype=np.int64)
+KIND[97:123] = KIND[65:91] = np.arange(26)
+KIND[48:58] = 26
+KIND[[32, 9]] = 27
+KIND[[10, 11, 12, 13]] = 28
+KIND[[33, 34, 39, 40, 41, 44, 45, 46, 58, 59, 63]] = 29
+KIND[128:] = 31
 #: Different bytes, and different classes of words.
 _BYTES = 256
 #: Kinds told apart in each place before a byte or a word, the nearest first.

@@ -1,46 +1,37 @@
 """Quality rules: plain text statistics and the perplexity under an n-gram model.
 
-The model is counted with Spark over all different texts: 4-grams of 32 kinds of
-characters, one modified Kneser-Ney model for each language.  So the table of one language
-has at most 2**20 entries, whatever the size of the corpus.  It is kept as sorted n-gram
-keys with their log probabilities.  For each language a lower and an upper limit follow
-from the spread of the perplexity over its different texts; texts outside are rejected.
-Copies count once in both, so a text that is repeated often does not set the norm.
+The model is counted with Spark over all different texts: one modified Kneser-Ney model of
+four bytes for each language.  Every byte value counts as itself, in any script.  The
+probabilities are fitted as tables in Spark, and a large model is used in parts: each part
+gives the texts their sums over its own n-grams.  For each language a lower and an upper
+limit follow from the spread of the perplexity over its different texts; texts outside are
+rejected.  Copies count once in both, so a text that is repeated often does not set the norm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, drop_rows, mix, slices
 from lotscope.sources.tables import run_folder
 
 ORDER = 4
-_KINDS = 32
-_SIZE = _KINDS**ORDER
-#: Letters a-z in either case, then digits, blanks, line breaks, punctuation, other signs
-#: and bytes of non-ASCII characters.
-KIND = np.full(256, 30, dtype=np.int64)
-KIND[97:123] = KIND[65:91] = np.arange(26)
-KIND[48:58] = 26
-KIND[[32, 9]] = 27
-KIND[[10, 11, 12, 13]] = 28
-KIND[[33, 34, 39, 40, 41, 44, 45, 46, 58, 59, 63]] = 29
-KIND[128:] = 31
+#: Different bytes.
+_BYTES = 256
+_BREAK = 10
 
 #: Stands for a null language.
 UNNAMED = ""
 #: Bytes of models that the scoring tasks get at once; more are taken in turns.
 MODEL_BYTES = 64_000_000
-#: Expanded tables that a task keeps, 4 MB each.
-_OPEN_TABLES = 16
+_ENTRY_BYTES = 8
+#: N-grams that a counting task holds before it adds them up.
+_WAITING = 3_000_000
 
 #: Least distance of the quartiles of the log perplexity, for languages whose texts are few
 #: or nearly alike.
@@ -51,138 +42,153 @@ _NOT_BREAK = ~byte_table(b"\n")
 
 
 def ngram_keys(part: Slice) -> np.ndarray:
-    """For every byte, its kind and those of the bytes before it, as one number.
+    """For every byte, the byte and those before it, as one number.
 
     Every text is preceded by line breaks.
     """
-    kinds = KIND[part.data]
-    keys = kinds.copy()
+    keys = part.data.astype(np.uint32)
     starts = part.bounds[:-1][part.bounds[:-1] < part.bounds[1:]]
     for back in range(1, ORDER):
-        before = np.full(len(kinds), 28, dtype=np.int64)
-        before[back:] = kinds[:-back]
+        before = np.full(len(keys), _BREAK, dtype=np.uint32)
+        before[back:] = part.data[:-back]
         for i in range(back):
             at = starts + i
-            before[at[at < len(kinds)]] = 28
-        keys += before * _KINDS**back
+            before[at[at < len(keys)]] = _BREAK
+        keys |= before << np.uint32(8 * back)
     return keys
 
 
-@dataclass(frozen=True)
-class NgramModel:
-    """Log probabilities (base 10) of the n-grams found, by ascending key.
-
-    Others have ``spare`` of their context times the ``lower``-order probability.
-    """
-
-    keys: np.ndarray
-    logs: np.ndarray
-    spare: np.ndarray
-    lower: np.ndarray
-
-    def table(self) -> np.ndarray:
-        """One entry for every possible n-gram; 4 MB."""
-        lower = np.tile(self.lower.reshape(-1, _KINDS), (_KINDS, 1))
-        logs = np.log10(self.spare[:, None] * lower).astype(np.float32).reshape(-1)
-        logs[self.keys] = self.logs
-        return logs
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> NgramModel:
-    """Modified Kneser-Ney probabilities of an n-gram's last kind after the others.
-
-    The highest order has its counts, the lower ones the numbers of different kinds before
-    them.  Three discounts for counts of 1, 2 and more follow from the counts of counts.
-    """
-    levels = [np.bincount(keys, weights=counts, minlength=_SIZE)]
-    for order in range(ORDER - 1, 0, -1):
-        levels.append((levels[-1].reshape(_KINDS, -1) > 0).sum(axis=0).astype(float))
-    chance = np.full(_KINDS, 1 / _KINDS)
-    for level in reversed(levels):
-        lower = chance
-        n = [max(1, int((level == i).sum())) for i in range(1, 5)]
-        rest = n[0] / (n[0] + 2 * n[1])
-        cuts = np.array([0.0] + [np.clip(i - (i + 1) * rest * n[i] / n[i - 1], 0.05, i - 0.05) for i in (1, 2, 3)])
-        rows = level.reshape(-1, _KINDS)
-        cut = cuts[np.minimum(rows, 3).astype(int)]
-        total = rows.sum(axis=1, keepdims=True)
-        spare = np.where(total > 0, cut.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-        below = np.tile(lower.reshape(-1, _KINDS), (max(1, len(rows) // max(1, len(lower) // _KINDS)), 1))
-        chance = ((rows - cut) / np.maximum(total, 1) + spare * below).reshape(-1)
-    found = np.flatnonzero(levels[0])
-    return NgramModel(
-        found.astype("<i4"), np.log10(chance[found]).astype("<f4"), spare[:, 0].astype("<f4"), lower.astype("<f4")
-    )
-
-
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of each language, added up over the whole partition."""
-    totals: dict[str | None, np.ndarray] = {}
+    """N-gram counts of each language, added up over many texts."""
+    found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    waiting = 0
     for batch in batches:
         for part in slices(batch.column("text")):
             languages = batch.column("lang").slice(part.first, part.n).fill_null(UNNAMED).dictionary_encode()
-            names = languages.dictionary.to_pylist()
-            of_doc = languages.indices.to_numpy()
             keys = ngram_keys(part)
-            of_byte = np.repeat(of_doc, np.diff(part.bounds))
-            for i, name in enumerate(names):
-                found = np.bincount(keys[of_byte == i], minlength=_SIZE)
-                if name in totals:
-                    totals[name] += found
-                else:
-                    totals[name] = found
-            if len(totals) > 60:
-                yield from _counted(totals)
-                totals.clear()
-    yield from _counted(totals)
-
-
-def _counted(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for name, counts in totals.items():
-        keys = np.flatnonzero(counts)
+            of_byte = np.repeat(languages.indices.to_numpy(), np.diff(part.bounds))
+            for i, name in enumerate(languages.dictionary.to_pylist()):
+                counted = np.unique(keys[of_byte == i], return_counts=True)
+                found.setdefault(name, []).append(counted)
+                waiting += len(counted[0])
+            if waiting > _WAITING:
+                yield from _counted(found)
+                found, waiting = {}, 0
+    yield from _counted(found)
+
+
+def _counted(found: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    for name, lists in found.items():
+        keys, which = np.unique(np.concatenate([keys for keys, _ in lists]), return_inverse=True)
+        counts = np.bincount(which, weights=np.concatenate([n for _, n in lists])).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * len(keys), pa.string()), pa.array(keys.astype(np.int32)), pa.array(counts[keys])],
+            [pa.array([name] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts)],
             ["model", "ngram", "n"],
         )
 
 
-def _fit(rows: pd.DataFrame) -> pd.DataFrame:
-    model = kneser_ney(rows["ngram"].to_numpy(), rows["n"].to_numpy())
-    parts = {name: [getattr(model, name).tobytes()] for name in ("keys", "logs", "spare", "lower")}
-    size = sum(len(x[0]) for x in parts.values())
-    return pd.DataFrame({"model": rows["model"].iloc[:1].tolist(), "size": [size], **parts})
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Modified Kneser-Ney ``chance`` of the last byte of each ``ngram`` after the others.
 
+    The highest order has its counts ``n``, the lower ones the numbers of different bytes
+    before them.  Three discounts for counts of 1, 2 and more follow from the counts of
+    counts of each ``model``.
+    """
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("ngram").bitwiseAND(F.lit(_BYTES**order - 1)).alias("ngram")
+        levels.append(levels[-1].groupBy("model", shorter).agg(F.count(F.lit(1)).alias("n")))
+    # At most one row for each next byte.
+    context = Window.partitionBy("model", F.shiftright("ngram", 8))
+    times = [F.greatest(F.count_if(F.col("n") == i), F.lit(1)) for i in range(1, 5)]
+    rest = times[0] / (times[0] + 2 * times[1])
+    chances = None
+    for order, level in enumerate(reversed(levels), 1):
+        cuts = level.groupBy("model").agg(
+            F.array(
+                *(
+                    F.greatest(F.lit(0.05), F.least(i - (i + 1) * rest * times[i] / times[i - 1], F.lit(i - 0.05)))
+                    for i in (1, 2, 3)
+                )
+            ).alias("cuts")
+        )
+        rows = (
+            level.join(F.broadcast(cuts), "model")
+            .withColumn("cut", F.element_at("cuts", F.least("n", F.lit(3)).cast("int")))
+            .select(
+                "model",
+                "ngram",
+                F.col("ngram").bitwiseAND(F.lit(_BYTES ** (order - 1) - 1)).alias("shorter"),
+                ((F.col("n") - F.col("cut")) / F.sum("n").over(context)).alias("own"),
+                (F.sum("cut").over(context) / F.sum("n").over(context)).alias("spare"),
+            )
+        )
+        if chances is None:
+            rows = rows.withColumn("below", F.lit(1 / _BYTES))
+        else:
+            below = chances.select("model", F.col("ngram").alias("shorter"), F.col("chance").alias("below"))
+            rows = rows.join(below, ["model", "shorter"])
+        chances = rows.select("model", "ngram", (F.col("own") + F.col("spare") * F.col("below")).alias("chance"))
+    return chances
 
-def train_language_models(docs: DataFrame) -> DataFrame:
-    """A row with the n-gram model of each language, counted over all different texts."""
-    counted = arrow_map(docs.select("lang", "text").distinct(), _count_ngrams, "model string, ngram int, n long")
-    path = f"{run_folder(docs.sparkSession, 'quality')}/models"
-    counted.groupBy("model", "ngram").agg(F.sum("n").alias("n")).groupBy("model").applyInPandas(
-        _fit, "model string, size long, keys binary, logs binary, spare binary, lower binary"
-    ).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
 
+def train_language_models(docs: DataFrame, part_bytes: int = MODEL_BYTES) -> DataFrame:
+    """The log probabilities (base 10) of all n-grams of each language, over all different texts.
 
-def model_groups(fitted: DataFrame, limit: int = MODEL_BYTES) -> list[list[str]]:
-    """Languages whose models have about ``limit`` bytes together; one group at least."""
-    groups: list[list[str]] = [[]]
+    A model of over ``part_bytes`` has several parts of about the same size.
+    """
+    spark = docs.sparkSession
+    path = run_folder(spark, "quality")
+    counted = arrow_map(docs.select("lang", "text").distinct(), _count_ngrams, "model string, ngram long, n long")
+    counted.groupBy("model", "ngram").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    parts = counts.groupBy("model").agg(F.ceil(F.count(F.lit(1)) * _ENTRY_BYTES / part_bytes).alias("parts"))
+    kneser_ney(counts).join(F.broadcast(parts), "model").select(
+        "model",
+        F.pmod(F.xxhash64("ngram"), "parts").cast("int").alias("part"),
+        "ngram",
+        F.log10("chance").cast("float").alias("log"),
+    ).write.parquet(f"{path}/models")
+    return spark.read.parquet(f"{path}/models")
+
+
+def model_groups(fitted: DataFrame, limit: int = MODEL_BYTES) -> list[list[tuple[str, int]]]:
+    """Languages and parts of their models that have about ``limit`` bytes together; one at least."""
+    groups: list[list[tuple[str, int]]] = [[]]
     filled = 0
-    for name, size in sorted(tuple(r) for r in fitted.select("model", "size").collect()):
-        if groups[-1] and filled + size > limit:
+    for name, part, n in sorted(tuple(r) for r in fitted.groupBy("model", "part").count().collect()):
+        if groups[-1] and filled + n * _ENTRY_BYTES > limit:
             groups.append([])
             filled = 0
-        groups[-1].append(name)
-        filled += size
+        groups[-1].append((name, part))
+        filled += n * _ENTRY_BYTES
     return groups
 
 
-def load_models(fitted: DataFrame, names: list[str]) -> dict[str, NgramModel]:
+def load_models(fitted: DataFrame, group: list[tuple[str, int]]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams of each language in the group, and their log probabilities."""
+    if not group:
+        return {}
+    wanted = F.broadcast(fitted.sparkSession.createDataFrame(group, "model string, part int"))
+    rows = fitted.join(wanted, ["model", "part"]).select("model", "ngram", "log").toArrow()
+    names = rows["model"].combine_chunks().dictionary_encode()
+    which, keys = names.indices.to_numpy(), rows["ngram"].to_numpy().astype(np.uint32)
+    order = np.lexsort((keys, which))
+    bounds = np.searchsorted(which[order], np.arange(len(names.dictionary) + 1))
+    keys, logs = keys[order], rows["log"].to_numpy()[order]
     return {
-        r.model: NgramModel(np.frombuffer(r["keys"], "<i4"), *(np.frombuffer(r[c], "<f4") for c in ("logs", "spare", "lower")))
-        for r in fitted.filter(F.col("model").isin(names)).collect()
+        name: (keys[start:end], logs[start:end])
+        for name, start, end in zip(names.dictionary.to_pylist(), bounds[:-1], bounds[1:])
     }
 
 
+def log_perplexity(model: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> float:
+    """What the n-grams in ``model`` add to the log perplexity of a text with ``keys``."""
+    known, logs = model
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return -float(np.where(known[at] == keys, logs[at], 0).sum(dtype=np.float64)) / len(keys)
+
+
 def repeated_words(part: Slice, doc: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Per document, the words inside windows of three that occur twice or more in it."""
     if len(words) < 3:
@@ -197,9 +203,8 @@ def repeated_words(part: Slice, doc: np.ndarray, words: np.ndarray) -> np.ndarra
     return np.bincount(doc[covered], minlength=part.n)
 
 
-def _measure(models: dict[str, NgramModel]):
+def _measure(models: dict[str, tuple[np.ndarray, np.ndarray]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch.column("text")):
                 data, n = part.data, part.n
@@ -223,15 +228,9 @@ def _measure(models: dict[str, NgramModel]):
                 names, of_doc = coded.dictionary.to_pylist(), coded.indices.to_numpy()
                 keys = ngram_keys(part)
                 logs = np.zeros(n)
-                # Language by language, so each table is opened once.  Empty texts have none.
-                full = np.flatnonzero(np.diff(part.bounds) > 0)
-                for i in full[np.argsort(of_doc[full], kind="stable")].tolist():
-                    name = names[of_doc[i]]
-                    if name not in tables:
-                        if len(tables) >= _OPEN_TABLES:
-                            tables.clear()
-                        tables[name] = models[name].table()
-                    logs[i] = -tables[name][keys[part.bounds[i] : part.bounds[i + 1]]].mean(dtype=np.float64)
+                # Empty texts have no n-grams.
+                for i in np.flatnonzero(np.diff(part.bounds) > 0).tolist():
+                    logs[i] = log_perplexity(models[names[of_doc[i]]], keys[part.bounds[i] : part.bounds[i + 1]])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(part.first, n),
@@ -268,22 +267,38 @@ def quality_verdicts(docs: DataFrame, below: float = 5.0, above: float = 12.0) -
     )
     fitted = train_language_models(docs)
     first, *later = model_groups(fitted)
-    path = f"{run_folder(spark, 'quality')}/measures"
+    path = run_folder(spark, "quality")
     language = F.coalesce("lang", F.lit(UNNAMED))
     # The first turn also takes languages whose texts are all empty, which have no model.
-    others = [name for names in later for name in names]
+    others = sorted({name for group in later for name, _ in group} - {name for name, _ in first})
     turns = [(first, docs.filter(~language.isin(others)) if others else docs)]
-    turns += [(names, docs.filter(language.isin(names))) for names in later]
-    for names, rows in turns:
+    turns += [(group, docs.filter(language.isin([name for name, _ in group]))) for group in later]
+    for turn, (group, rows) in enumerate(turns):
+        # Each language is measured with the first part of its model; other parts add to its perplexity.
+        begun = {name for earlier, _ in turns[:turn] for name, _ in earlier}
         arrow_map(
             rows,
-            _measure(load_models(fitted, names)),
+            _measure(load_models(fitted, group)),
             f"doc_id {kind}, model string, text_hash long, n_words long, word_chars long, n_symbols long,"
             " n_dup_lines long, n_repeat_words long, log_perplexity double",
         ).withColumn(
             "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-        ).write.mode("append").parquet(path)
-    measures = spark.read.parquet(path)
+        ).withColumns({"turn": F.lit(turn), "added": F.col("model").isin(sorted(begun))}).write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    measures = stored.filter(~F.col("added")).drop("turn", "added")
+    if len({name for group, _ in turns for name, _ in group}) < sum(len(group) for group, _ in turns):
+        added = (
+            stored.filter("added")
+            .groupBy("model", "text_hash", "turn")
+            .agg(F.max("log_perplexity").alias("more"))
+            .groupBy("model", "text_hash")
+            .agg(F.sum("more").alias("more"))
+        )
+        measures = (
+            measures.join(added, ["model", "text_hash"], "left")
+            .withColumn("log_perplexity", F.col("log_perplexity") + F.coalesce("more", F.lit(0.0)))
+            .drop("more")
+        )
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_SPREAD))
     quartiles = (
         measures.filter(~F.col("base_failed"))

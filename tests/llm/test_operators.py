@@ -208,10 +208,29 @@ def test_small_languages_have_their_own_limits(spark, monkeypatch, model_bytes):
     assert len(got) == len(rows) and all(got[i].kept == (text != "") for i, (text, _) in enumerate(rows))
 
 
-def test_ngram_probabilities_add_up_to_one():
-    keys = np.random.default_rng(0).integers(0, 32**4, 5000)
-    table = quality_rules.kneser_ney(*np.unique(keys, return_counts=True)).table()
-    assert np.allclose((10.0**table).reshape(-1, 32).sum(axis=1), 1, atol=1e-3)
+def test_ngram_probabilities_add_up_to_one(spark):
+    rng = np.random.default_rng(0)
+    contexts = np.unique(rng.integers(0, 256**3, 20))
+    keys = (contexts[:, None] * 256 + np.arange(256)).ravel()
+    rows = list(zip(["en"] * len(keys), keys.tolist(), rng.integers(1, 9, len(keys)).tolist()))
+    fitted = quality_rules.kneser_ney(spark.createDataFrame(rows, "model string, ngram long, n long")).toPandas()
+    sums = fitted.groupby(fitted["ngram"] // 256)["chance"].sum()
+    assert len(fitted) == len(keys) and len(sums) == 20 and np.allclose(sums, 1, atol=1e-3)
+
+
+def test_every_script_has_its_own_ngrams(spark, monkeypatch):
+    # The texts are made up; the last one has the letters of the first in random order.
+    texts = made_up_texts("аеиострнлвк", 200, 5)
+    letters = np.random.default_rng(1).permutation(list(texts[0].replace(" ", "")))
+    texts.append(" ".join("".join(letters[i : i + 6]) for i in range(0, len(letters), 6)))
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    whole = by_id(quality_rules.quality_verdicts(docs))
+    assert whole[200].perplexity > 1.05 * max(whole[i].perplexity for i in range(200))
+    # A model in several parts gives the same.
+    for function in (quality_rules.train_language_models, quality_rules.model_groups):
+        monkeypatch.setattr(function, "__defaults__", (1000,))
+    parts = by_id(quality_rules.quality_verdicts(docs))
+    assert len(parts) == 201 and all(parts[i].perplexity == pytest.approx(r.perplexity) for i, r in whole.items())
 
 
 def test_mixing_meets_targets(spark, docs, empty):

@@ -61,42 +61,45 @@ _DETAIL_ARROW = pa.schema(
 )
 
 
-def _cards_from_batches(site_root: str):
-    def split(batches):
+#: Records that a parse task holds before it hands them on.
+RECORDS_HELD = 2_000
+
+
+def _read_pages(records_of, schema: pa.Schema):
+    """Read pages one by one into records of ``schema``, which leave in small batches.
+
+    So a task's memory depends on neither the number of its pages nor that of their records.
+    """
+
+    def read(batches):
+        held = []
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in _CARDS_ARROW.names}
-            for page_id, observed_on, scope, html in zip(
-                cols["page_id"], cols["observed_on"], cols["search_scope"], cols["html"]
-            ):
-                for position, card in enumerate(html_fields.card_fields(html, site_root), 1):
-                    out["page_id"].append(page_id)
-                    out["position"].append(position)
-                    out["observed_on"].append(observed_on)
-                    out["search_scope"].append(scope)
-                    for name, value in zip(html_fields.CARD_FIELDS, card):
-                        out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, schema=_CARDS_ARROW)
-
-    return split
-
-
-def _details_from_batches(batches):
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in _DETAIL_ARROW.names}
-        for page_id, url, observed_on, html in zip(
-            cols["page_id"], cols["url"], cols["observed_on"], cols["html"]
-        ):
-            fields = html_fields.detail_fields(html)
-            if fields is None:
-                continue
-            out["page_id"].append(page_id)
-            out["url"].append(url)
-            out["observed_on"].append(observed_on)
-            for name, value in zip(html_fields.DETAIL_FIELDS, fields):
-                out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=_DETAIL_ARROW)
+            for at in range(batch.num_rows):
+                held.extend(records_of(*(column[at].as_py() for column in batch.columns)))
+                if len(held) >= RECORDS_HELD:
+                    yield _record_batch(held, schema)
+                    held = []
+        yield _record_batch(held, schema)
+
+    return read
+
+
+def _record_batch(records: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*records) if records else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _cards_of_page(site_root: str):
+    def cards(page_id, observed_on, search_scope, html):
+        for position, card in enumerate(html_fields.card_fields(html, site_root), 1):
+            yield page_id, position, observed_on, search_scope, *card
+
+    return cards
+
+
+def _details_of_page(page_id, url, observed_on, html):
+    fields = html_fields.detail_fields(html)
+    return [] if fields is None else [(page_id, url, observed_on, *fields)]
 
 
 #: Input bytes for which one more parse task is worth its start, and those of an ordinary scan task.
@@ -137,14 +140,14 @@ def extract_cards(
     """
     ship_package(pages.sparkSession)
     narrow = _spread(pages.select("page_id", "observed_on", "search_scope", "html"), partitions)
-    return narrow.mapInArrow(_cards_from_batches(site_root), schemas.CARDS)
+    return narrow.mapInArrow(_read_pages(_cards_of_page(site_root), _CARDS_ARROW), schemas.CARDS)
 
 
 def detail_fields(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per non-blank detail page: VIN, mileage, days and price texts, liveness."""
     ship_package(pages.sparkSession)
     narrow = _spread(pages.select("page_id", "url", "observed_on", "html"), partitions)
-    return narrow.mapInArrow(_details_from_batches, schemas.DETAIL_FIELDS)
+    return narrow.mapInArrow(_read_pages(_details_of_page, _DETAIL_ARROW), schemas.DETAIL_FIELDS)
 
 
 def parse_card_values(cards: DataFrame) -> DataFrame:

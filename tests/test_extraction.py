@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import html
 
+import pyarrow as pa
+
 from lotscope import schemas
 from lotscope.operators import extract
 from lotscope.plans.ingest_runs import _assembled
@@ -133,3 +135,24 @@ def test_known_and_frontier_split_the_cards(spark, data_dir):
     assert all_keys.exceptAll(known.union(frontier)).count() == 0
     assembled = _assembled(raw, deduped, listings)
     assert assembled.join(known, ["listing_id", "observed_on"]).count() == 0
+
+
+def test_records_leave_before_all_pages_are_read():
+    page = _page([_card(f"a{i}", "t", "$1", "", "d", "l", None, None) for i in range(50)])
+    names = ["page_id", "observed_on", "search_scope", "html"]
+    taken = []
+
+    def batches():
+        for first in (0, 200):
+            taken.append(first)
+            ids = list(range(first, first + 200))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array([DAY] * 200), pa.array(["local"] * 200), pa.array([page] * 200)], names
+            )
+
+    read = extract._read_pages(extract._cards_of_page(ROOT), extract._CARDS_ARROW)(batches())
+    first = next(read)
+    assert taken == [0] and first.num_rows <= extract.RECORDS_HELD + 50
+    rest = list(read)
+    assert all(b.num_rows <= extract.RECORDS_HELD + 50 for b in rest)
+    assert first.num_rows + sum(b.num_rows for b in rest) == 400 * 50

@@ -253,7 +253,7 @@ def quality_verdicts(docs: DataFrame, below: float = 5.0, above: float = 12.0) -
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``.  ``base_failed`` marks texts with
     fewer than 50 words or with over half of their words in repeated windows of three.
-    Others are kept if their log perplexity is at most ``below`` quartile distances under
+    Others are kept if they have no more symbols than words and their log perplexity is at most ``below`` quartile distances under
     the first and ``above`` over the third quartile of their language, both taken over the
     different texts that did not fail.  The upper limit is wide, as passages in another language
     raise the perplexity of good texts.  Null
@@ -321,7 +321,11 @@ def quality_verdicts(docs: DataFrame, below: float = 5.0, above: float = 12.0) -
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False))).alias("kept"),
+        (
+            ~F.col("base_failed")
+            & (F.col("n_symbols") <= F.col("n_words"))
+            & F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False))
+        ).alias("kept"),
         F.pow(F.lit(10.0), "log_perplexity").alias("perplexity"),
     )
 

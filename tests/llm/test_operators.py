@@ -233,6 +233,13 @@ def test_every_script_has_its_own_ngrams(spark, monkeypatch):
     assert len(parts) == 201 and all(parts[i].perplexity == pytest.approx(r.perplexity) for i, r in whole.items())
 
 
+def test_texts_full_of_symbols_are_rejected(spark):
+    # The texts are made up; a third of them have symbols after each word.
+    rows = [(i, t if i % 3 else t.replace(" ", "$$$ "), "en") for i, t in enumerate(made_up_texts("aeioustrnlm", 60, 4))]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(got) == 60 and all(r.kept == (r.doc_id % 3 > 0) and not r.base_failed for r in got)
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     tokens = np.array([400.0, 100.0, 100.0, 400.0])
     groups, shares = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.6, 0.4]), np.array([0.5, 0.5])]

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from lotscope.session import ship_package
 
-#: Text bytes handled at once; one longer document is still taken whole.
-SLICE_BYTES = 4_000_000
+#: Text bytes handled at once; one longer document is still taken whole.  Every task has
+#: arrays of many times this size.
+SLICE_BYTES = 1_000_000
 
 _U64 = np.uint64
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -240,6 +242,18 @@ def test_texts_full_of_symbols_are_rejected(spark):
     assert len(got) == 60 and all(r.kept == (r.doc_id % 3 > 0) and not r.base_failed for r in got)
 
 
+def test_many_texts_take_little_memory():
+    n = 4_000_000 // len(PROSE)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "text": [PROSE] * n, "lang": ["en"] * n})
+    measure = quality_rules._measure({"en": (np.zeros(1, np.uint32), np.zeros(1, np.float32))})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in measure(iter([batch]))) == n
+        assert tracemalloc.get_traced_memory()[1] < 120_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     tokens = np.array([400.0, 100.0, 100.0, 400.0])
     groups, shares = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.6, 0.4]), np.array([0.5, 0.5])]

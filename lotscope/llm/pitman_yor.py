@@ -1,9 +1,14 @@
-"""A hierarchical Pitman-Yor language model of word classes, words and their spelling.
+"""A hierarchical Pitman-Yor language model of word pairs, word classes, words and their spelling.
 
-A word's class depends on the classes of the two words before it.  Each such context is a
-restaurant whose tables are the customers of the next shorter context, so contexts share
-what their common parent has learnt.  The most frequent words are classes of their own, all
-others are grouped by their last two letters.
+Every word is a context of its own: a restaurant whose customers are the words that follow
+it anywhere in the training texts, with one table for each different one.  What opens a new
+table there comes from a parent that knows classes of words only, and so has something to
+say about pairs that training has not seen.
+
+In that parent, a word's class depends on the classes of the two words before it.  Each such
+context is a restaurant whose tables are the customers of the next shorter context, so
+contexts share what their common parent has learnt.  The most frequent words are classes of
+their own, all others are grouped by their last two letters.
 
 Within its class, a word has the probability that the restaurant of single words gives it.
 That restaurant opens tables for words drawn from a base distribution, which spells them
@@ -15,18 +20,20 @@ all others.  The predictive probabilities of several samples are averaged.  Coun
 seating of words and scoring are Spark jobs.  Contexts are told apart by classes, so their
 tables have at most 2**21 (classes) and 2**23 (spelling) entries and fit everywhere.
 
-A document is scored next to the counts of its own words only: its block of documents
-asks for them, so no task ever holds the whole vocabulary.
+A document is scored next to the counts of its own words and pairs only: its block of
+documents asks for them, so no task ever holds the whole vocabulary.  Pairs are counted
+where they are asked for, in parts by their first word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotscope.llm.texts import LOWER, NOT_SPACE, Slice, arrow_map, mix, ragged, slices
@@ -36,12 +43,19 @@ from lotscope.sources.tables import run_folder
 #: Discounts of the contexts with 0 to 3 bytes or classes, and the strength of all restaurants.
 DISCOUNTS = (0.2, 0.4, 0.6, 0.75)
 STRENGTH = 1.0
+#: Discount of the contexts of one word.
+PAIR_DISCOUNT = 0.8
 SWEEPS = 4
 WORD_SAMPLES = 2
 #: Documents whose words are looked up together.
 BLOCK = 2048
 #: Texts of more characters, and those without a ``doc_id``, are looked up on their own.
 LONG = 65_536
+#: Training tokens whose pairs are counted together, and the least number of such parts.
+PART_TOKENS = 1 << 22
+LEAST_PARTS = 64
+#: Bytes of a packed number.  Words that follow the same word are told apart by as many.
+_WIDTH = 5
 _KINDS = 32
 #: Letters a-z in either case, then digits, blanks, line breaks, punctuation, other signs
 #: and bytes of non-ASCII characters.
@@ -339,65 +353,192 @@ def _count_classes(model: ClassModel):
     return run
 
 
-def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of each block of documents, as far as this partition has it."""
-    waiting: dict[int, list[np.ndarray]] = {}
-    size = 0
+def pack(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, as those of small numbers compress well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :_WIDTH].T.tobytes()
 
-    def ask():
-        for block, lists in waiting.items():
-            keys = np.unique(np.concatenate(lists)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys)], ["block", "hash"])
 
-    for batch in batches:
-        for part in slices(batch.column("text")):
+def unpack(rows: list[bytes]) -> np.ndarray:
+    numbers = np.zeros((sum(map(len, rows)) // _WIDTH, 8), dtype=np.uint8)
+    at = 0
+    for row in rows:
+        places = np.frombuffer(row, dtype=np.uint8).reshape(_WIDTH, -1)
+        numbers[at : at + places.shape[1], :_WIDTH] = places.T
+        at += places.shape[1]
+    return numbers.view(np.uint64).ravel()
+
+
+@dataclass(frozen=True)
+class Parts:
+    """How contexts are dealt to ``number`` parts: by the word's hash.
+
+    The followers of the most frequent words (by ascending hash) go to several parts each.
+    """
+
+    number: int
+    hashes: np.ndarray
+    shares: np.ndarray
+
+    def shares_of(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.ones(len(hashes), dtype=np.int64)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = np.where(self.hashes[at] == hashes, self.shares[at], found)
+        return found
+
+
+class Block(NamedTuple):
+    """Words and pairs of some documents.
+
+    A context is a word with one share of its followers.  ``contexts`` are in the order of
+    their parts, ``pairs`` (the follower's short hash) in that of their contexts.
+    """
+
+    slices: list[tuple[Slice, np.ndarray, np.ndarray]]
+    #: For each token, its place among the different words and that of its pair.
+    word_at: np.ndarray
+    pair_at: np.ndarray
+    #: For each different word, its shares one after another, as places among the contexts.
+    first_share: np.ndarray
+    place: np.ndarray
+    parts: np.ndarray
+    contexts: np.ndarray
+    followers: np.ndarray
+    pairs: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.ChunkedArray, parts: Parts) -> Block:
+        found, tokens = [], []
+        for part in slices(texts):
             starts, ends = part.spans(NOT_SPACE)
-            hashes = part.hashes(starts, ends, lower=True)
-            block = batch.column("block").slice(part.first, part.n).to_numpy()[part.doc_of(starts)]
-            for b in np.unique(batch.column("block").slice(part.first, part.n).to_numpy()).tolist():
-                waiting.setdefault(b, []).append(np.append(np.unique(hashes[block == b]), END))
-                size += len(waiting[b][-1])
-        if size > 3_000_000:
-            yield from ask()
-            waiting, size = {}, 0
-    yield from ask()
-
-
-def _score_block(model: WordModel, groups: ClassModel):
+            symbols = np.full(len(starts) + part.n, END)
+            symbols[np.arange(len(starts)) + part.doc_of(starts)] = part.hashes(starts, ends, lower=True)
+            found.append((part, starts, ends))
+            tokens.append(symbols)
+        tokens = np.concatenate(tokens)
+        words, word_at = np.unique(tokens, return_inverse=True)
+        shares = parts.shares_of(words)
+        first = np.cumsum(shares) - shares
+        share = np.arange(shares.sum()) - np.repeat(first, shares)
+        contexts = np.repeat(words, shares)
+        part_of = (contexts + share.astype(np.uint64)).view(np.int64) % parts.number
+        order = np.argsort(part_of, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        # The end, which is the first word, stands before each document.
+        before = np.append(0, word_at[:-1])
+        short = tokens & np.uint64(2 ** (8 * _WIDTH) - 1)
+        of_share = place[first[before] + (short % shares[before].astype(np.uint64)).astype(np.int64)]
+        pairs, pair_at = np.unique(of_share.astype(np.uint64) << np.uint64(8 * _WIDTH) | short, return_inverse=True)
+        followers = np.bincount((pairs >> np.uint64(8 * _WIDTH)).astype(np.int64), minlength=len(order))
+        return Block(found, word_at, pair_at, first, place, part_of[order], contexts[order], followers, pairs)
+
+
+def _ask(parts: Parts):
+    """For each part, the contexts of a block with their followers, and how often training has them here."""
+
+    def run(docs: pa.Table) -> pa.Table:
+        block = Block.of(docs["text"], parts)
+        # Each document has one end.
+        trained = np.repeat(docs["trained"].to_numpy(), np.diff(np.flatnonzero(block.word_at == 0), prepend=-1))
+        counts = np.bincount(block.pair_at, weights=trained, minlength=len(block.pairs))
+        asked, first = np.unique(block.parts, return_index=True)
+        bounds = np.append(first, len(block.parts))
+        pair_bounds = np.append(0, np.cumsum(block.followers))[bounds]
+        rows = [
+            (block.contexts[i:j].tobytes(), pack(block.followers[i:j]), pack(block.pairs[k:n]), pack(counts[k:n]))
+            for i, j, k, n in zip(bounds.tolist(), bounds[1:].tolist(), pair_bounds.tolist(), pair_bounds[1:].tolist())
+        ]
+        columns = [pa.array(c, pa.binary()) for c in zip(*rows)]
+        number = pa.array(np.full(len(rows), docs["block"][0].as_py()))
+        return pa.table([pa.array(asked), number, *columns], ["part", "block", "contexts", "followers", "pairs", "trained"])
+
+    return run
+
+
+def _answer(asked: pa.Table, words: pa.Table) -> pa.Table:
+    """Counts over all blocks, in the order in which each block asks for them.
+
+    For a context: how often training has the word, its log probability and its number of
+    different followers in this part.  For a pair: how often training has it.
+    """
+    contexts = asked["contexts"].to_pylist()
+    hashes, which = np.unique(np.frombuffer(b"".join(contexts), dtype=np.uint64), return_inverse=True)
+    followers = unpack(asked["followers"].to_pylist()).astype(np.int64)
+    pairs = np.repeat(which.astype(np.uint64) << np.uint64(8 * _WIDTH), followers)
+    pairs |= unpack(asked["pairs"].to_pylist())
+    pairs, pair_at = np.unique(pairs, return_inverse=True)
+    counts = np.bincount(pair_at, weights=unpack(asked["trained"].to_pylist()), minlength=len(pairs))
+    tables = np.bincount((pairs >> np.uint64(8 * _WIDTH)).astype(np.int64), weights=counts > 0, minlength=len(hashes))
+
+    n, chances = np.zeros(len(hashes)), np.zeros(len(hashes), dtype=np.float32)
+    known = words["hash"].to_numpy().view(np.uint64)
+    if len(hashes) and len(known):
+        at = np.minimum(np.searchsorted(hashes, known), len(hashes) - 1)
+        held = hashes[at] == known
+        n[at[held]] = words["n"].to_numpy()[held]
+        chances[at[held]] = words["chance"].to_numpy()[held]
+
+    ends = np.cumsum([len(c) // 8 for c in contexts]).astype(np.int64)
+    pair_ends = np.append(0, np.cumsum(followers))[ends]
+    by_context, by_pair = np.split(which, ends[:-1]), np.split(pair_at, pair_ends[:-1])
+    columns = {
+        "n": [pack(n[i]) for i in by_context],
+        "chances": [chances[i].tobytes() for i in by_context],
+        "tables": [pack(tables[i]) for i in by_context],
+        "counts": [pack(counts[i]) for i in by_pair],
+    }
+    columns = {name: pa.array(rows[: len(contexts)], pa.binary()) for name, rows in columns.items()}
+    return pa.table({"block": asked["block"], "part": asked["part"], **columns})
+
+
+def after_word(counts: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Log probability of a word after another, which it follows ``counts`` times in training.
+
+    ``customers`` and ``tables`` are all words, and all different ones, that follow the
+    other; ``parent`` is the log probability from the classes.
+    """
+    new = np.log10(STRENGTH + PAIR_DISCOUNT * tables) + parent
+    seen = np.flatnonzero(counts)
+    new[seen] = np.log10(counts[seen] - PAIR_DISCOUNT + 10 ** new[seen])
+    return new - np.log10(STRENGTH + customers)
+
+
+def _score_block(model: WordModel, groups: ClassModel, parts: Parts):
     floor = np.log10(model.tokens + 0.5 * (model.words + 1))
     new_table = np.log10(model.new_table())
 
-    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        keys = words["hash"].to_numpy().view(np.uint64)
-        keys, first = np.unique(keys, return_index=True)
-        counts = np.append(words["n"].to_numpy()[first], 0)
-        chances = np.append(words["chance"].to_numpy()[first], new_table)
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block.of(docs["text"], parts)
+        answers = answers.sort_by("part")
+        n, tables, counts = (unpack(answers[c].to_pylist()).astype(np.float64) for c in ("n", "tables", "counts"))
+        chances = np.frombuffer(b"".join(answers["chances"].to_pylist()), dtype=np.float32)
+        # A word's own counts are where its first share is.
+        n, chances = (x[block.place[block.first_share]] for x in (n, chances))
+        tables = np.add.reduceat(tables[block.place], block.first_share)
+        chances = np.where(n > 0, chances, new_table)
+        base = np.log10(n + 0.5) - floor
         columns: list[list[np.ndarray]] = [[], [], [], []]
-
-        def known(hashes: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys, hashes)
-            return np.where(np.append(keys, END)[at] == hashes, at, len(keys)) if len(keys) else np.zeros(len(hashes), np.int64)
-
-        for part in slices(docs["text"]):
-            starts, ends = part.spans(NOT_SPACE)
+        low = 0
+        for part, starts, ends in block.slices:
             doc = part.doc_of(starts)
-            hashes = part.hashes(starts, ends, lower=True)
-            at = known(hashes)
-            end = known(np.array([END]))[0]
-            base = np.log10(counts[at] + 0.5) - floor
-            columns[0].append(np.bincount(doc, minlength=part.n) + 1)
-            columns[1].append(np.bincount(doc, weights=counts[at] > 0, minlength=part.n) + (counts[end] > 0))
-            columns[2].append(np.bincount(doc, weights=base, minlength=part.n) + np.log10(counts[end] + 0.5) - floor)
-            classes = groups.classes(part, starts, ends, hashes)
-            within = chances[at] - groups.sizes[classes]
-            new = np.flatnonzero(at == len(keys))
-            within[new] += model.spelled(part, starts[new], ends[new])
-            by_class = groups.chances[class_entries(classes, doc, part.n)].astype(np.float64)
             sizes = np.bincount(doc, minlength=part.n) + 1
-            columns[3].append(
-                np.bincount(doc, weights=within, minlength=part.n) + np.add.reduceat(by_class, np.cumsum(sizes) - sizes)
-            )
-        n_tokens, n_known, base_score, score = (np.concatenate([np.zeros(0), *c]) for c in columns)
+            high = low + len(starts) + part.n
+            at = block.word_at[low:high]
+            before = np.append(0, at[:-1])
+            words = np.arange(len(starts)) + doc
+            classes = groups.classes(part, starts, ends, part.hashes(starts, ends, lower=True))
+            chance = groups.chances[class_entries(classes, doc, part.n)].astype(np.float64)
+            chance[words] += chances[at[words]] - groups.sizes[classes]
+            new = np.flatnonzero(n[at[words]] == 0)
+            chance[words[new]] += model.spelled(part, starts[new], ends[new])
+            chance = after_word(counts[block.pair_at[low:high]], n[before], tables[before], chance)
+            first = np.cumsum(sizes) - sizes
+            columns[0].append(sizes)
+            for column, values in zip(columns[1:], ((n > 0)[at].astype(np.int64), base[at], chance)):
+                column.append(np.add.reduceat(values, first))
+            low = high
+        n_tokens, n_known, base_score, score = map(np.concatenate, columns)
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -438,7 +579,10 @@ def train_word_model(texts: DataFrame, folder: str) -> tuple[WordModel, DataFram
 
 
 def train_class_model(texts: DataFrame, model: WordModel, words: DataFrame) -> ClassModel:
-    """Classes of words and their probabilities after the classes of the two words before."""
+    """Classes of words and their probabilities after the classes of the two words before.
+
+    This is the parent of the contexts of single words, which have no limit.
+    """
     words = words.filter(F.col("hash") != int(END))
     frequent = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).select("hash", "chance").toPandas()
     hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
@@ -464,25 +608,44 @@ def train_class_model(texts: DataFrame, model: WordModel, words: DataFrame) -> C
     return ClassModel(groups.hashes, groups.numbers, chances, sizes)
 
 
-def score_texts(docs: DataFrame, model: WordModel, groups: ClassModel, words: DataFrame) -> DataFrame:
-    """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every whole text."""
+def deal_parts(model: WordModel, words: DataFrame) -> Parts:
+    """Parts of about equal size, whatever the most frequent words are."""
+    number = max(LEAST_PARTS, model.tokens // PART_TOKENS)
+    # At most four words for each part are that frequent.
+    frequent = words.filter(F.col("n") * (4 * number) >= model.tokens).select("hash", "n").toPandas()
+    hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    shares = 1 + frequent["n"].to_numpy(np.int64) * 4 * number // max(1, model.tokens)
+    return Parts(number, hashes[order], np.minimum(shares, number)[order])
+
+
+def score_texts(docs: DataFrame, held_out: Column, model: WordModel, groups: ClassModel, words: DataFrame) -> DataFrame:
+    """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every whole text.
+
+    Pairs of words are learnt from the rows that are not ``held_out``.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     alone = F.col("doc_id").isNull() | (F.length(F.col("text").cast("string")) > LONG)
     block = F.when(~alone, F.floor(F.col("doc_id").cast("double") / BLOCK).cast("long"))
-    rows = docs.select(
+    blocks = docs.select(
         F.coalesce(block, F.xxhash64("doc_id", "text")).alias("block"),
         "doc_id",
         F.col("text").cast("string").alias("text"),
+        (~held_out).alias("trained"),
+    ).groupBy("block")
+    parts = deal_parts(model, words)
+    asked = blocks.applyInArrow(
+        _ask(parts), "part long, block long, contexts binary, followers binary, pairs binary, trained binary"
     )
-    # A block read by two tasks asks twice for some words, which does no harm.
-    asked = arrow_map(rows.select("block", "text"), _asked_words, "block long, hash long")
-    found = asked.join(words, "hash").select("block", "hash", "n", "chance")
-    return (
-        rows.groupBy("block")
-        .cogroup(found.groupBy("block"))
-        .applyInArrow(
-            _score_block(model, groups), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
-        )
+    dealt = words.select(F.pmod("hash", F.lit(parts.number)).alias("part"), "hash", "n", "chance")
+    answers = (
+        asked.groupBy("part")
+        .cogroup(dealt.groupBy("part"))
+        .applyInArrow(_answer, "block long, part long, n binary, chances binary, tables binary, counts binary")
+    )
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        _score_block(model, groups, parts),
+        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double",
     )
 
 
@@ -500,7 +663,7 @@ def language_model_report(docs: DataFrame) -> DataFrame:
     texts = docs.filter(~held_out).select(F.col("text").cast("string").alias("text"))
     model, words = train_word_model(texts, run_folder(docs.sparkSession, "words"))
     groups = train_class_model(texts, model, words)
-    return score_texts(docs, model, groups, words).select(
+    return score_texts(docs, held_out, model, groups, words).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

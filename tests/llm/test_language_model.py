@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lotscope.llm import pitman_yor
@@ -92,3 +94,42 @@ def test_contexts_start_anew_in_each_document():
     entries = pitman_yor.class_entries(np.array([5, 6, 7]), np.array([0, 0, 2]), 3)
     parts = [(e % 256, e // 256 % 256, e // 65536) for e in entries.tolist()]
     assert parts == [(5, 0, 0), (6, 5, 0), (0, 6, 5), (0, 0, 0), (7, 0, 0), (0, 7, 0)]
+
+
+def test_every_word_is_a_context_of_its_own(spark):
+    # 400 made-up pairs of words that all end alike, and 200 other words that are more frequent.
+    rng = np.random.default_rng(5)
+    pairs = [(f"a{i:03}xy", f"b{i:03}xy") for i in range(400)]
+    train = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 5 != 1][:600]
+    others = [f"c{i}" for i in range(200)]
+    docs = [(i, " ".join([*others, *(w for p in rng.permutation(400)[:40] for w in pairs[p])])) for i in train]
+    held = [i for i in range(3000, 3100) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    docs.append((held[0], " ".join(w for p in range(40) for w in pairs[p])))
+    docs.append((held[1], " ".join(w for p in range(40) for w in (pairs[p][0], pairs[39 - p][1]))))
+    got = {r.doc_id: r for r in pitman_yor.language_model_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert abs(got[held[0]].base_score - got[held[1]].base_score) < 1e-6
+    # Each of the 40 second words is hundreds of times as likely after its own first word.
+    assert got[held[0]].score > got[held[1]].score + 40
+
+
+def test_probabilities_after_a_word_add_up_to_one():
+    counts = np.array([0, 1, 2, 50, 0, 7])
+    parent = np.log10([0.1, 0.2, 0.3, 0.2, 0.15, 0.05])
+    chances = pitman_yor.after_word(counts, np.full(6, counts.sum()), np.full(6, (counts > 0).sum()), parent)
+    assert np.isclose((10**chances).sum(), 1)
+
+
+@pytest.mark.parametrize("frequent", [[], [0, 9]])
+def test_answers_do_not_depend_on_the_parts(frequent):
+    texts = pa.chunked_array([["a b a b", None, "b a c"]])
+    words = np.unique(np.concatenate([p.hashes(*p.spans(pitman_yor.NOT_SPACE), lower=True) for p in pitman_yor.slices(texts)]))
+    hashes = np.append(pitman_yor.END, words)[: len(frequent)]
+    parts = pitman_yor.Parts(5, hashes, np.full(len(hashes), 4))
+    docs = pa.table({"block": [7] * 3, "text": texts, "trained": [True, True, False]})
+    asked = pitman_yor._ask(parts)(docs)
+    none = pa.table({"hash": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "chance": pa.array([], pa.float64())})
+    alone = [asked.filter(pc.equal(asked["part"], part)) for part in asked["part"].unique()]
+    answers = pa.concat_tables([pitman_yor._answer(rows, none) for rows in alone]).sort_by("part")
+    counts = pitman_yor.unpack(answers["counts"].to_pylist())[pitman_yor.Block.of(texts, parts).pair_at]
+    assert counts.tolist() == [1, 2, 1, 2, 1, 1, 0, 1, 0, 0]
+    assert pitman_yor.unpack(answers["tables"].to_pylist()).sum() == 5

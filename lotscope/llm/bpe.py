@@ -133,9 +133,16 @@ class BytePairCodec:
         return self.token_bytes[ragged(self.token_offsets[ids], self.token_lengths[ids])].tobytes()
 
 
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in one array, and how many each list has."""
+    lengths = np.array([len(x) for x in lists], dtype=np.int64)
+    return np.fromiter((i for x in lists for i in x), dtype=np.int32, count=int(lengths.sum())), lengths
+
+
 class UnitTable:
     """The ids of every unit met so far, in one flat array.
 
+    ``encode`` returns the ids of some units in one array, and how many each unit has.
     Starts anew beyond ``limit`` units or tokens, which bounds its memory and
     changes no result.
     """
@@ -170,11 +177,9 @@ class UnitTable:
         if len(new):
             raw = part.data.tobytes()
             at = first[new]
-            encoded = self.encode(
+            flat, lengths = self.encode(
                 [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
             )
-            lengths = np.array([len(x) for x in encoded], dtype=np.int64)
-            flat = np.fromiter((i for x in encoded for i in x), dtype=np.int32, count=int(lengths.sum()))
             base = len(self.index)
             self.pool = self._grown(self.pool, self.used + len(flat))
             self.offsets = self._grown(self.offsets, base + len(new))
@@ -239,7 +244,7 @@ def _run_codec(spec: str, decode: bool):
         codec = BytePairCodec(spec)
         pieces: dict[str, list[int]] = {}
 
-        def encode_units(units: list[str]) -> list[list[int]]:
+        def encode_units(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
             out = []
             if len(pieces) > 400_000:
                 pieces.clear()
@@ -254,7 +259,7 @@ def _run_codec(spec: str, decode: bool):
                         known = pieces[piece] = codec.merge(piece.encode())
                     ids += known
                 out.append(ids)
-            return out
+            return flattened(out)
 
         table = UnitTable(encode_units)
         for batch in batches:

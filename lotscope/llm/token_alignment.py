@@ -31,12 +31,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lotscope.llm.bpe import UnitTable, read_text_file
-from lotscope.llm.texts import Slice, arrow_map, slices
+from lotscope.llm.bpe import UnitTable, flattened, read_text_file
+from lotscope.llm.texts import Slice, arrow_map, ragged, slices
 from lotscope.sources.tables import run_folder
 
 #: Bytes of the texts that are aligned at once and form a block.
 BLOCK_BYTES = 1_500_000
+#: Units that are encoded as one text; what the tokenizers hold for longer ones leaves the caches.
+JOINED_UNITS = 2_000
 #: Characters of one range of a very long text.
 RANGE = 1 << 16
 #: Fragments that one task joins at a time.
@@ -83,7 +85,7 @@ class Tokenizers:
         self.bytes = (first, second)
         self.lengths = tuple(np.array([len(t) for t in tokens], dtype=np.int64) for tokens in self.bytes)
         self.names = _names(len(first), len(second))
-        self.units = UnitTable(self._encode_units, limit=250_000)
+        self.units = UnitTable(self._encode_units, limit=500_000)
 
     @staticmethod
     def _byte_letters() -> dict[str, int]:
@@ -101,31 +103,39 @@ class Tokenizers:
         token = self.bytes[side]
         return [ids if b"".join([token[i] for i in ids]) == text.encode() else [_LOST] for ids, text in zip(found, texts)]
 
-    def _encode_units(self, units: list[str]) -> list[list[int]]:
-        """Ids of both tokenizers for each unit.
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for each unit, in one array, and how many each unit has.
 
         Units are encoded as one text, as both tokenizers cut between them anyway.  Only
         those that end in white space or that the tokens may not give back are taken alone.
         """
-        found: list[list[int]] = [[]] * len(units)
         alone, plain = [], []
         for i, unit in enumerate(units):
             (alone if unit[-1].isspace() or "▁" in unit else plain).append(i)
-        for rows in (plain[i : i + 10_000] for i in range(0, len(plain), 10_000)):
+        order, found, lengths = [], [], []
+        for rows in (plain[i : i + JOINED_UNITS] for i in range(0, len(plain), JOINED_UNITS)):
             texts = [units[i] for i in rows]
-            (a,), (b,) = (self.encode(side, ["".join(texts)]) for side in (0, 1))
+            whole = "".join(texts)
+            (a,), (b,) = (self.encode(side, [whole]) for side in (0, 1))
             if _LOST in (a[0], b[0]):
                 alone += rows
                 continue
-            ends = np.cumsum([len(t.encode()) for t in texts])
-            cuts = [[0, *np.searchsorted(np.cumsum(self.lengths[side][ids]), ends, side="right").tolist()] for side, ids in enumerate((a, b))]
-            b = [_SECOND + i for i in b]
-            for i, a0, a1, b0, b1 in zip(rows, cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
-                found[i] = a[a0:a1] + b[b0:b1]
+            ends = np.cumsum([len(t) for t in (texts if whole.isascii() else map(str.encode, texts))])
+            sides = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+            cuts = [np.searchsorted(np.cumsum(self.lengths[side][ids]), ends, side="right") for side, ids in enumerate(sides)]
+            n_a, n_b = (np.diff(c, prepend=0) for c in cuts)
+            # The second ids of a unit follow its first ones.
+            ids = np.empty(len(a) + len(b), dtype=np.int32)
+            ids[np.arange(len(a)) + np.repeat(cuts[1] - n_b, n_a)] = sides[0]
+            ids[np.arange(len(b)) + np.repeat(cuts[0], n_b)] = sides[1] + _SECOND
+            order += rows
+            found.append(ids)
+            lengths.append(n_a + n_b)
         texts = [units[i] for i in alone]
-        for i, a, b in zip(alone, self.encode(0, texts), self.encode(1, texts)):
-            found[i] = a + [_SECOND + x if x != _LOST else x for x in b]
-        return found
+        rest = [a + [_SECOND + x if x != _LOST else x for x in b] for a, b in zip(self.encode(0, texts), self.encode(1, texts))]
+        ids, lengths = (np.concatenate([*x, y]) for x, y in zip((found, lengths), flattened(rest)))
+        back = np.argsort(np.array(order + alone, dtype=np.int64))
+        return ids[ragged((np.cumsum(lengths) - lengths)[back], lengths[back])], lengths[back]
 
     def cut(self, side: int, text: str, at: int) -> int:
         """The first place from ``at`` on where the tokenizer of ``side`` cuts, whatever stands around it."""

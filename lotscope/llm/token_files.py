@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotscope.llm.bpe import UnitTable, read_text_file
+from lotscope.llm.bpe import UnitTable, flattened, read_text_file
 from lotscope.llm.texts import NOT_SPACE, Slice, arrow_map, byte_table, slices
 from lotscope.sources.tables import run_folder
 
@@ -169,7 +169,7 @@ def _word_table(spec: str) -> UnitTable:
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return UnitTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return UnitTable(lambda words: flattened([e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]))
 
 
 #: Signs that always start a token of their own after a letter, and that no special token has.

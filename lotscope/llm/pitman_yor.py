@@ -1,8 +1,8 @@
 """A hierarchical Pitman-Yor language model of word pairs, word classes, words and their spelling.
 
 Every word is a context of its own: a restaurant whose customers are the words that follow
-it anywhere in the training texts, with one table for each different one.  What opens a new
-table there comes from a parent that knows classes of words only, and so has something to
+it anywhere in the training texts, with the tables that so many customers take up on average
+(a power of their number).  What opens a new table there comes from a parent that knows classes of words only, and so has something to
 say about pairs that training has not seen.
 
 In that parent, a word's class depends on the classes of the two words before it.  Each such
@@ -459,8 +459,8 @@ def _ask(parts: Parts):
 def _answer(asked: pa.Table, words: pa.Table) -> pa.Table:
     """Counts over all blocks, in the order in which each block asks for them.
 
-    For a context: how often training has the word, its log probability and its number of
-    different followers in this part.  For a pair: how often training has it.
+    For a context: how often training has the word, its log probability and the tables of
+    its followers in this part.  For a pair: how often training has it.
     """
     contexts = asked["contexts"].to_pylist()
     hashes, which = np.unique(np.frombuffer(b"".join(contexts), dtype=np.uint64), return_inverse=True)
@@ -469,7 +469,7 @@ def _answer(asked: pa.Table, words: pa.Table) -> pa.Table:
     pairs |= unpack(asked["pairs"].to_pylist())
     pairs, pair_at = np.unique(pairs, return_inverse=True)
     counts = np.bincount(pair_at, weights=unpack(asked["trained"].to_pylist()), minlength=len(pairs))
-    tables = np.bincount((pairs >> np.uint64(8 * _WIDTH)).astype(np.int64), weights=counts > 0, minlength=len(hashes))
+    tables = np.bincount((pairs >> np.uint64(8 * _WIDTH)).astype(np.int64), weights=usual_tables(counts), minlength=len(hashes))
 
     n, chances = np.zeros(len(hashes)), np.zeros(len(hashes), dtype=np.float32)
     known = words["hash"].to_numpy().view(np.uint64)
@@ -492,15 +492,19 @@ def _answer(asked: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "part": asked["part"], **columns})
 
 
+def usual_tables(customers: np.ndarray) -> np.ndarray:
+    """About as many tables as a dish with so many customers has on average."""
+    return np.floor(customers**PAIR_DISCOUNT)
+
+
 def after_word(counts: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
     """Log probability of a word after another, which it follows ``counts`` times in training.
 
-    ``customers`` and ``tables`` are all words, and all different ones, that follow the
-    other; ``parent`` is the log probability from the classes.
+    ``customers`` and ``tables`` are those of all words that follow the other; ``parent`` is the log probability from the classes.
     """
     new = np.log10(STRENGTH + PAIR_DISCOUNT * tables) + parent
     seen = np.flatnonzero(counts)
-    new[seen] = np.log10(counts[seen] - PAIR_DISCOUNT + 10 ** new[seen])
+    new[seen] = np.log10(counts[seen] - PAIR_DISCOUNT * usual_tables(counts[seen]) + 10 ** new[seen])
     return new - np.log10(STRENGTH + customers)
 
 

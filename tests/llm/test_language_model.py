@@ -113,9 +113,9 @@ def test_every_word_is_a_context_of_its_own(spark):
 
 
 def test_probabilities_after_a_word_add_up_to_one():
-    counts = np.array([0, 1, 2, 50, 0, 7])
+    counts = np.array([0.0, 1, 2, 50, 0, 7])
     parent = np.log10([0.1, 0.2, 0.3, 0.2, 0.15, 0.05])
-    chances = pitman_yor.after_word(counts, np.full(6, counts.sum()), np.full(6, (counts > 0).sum()), parent)
+    chances = pitman_yor.after_word(counts, np.full(6, counts.sum()), np.full(6, pitman_yor.usual_tables(counts).sum()), parent)
     assert np.isclose((10**chances).sum(), 1)
 
 
